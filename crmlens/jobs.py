@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from crmlens.functions.rules import stage_class
 from crmlens.plans import assignment, cohort, funnel, identity, leads, purchases, report, shipments
+from crmlens.session import work_dir
 from crmlens.sources.tables import CrmTables
+from crmlens.streaming import jobs as stream_jobs
+from crmlens.streaming.sources import table_stream
 
 
 def _t(spark: SparkSession, folder: str) -> CrmTables:
@@ -267,3 +270,64 @@ def report_input_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def cohort_conversion(spark: SparkSession, folder: str) -> DataFrame:
     return cohort.cohort_conversion(*_sheets(spark, folder))
+
+
+# Streaming ----------------------------------------------------------------------------------
+#
+# Each entry point streams the growing tables of ``folder`` to completion
+# (``availableNow``) into a fresh folder under the shared checkpoint folder
+# and returns the resulting table.
+
+
+def _stream(spark: SparkSession, folder: str, name: str, schema_of: DataFrame):
+    return table_stream(spark, folder, schema_of.schema, glob=f"{name}.parquet")
+
+
+def stream_funnel_milestones(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    base = work_dir(spark, "stream_funnel_milestones")
+    query = stream_jobs.funnel_milestones_stream(
+        _stream(spark, folder, "stage_history", t.stage_history),
+        t.crm_stages, t.deals, t.contact_phones, t.campaigns,
+        f"{base}/table", f"{base}/checkpoint",
+    )
+    query.awaitTermination()
+    return stream_jobs.read_milestones(spark, f"{base}/table")
+
+
+def stream_latest_deal_stage(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    base = work_dir(spark, "stream_latest_deal_stage")
+    query = stream_jobs.latest_deal_stage_stream(
+        _stream(spark, folder, "deals", t.deals),
+        _stream(spark, folder, "contact_phones", t.contact_phones),
+        _stream(spark, folder, "stage_history", t.stage_history),
+        t.crm_stages,
+        f"{base}/table", f"{base}/facts", f"{base}/checkpoint",
+    )
+    query.awaitTermination()
+    return stream_jobs.read_latest_deal_stage(spark, f"{base}/table")
+
+
+def stream_campaign_orders(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    base = work_dir(spark, "stream_campaign_orders")
+    query = stream_jobs.campaign_orders_stream(
+        _stream(spark, folder, "shipments", t.shipments),
+        t.campaigns, t.deals, t.leads,
+        f"{base}/output", f"{base}/checkpoint",
+    )
+    query.awaitTermination()
+    return spark.read.schema("phone string, current_order_date timestamp_ntz").parquet(f"{base}/output")
+
+
+def stream_weekly_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    base = work_dir(spark, "stream_weekly_conversion")
+    query = stream_jobs.weekly_conversion_stream(
+        _stream(spark, folder, "handouts", t.handouts),
+        _stream(spark, folder, "won_orders", t.won_orders),
+        f"{base}/table", f"{base}/checkpoint",
+    )
+    query.awaitTermination()
+    return stream_jobs.read_weekly_conversion(spark, f"{base}/table")

@@ -83,16 +83,21 @@ def deal_stage_moves(crm_stages: DataFrame, deals: DataFrame, stage_history: Dat
     ).select("id", "owner_id", "created_time", "stage_id", "sort", "stage_name")
 
 
+def qualifying_stages(crm_stages: DataFrame) -> DataFrame:
+    """(stage_id, deal_category, sort) of funnel stages with sort 20 ... 100, broadcast."""
+    dim = stage_dimension(crm_stages).where(F.col("sort").between(SORT_LOW, SORT_HIGH))
+    return bounded_broadcast(
+        dim.select(F.col("status_id").alias("stage_id"), F.col("category_id").alias("deal_category"), "sort")
+    )
+
+
 def qualifying_stage_times(crm_stages: DataFrame, deals: DataFrame, stage_history: DataFrame) -> DataFrame:
     """One row per (deal, qualifying stage): owner_id, sort, first_time.
 
     ``first_time`` is the earliest non-null move time to that stage (NULL if
     every move to it is undated).  Repeated history rows change nothing.
     """
-    dim = stage_dimension(crm_stages).where(F.col("sort").between(SORT_LOW, SORT_HIGH))
-    dim = bounded_broadcast(
-        dim.select(F.col("status_id").alias("stage_id"), F.col("category_id").alias("deal_category"), "sort")
-    )
+    dim = qualifying_stages(crm_stages)
     per_stage = stage_history.groupBy("owner_id", "stage_id").agg(F.min("created_time").alias("first_time"))
     owners = deals.select(F.col("id").alias("owner_id"), F.col("category_id").alias("deal_category"))
     return (
@@ -135,6 +140,11 @@ def deal_funnel_milestones(
     phone value, has a row with a NULL phone.
     """
     milestones = deal_milestones(crm_stages, deals, stage_history)
+    return milestone_rows(milestones, deals, contact_phones, campaigns)
+
+
+def milestone_rows(milestones: DataFrame, deals: DataFrame, contact_phones: DataFrame, campaigns: DataFrame):
+    """Expand per-deal milestones to (deal, phone) rows with stage, group and day."""
     deal_info = deals.select(
         F.col("id").alias("owner_id"),
         "stage_id",

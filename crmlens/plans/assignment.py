@@ -15,8 +15,11 @@ skewed join key, which AQE's skew-join handling splits.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from crmlens.functions.rules import (
     DEFAULT_PREFIX_GENERAL,
@@ -30,6 +33,9 @@ from crmlens.functions.text import blank_as_null, strip_control_chars
 from crmlens.operators.relational import distinct_keys
 from crmlens.plans.funnel import latest_deal_stage
 from crmlens.plans.purchases import latest_purchase
+from crmlens.sources.snapshot import snapshot_name
+from crmlens.sources.tables import CrmTables
+from crmlens.sources.workbooks import read_workbooks, write_workbooks
 
 RESULT_COLUMNS = ("phone", "cap", "stage_name", "lan_mua", "product_group", "campaign_mapped")
 REQUIRED_SHEET_COLUMNS = ("phone", "cap")
@@ -164,3 +170,49 @@ def assignment_preview(
     return first.select(
         F.row_number().over(Window.orderBy("sheet_pos")).cast("bigint").alias("row_no"), *RESULT_COLUMNS
     )
+
+
+SHEET_SCHEMA = StructType([StructField("phone", StringType()), StructField("cap", StringType())])
+
+
+def read_phone_sheet(spark, path: str) -> DataFrame:
+    """The phone sheet at ``path`` (.xlsx / .ods workbook or folder, or Parquet), as text.
+
+    Phone and cap are read as text, never as numbers; a sheet without either
+    column is rejected.
+    """
+    lowered = path.lower()
+    if lowered.endswith(".parquet") or lowered.endswith(".csv"):
+        sheet = spark.read.parquet(path) if lowered.endswith(".parquet") else spark.read.option(
+            "header", "true"
+        ).schema(SHEET_SCHEMA).csv(path)
+        validate_sheet(sheet)
+        return sheet.select(F.col("phone").cast("string"), F.col("cap").cast("string"))
+    return read_workbooks(spark, path, SHEET_SCHEMA)
+
+
+def run_assignment(spark, sheet_path: str, crm_folder: str, out_folder: str, run_at=None):
+    """Assign the phones of one sheet and write ``<sheet name>_result_yyyyMMdd_HHmmss.xlsx``.
+
+    Returns (manifest of written files, counts per stage class and buyer type).
+    The counts are a few rows and are collected for the run report.
+    """
+    t = CrmTables(spark, crm_folder)
+    sheet = read_phone_sheet(spark, sheet_path)
+    details = assignment_details(
+        sheet, t.crm_stages, t.deals, t.contact_phones, t.stage_history, t.purchases, t.packages
+    ).persist()
+    try:
+        stem = os.path.splitext(os.path.basename(sheet_path.rstrip("/")))[0]
+        name = os.path.basename(snapshot_name(f"{stem}_result", run_at))
+        manifest = write_workbooks(
+            details.select(*RESULT_COLUMNS, "sheet_pos"),
+            out_folder,
+            prefix=name,
+            order=[F.col("sheet_pos")],
+            drop=["sheet_pos"],
+        ).collect()
+        counts = {(r.dimension, r.value): r.n for r in assignment_counts_from(details).collect()}
+    finally:
+        details.unpersist()
+    return manifest, counts

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from crmlens.functions.text import strip_control_chars
 from crmlens.operators.relational import bounded_broadcast, latest_per_key
 from crmlens.plans.leads import DEMO_CAMPAIGN_GROUP
+from crmlens.sources.snapshot import export_snapshot
+from crmlens.sources.upsert import VersionedTable
 
 DEMO_CAMPAIGN_NAME = "Org_KidClass_TU_Demo_Team_C_c1"
 FROZEN_SOURCE = "FACT_CRM_SHIPMENT_FREEZE"
@@ -172,3 +174,36 @@ def current_versions(shipments: DataFrame) -> DataFrame:
 def shipment_snapshot_merge(shipments: DataFrame) -> DataFrame:
     """Merge the same-day input into the frozen history: one current row per shipment."""
     return current_versions(shipments)
+
+
+def shipment_table(path: str, schema) -> VersionedTable:
+    """The upserted shipment table at ``path``, keyed by deal_shipment_id."""
+    return VersionedTable(path, schema, current_versions)
+
+
+def upsert_shipments(spark, path: str, updates: DataFrame) -> int:
+    """Merge shipment versions (for example the same-day input) into the table at ``path``.
+
+    Returns the version written.  Re-running after a stop leaves the same content.
+    """
+    table = shipment_table(path, updates.select(*SHIPMENT_COLUMNS).schema)
+    return table.merge(spark, updates)
+
+
+def export_campaign_orders(
+    shipments_df: DataFrame,
+    campaigns: DataFrame,
+    deals: DataFrame,
+    leads: DataFrame,
+    out_base: str,
+    run_at=None,
+    group: str = DEMO_CAMPAIGN_GROUP,
+    name: str = DEMO_CAMPAIGN_NAME,
+) -> str | None:
+    """Extract the campaign's paid orders to ``<out_base>/Data_Campaign_yyyyMMdd_HHmmss``.
+
+    Returns the written path, or None when there is nothing to export (then
+    nothing is written).  Failures propagate.
+    """
+    rows = campaign_orders(shipments_df, campaigns, deals, leads, group, name)
+    return export_snapshot(rows, f"{out_base.rstrip('/')}/Data_Campaign", run_at)

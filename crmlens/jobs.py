@@ -14,6 +14,7 @@ from crmlens.functions.rules import stage_class
 from crmlens.plans import assignment, cohort, funnel, identity, leads, purchases, report, shipments
 from crmlens.session import work_dir
 from crmlens.sources.tables import CrmTables
+from crmlens.sources.workbooks import write_workbooks
 from crmlens.streaming import jobs as stream_jobs
 from crmlens.streaming.sources import table_stream
 
@@ -331,3 +332,24 @@ def stream_weekly_conversion(spark: SparkSession, folder: str) -> DataFrame:
     )
     query.awaitTermination()
     return stream_jobs.read_weekly_conversion(spark, f"{base}/table")
+
+
+# Report as a table, approximations and exports ------------------------------------------------
+
+
+def conversion_report(spark: SparkSession, folder: str) -> DataFrame:
+    return report.conversion_report(*_sheets(spark, folder))
+
+
+def approx_distinct_handout_phones(spark: SparkSession, folder: str) -> DataFrame:
+    return report.approx_distinct_handout_phones(_t(spark, folder).handouts)
+
+
+def group_workbook_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The demo-campaign lead list written as one workbook per campaign; returns the manifest."""
+    t = _t(spark, folder)
+    rows = leads.campaign_leads(t.leads, t.campaigns, t.contact_phones)
+    out = work_dir(spark, "lead_workbooks")
+    return write_workbooks(
+        rows, out, by=["campaign_name"], prefix="leads", order=[F.col("phone").asc_nulls_last(), F.col("rnk")]
+    )

@@ -34,6 +34,7 @@ from crmlens.functions.dates import day_of, week_label, week_start
 from crmlens.functions.numbers import percent_or_null, percent_or_zero
 from crmlens.functions.rules import correlation_verdict
 from crmlens.functions.text import DEFAULT_DISPLAY_PREFIXES, format_one_decimal, short_name
+from crmlens.session import checkpoint_root
 
 # Campaign segments, matched as lower-case substrings of the campaign name.
 SEGMENTS = ("nobuy", "isbuy")
@@ -538,3 +539,192 @@ def report_input_audit(handouts: DataFrame, won_orders: DataFrame) -> DataFrame:
     return audit(handouts, "handouts", "ngay_chia", "campaign_name").unionByName(
         audit(won_orders, "won_orders", "current_order_date", "campaign")
     )
+
+
+# The whole report as one long table ---------------------------------------------------------
+
+REPORT_COLUMNS = ("section", "row_no", "row_key", "row_label", "column", "value", "cell")
+
+
+def _long(df: DataFrame, section: str, row_no: Column, row_key: Column, row_label: Column, measures) -> DataFrame:
+    """Unpivot ``measures`` = [(column name, value Column, cell Column)] into report rows."""
+    cells = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(name).alias("column"),
+                    value.cast("double").alias("value"),
+                    cell.cast("string").alias("cell"),
+                )
+                for name, value, cell in measures
+            ]
+        )
+    )
+    return df.select(
+        F.lit(section).alias("section"),
+        row_no.cast("bigint").alias("row_no"),
+        row_key.cast("string").alias("row_key"),
+        row_label.cast("string").alias("row_label"),
+        cells.alias("_m"),
+    ).select("section", "row_no", "row_key", "row_label", "_m.column", "_m.value", "_m.cell")
+
+
+def _count_cell(c: Column) -> Column:
+    return c.cast("string")
+
+
+def _pct(name: str) -> tuple:
+    return (name, F.col(name), format_one_decimal(name))
+
+
+def conversion_report_from(counts: DataFrame, weeks: list, mix_weeks: list, prefixes=DEFAULT_DISPLAY_PREFIXES):
+    """Every figure of the report from the shared (sheet, campaign, week, n) counts."""
+    overview = _long(
+        overall_conversion_from(counts),
+        "overview",
+        F.lit(1),
+        F.lit("total"),
+        F.lit("total"),
+        [
+            ("total_l5", F.col("total_l5"), _count_cell(F.col("total_l5"))),
+            ("total_l8", F.col("total_l8"), _count_cell(F.col("total_l8"))),
+            _pct("tlc_total"),
+            ("first_week", F.lit(None), F.col("first_label")),
+            ("last_week", F.lit(None), F.col("last_label")),
+        ],
+    )
+    weekly = _long(
+        weekly_conversion_from(counts),
+        "weekly",
+        F.col("week_no"),
+        F.col("week_start"),
+        F.col("week_label"),
+        [("l5", F.col("l5"), _count_cell(F.col("l5"))), ("l8", F.col("l8"), _count_cell(F.col("l8"))), _pct("tlc")],
+    )
+    campaigns = _long(
+        campaign_conversion_from(counts),
+        "campaigns",
+        F.col("rank_l5"),
+        F.col("campaign_name"),
+        _label(F.col("campaign_name"), TABLE_LABEL_WIDTH, prefixes),
+        [
+            ("l5", F.col("l5"), _count_cell(F.col("l5"))),
+            ("l8", F.col("l8"), _count_cell(F.col("l8"))),
+            _pct("tlc"),
+            _pct("pct_l5"),
+            _pct("pct_l8"),
+        ],
+    )
+    mix = campaign_mix_shares_from(counts, mix_weeks)
+    mean_rows = mix.select("campaign_name", "rank_mean", "mean_share").distinct()
+    mix_cells = _matrix(mix, "mix", "rank_mean", "share", prefixes).unionByName(
+        _long(
+            mean_rows,
+            "mix",
+            F.col("rank_mean"),
+            F.col("campaign_name"),
+            _label(F.col("campaign_name"), MATRIX_LABEL_WIDTH, prefixes),
+            [("mean", F.col("mean_share"), format_one_decimal("mean_share"))],
+        )
+    )
+    grid = conversion_grid_from(counts, weeks)
+    rates = campaign_rate_ranking_from(grid).select(F.col("campaign_name").alias("_c"), "rank_rate")
+    rate_matrix = _matrix(
+        grid.join(rates, grid["campaign_name"].eqNullSafe(rates["_c"])), "conversion_matrix", "rank_rate", "tlc", prefixes
+    )
+    totals = campaign_order_totals_from(grid).select(F.col("campaign_name").alias("_c"), "rank_total", "total_l8")
+    with_totals = grid.join(totals, grid["campaign_name"].eqNullSafe(totals["_c"]))
+    orders_matrix = _matrix(with_totals, "orders_matrix", "rank_total", "l8", prefixes, integer=True).unionByName(
+        _long(
+            totals,
+            "orders_matrix",
+            F.col("rank_total"),
+            F.col("_c"),
+            _label(F.col("_c"), MATRIX_LABEL_WIDTH, prefixes),
+            [("total", F.col("total_l8"), _count_cell(F.col("total_l8")))],
+        )
+    )
+    segments = _long(
+        segment_conversion_from(counts),
+        "segments",
+        F.when(F.col("segment") == NONBUYER_SEGMENT, 1).otherwise(2),
+        F.col("segment"),
+        F.col("segment"),
+        [
+            ("l5", F.col("l5"), _count_cell(F.col("l5"))),
+            ("l8", F.col("l8"), _count_cell(F.col("l8"))),
+            _pct("tlc"),
+            _pct("pct_l5"),
+            _pct("pct_l8"),
+        ],
+    )
+    lift = _long(
+        segment_lift_from(counts),
+        "conclusion",
+        F.lit(1),
+        F.lit("segments"),
+        F.lit("segments"),
+        [_pct("nobuy_tlc"), _pct("isbuy_tlc"), _pct("lift")],
+    )
+    corr = _long(
+        mix_correlation_from(counts),
+        "conclusion",
+        F.lit(2),
+        F.lit("correlation"),
+        F.lit("correlation"),
+        [
+            ("weeks", F.col("weeks"), _count_cell(F.col("weeks"))),
+            ("corr", F.col("corr"), F.format_string("%.3f", F.col("corr"))),
+            ("verdict", F.lit(None), F.col("verdict")),
+        ],
+    )
+    parts = [overview, weekly, campaigns, mix_cells, rate_matrix, orders_matrix, segments, lift, corr]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select(*REPORT_COLUMNS)
+
+
+def _matrix(df: DataFrame, section: str, rank_col: str, measure: str, prefixes, integer: bool = False) -> DataFrame:
+    """Campaign x week cells: column = the week's Monday, '-' for zero."""
+    name = "campaign_name"
+    text = F.col(measure).cast("string") if integer else format_one_decimal(measure)
+    return df.select(
+        F.lit(section).alias("section"),
+        F.col(rank_col).cast("bigint").alias("row_no"),
+        F.col(name).cast("string").alias("row_key"),
+        _label(F.col(name), MATRIX_LABEL_WIDTH, prefixes).alias("row_label"),
+        F.col("week_start").cast("string").alias("column"),
+        F.col(measure).cast("double").alias("value"),
+        F.when(F.col(measure) == 0, F.lit("-")).otherwise(text).alias("cell"),
+    )
+
+
+def conversion_report(handouts: DataFrame, won_orders: DataFrame) -> DataFrame:
+    """The whole weekly and per-campaign conversion report as one long table.
+
+    Columns: section, row_no (display order), row_key (week, campaign or
+    segment), row_label (as printed), column, value (the figure) and cell
+    (the figure as printed).  Both sheets are aggregated once; the small
+    counts are checkpointed and every section derives from them.
+    """
+    checkpoint_root(handouts.sparkSession)
+    counts = campaign_week_counts(handouts, won_orders).checkpoint(eager=True)
+    return conversion_report_from(counts, report_week_list(counts), mix_week_list(counts))
+
+
+def approx_distinct_handout_phones(handouts: DataFrame, relative_error: float = 0.01) -> DataFrame:
+    """Per hand-out campaign: exact rows and an estimate of distinct phones.
+
+    Phones are exact text; NULL and '' are not phones.  HyperLogLog++
+    sketches are merged map-side, so a campaign's phones are never gathered
+    in one place.  The estimate is bounded by the row count, which is a hard
+    upper bound of the true value.
+    """
+    phone = F.nullif(F.col("phone"), F.lit(""))
+    per_campaign = handouts.groupBy("campaign_name").agg(
+        F.count(F.lit(1)).alias("rows"), F.approx_count_distinct(phone, relative_error).alias("_approx")
+    )
+    return per_campaign.select(
+        "campaign_name", "rows", F.least(F.col("_approx"), F.col("rows")).cast("bigint").alias("phones_approx")
+    )

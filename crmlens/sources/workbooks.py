@@ -49,6 +49,7 @@ from pyspark.sql.types import (
 
 from crmlens.functions.text import CONTROL_CHARS_PATTERN, strip_control_chars
 from crmlens.operators.relational import rank_within
+from crmlens.session import local_path
 
 # One worksheet holds 1,048,576 rows; one is the header.
 SHEET_ROW_LIMIT = 1_048_575
@@ -324,7 +325,7 @@ def _plain(v):
     if isinstance(v, float) and v != v:
         return None
     if isinstance(v, (pd.Timestamp, dt.datetime)):
-        return v.strftime("%Y-%m-%d %H:%M:%S")
+        return v.strftime("%Y-%m-%d %H:%M:%S.%f" if v.microsecond else "%Y-%m-%d %H:%M:%S")
     if isinstance(v, dt.date):
         return v.isoformat()
     if hasattr(v, "item"):
@@ -354,6 +355,9 @@ def write_workbooks(
     Text has the characters spreadsheets reject removed.  Groups above
     ``rows_per_file`` rows continue in further parts.
     """
+    target_folder = local_path(folder)
+    if target_folder is None:
+        raise ValueError(f"workbook export writes through the file system; {folder!r} is not a mounted path")
     by = list(by)
     data_cols = [c for c in df.columns if c not in by and c not in set(drop)]
     text_cols = {f.name for f in df.schema.fields if isinstance(f.dataType, StringType)}
@@ -371,8 +375,8 @@ def write_workbooks(
         keys = [pdf[c].iloc[0] for c in by]
         part = int(pdf["_part"].iloc[0])
         name = "_".join([prefix, *[_safe(k) for k in keys], f"{part:05d}"]) + ".xlsx"
-        os.makedirs(folder, exist_ok=True)
-        target = os.path.join(folder, name)
+        os.makedirs(target_folder, exist_ok=True)
+        target = os.path.join(target_folder, name)
         values = pdf[data_cols].astype(object).where(pdf[data_cols].notna(), None)
         body = xlsx_bytes(data_cols, values.itertuples(index=False, name=None))
         with open(target, "wb") as out:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmlens.functions.rules import stage_class
-from crmlens.plans import assignment, cohort, funnel, identity, leads, purchases, report, shipments
+from crmlens.plans import assignment, cohort, funnel, identity, leads, propensity, purchases, report, shipments
 from crmlens.session import work_dir
 from crmlens.sources.tables import CrmTables
 from crmlens.sources.workbooks import write_workbooks
@@ -353,3 +353,11 @@ def group_workbook_export(spark: SparkSession, folder: str) -> DataFrame:
     return write_workbooks(
         rows, out, by=["campaign_name"], prefix="leads", order=[F.col("phone").asc_nulls_last(), F.col("rnk")]
     )
+
+
+def purchase_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return propensity.purchase_propensity(
+        t.phone_list, t.handouts, t.won_orders, t.purchases, t.packages, t.deals, t.stage_history,
+        t.crm_stages, t.contact_phones,
+    )

@@ -72,16 +72,21 @@ def latest_per_key(
     return picked.select(*keys, *[F.col(f"_latest.{p}").alias(p) for p in payload])
 
 
-def _range_tagged(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def _range_tagged(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column], num_partitions: int | None = None
+) -> DataFrame:
     """Range-partition on ``keys + order`` and tag each row with its partition.
 
-    A hot key spreads over as many partitions as its size needs.  The result
-    is checkpointed to the shared checkpoint folder so the partition of every
-    row stays fixed even if executors are lost and work is recomputed.
+    A hot key spreads over as many partitions as its size needs (by default
+    the session's shuffle partitions, which AQE sizes to the data).  The
+    result is checkpointed to the shared checkpoint folder so the partition
+    of every row stays fixed even if executors are lost and work is
+    recomputed.
     """
     checkpoint_root(df.sparkSession)
     sort_spec = [F.col(k).asc_nulls_last() for k in keys] + list(order)
-    return df.repartitionByRange(*sort_spec).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    ranged = df.repartitionByRange(num_partitions, *sort_spec) if num_partitions else df.repartitionByRange(*sort_spec)
+    return ranged.withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
 
 
 def _join_per_partition(rows: DataFrame, per_part: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -100,6 +105,7 @@ def rank_within(
     keys: Sequence[str],
     order: Sequence[Column],
     name: str = "rnk",
+    num_partitions: int | None = None,
 ) -> DataFrame:
     """Add ``name`` = 1, 2, ... numbering the rows of each key by ``order``.
 
@@ -115,7 +121,7 @@ def rank_within(
     With no ``keys`` the rows are numbered globally.
     """
     key_cols = [F.col(k) for k in keys]
-    tagged = _range_tagged(df, keys, order)
+    tagged = _range_tagged(df, keys, order, num_partitions)
     local_window = Window.partitionBy(*key_cols, F.col("_part")).orderBy(*order)
     numbered = tagged.withColumn("_local", F.row_number().over(local_window))
     per_part = tagged.groupBy(*key_cols, F.col("_part")).agg(F.count(F.lit(1)).alias("_n"))
@@ -131,6 +137,7 @@ def suffix_min_within(
     order: Sequence[Column],
     value: str,
     name: str,
+    num_partitions: int | None = None,
 ) -> DataFrame:
     """Add ``name`` = the minimum of ``value`` over the rows of the same key at
     or after each row in ``order`` (NULLs ignored).
@@ -141,7 +148,7 @@ def suffix_min_within(
     partition and the minimum carried from the key's later partitions.
     """
     key_cols = [F.col(k) for k in keys]
-    tagged = _range_tagged(df, keys, order)
+    tagged = _range_tagged(df, keys, order, num_partitions)
     following = Window.partitionBy(*key_cols, F.col("_part")).orderBy(*order).rowsBetween(
         Window.currentRow, Window.unboundedFollowing
     )

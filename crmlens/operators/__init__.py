@@ -2,10 +2,11 @@
 
 from crmlens.operators.relational import (
     bounded_broadcast,
+    conform_columns,
     distinct_keys,
     latest_per_key,
     rank_within,
     restrict_to_keys,
 )
 
-__all__ = ["bounded_broadcast", "distinct_keys", "latest_per_key", "rank_within", "restrict_to_keys"]
+__all__ = ["bounded_broadcast", "conform_columns", "distinct_keys", "latest_per_key", "rank_within", "restrict_to_keys"]

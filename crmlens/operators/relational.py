@@ -40,6 +40,13 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return df
 
 
+def conform_columns(df: DataFrame, mapping: dict[str, str], tag: dict[str, object] | None = None) -> DataFrame:
+    """Select and rename columns (source -> target, targets lower-cased), adding constant tags."""
+    cols = [F.col(src).alias(dst.lower()) for src, dst in mapping.items()]
+    cols += [F.lit(value).alias(name.lower()) for name, value in (tag or {}).items()]
+    return df.select(*cols)
+
+
 def distinct_keys(df: DataFrame, column: str, alias: str | None = None) -> DataFrame:
     """Distinct non-null, non-empty values of a text key column."""
     name = alias or column

@@ -30,21 +30,23 @@ EXCLUDED_PACKAGE_TEXT = "uni"
 ACTIVE_CATEGORY = 1
 
 
-def package_eligibility(packages: DataFrame, excluded: str = EXCLUDED_PACKAGE_TEXT) -> DataFrame:
-    """Per package: id, name, eligible (active category and name without ``excluded``)."""
-    eligible = (
+def _eligible(excluded: str):
+    return (
         (F.col("category_status") == ACTIVE_CATEGORY)
         & F.col("name").isNotNull()
         & ~F.col("name").contains(excluded)
     )
-    return packages.select("id", "name", F.coalesce(eligible, F.lit(False)).alias("eligible"))
+
+
+def package_eligibility(packages: DataFrame, excluded: str = EXCLUDED_PACKAGE_TEXT) -> DataFrame:
+    """Per package: id, name, eligible (active category and name without ``excluded``)."""
+    return packages.select("id", "name", F.coalesce(_eligible(excluded), F.lit(False)).alias("eligible"))
 
 
 def eligible_packages(packages: DataFrame, excluded: str = EXCLUDED_PACKAGE_TEXT) -> DataFrame:
     """Eligible packages with their product category, broadcast after a size check."""
-    flags = package_eligibility(packages, excluded).where("eligible").select("id")
     return bounded_broadcast(
-        packages.join(flags, "id", "left_semi").select(
+        packages.where(_eligible(excluded)).select(
             F.col("id").alias("package_id"),
             F.col("name").alias("pack"),
             "product",

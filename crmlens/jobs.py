@@ -361,3 +361,12 @@ def purchase_propensity(spark: SparkSession, folder: str) -> DataFrame:
         t.phone_list, t.handouts, t.won_orders, t.purchases, t.packages, t.deals, t.stage_history,
         t.crm_stages, t.contact_phones,
     )
+
+
+def lead_conversion_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return leads.lead_conversion_by_source(t.leads, t.campaigns, t.deals, t.crm_stages, t.stage_history)
+
+
+def sales_owner_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    return cohort.sales_owner_conversion(*_sheets(spark, folder))

@@ -29,10 +29,15 @@ def _valid_key(phone, campaign):
     return phone.isNotNull() & (phone != "") & campaign.isNotNull()
 
 
-def next_order_after_handout(handouts: DataFrame, won_orders: DataFrame) -> DataFrame:
-    """Dated hand-outs with ``next_order``: the first matching order time at or after them."""
+def next_order_after_handout(handouts: DataFrame, won_orders: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Dated hand-outs with ``next_order``: the first matching order time at or after them.
+
+    ``carry`` names further hand-out columns to keep on each row.
+    """
+    carry = list(carry)
     dated = handouts.where(F.col("ngay_chia").isNotNull()).select(
-        "phone", "campaign_name", "ngay_chia", F.lit(0).alias("kind"), F.lit(None).cast("timestamp_ntz").alias("order_time")
+        "phone", "campaign_name", "ngay_chia", F.lit(0).alias("kind"),
+        F.lit(None).cast("timestamp_ntz").alias("order_time"), *carry,
     )
     keyed = dated.where(_valid_key(F.col("phone"), F.col("campaign_name")))
     unkeyed = dated.where(~F.coalesce(_valid_key(F.col("phone"), F.col("campaign_name")), F.lit(False)))
@@ -44,6 +49,7 @@ def next_order_after_handout(handouts: DataFrame, won_orders: DataFrame) -> Data
         F.col("current_order_date").alias("ngay_chia"),
         F.lit(1).alias("kind"),
         F.col("current_order_date").alias("order_time"),
+        *[F.lit(None).cast(handouts.schema[c].dataType).alias(c) for c in carry],
     )
     # Hand-outs sort before orders of the same instant, so an order at the
     # hand-out's own time counts.
@@ -54,8 +60,8 @@ def next_order_after_handout(handouts: DataFrame, won_orders: DataFrame) -> Data
         "order_time",
         "next_order",
     ).where(F.col("kind") == 0)
-    return timeline.select("campaign_name", "ngay_chia", "next_order").unionByName(
-        unkeyed.select("campaign_name", "ngay_chia", F.lit(None).cast("timestamp_ntz").alias("next_order"))
+    return timeline.select("campaign_name", "ngay_chia", "next_order", *carry).unionByName(
+        unkeyed.select("campaign_name", "ngay_chia", F.lit(None).cast("timestamp_ntz").alias("next_order"), *carry)
     )
 
 
@@ -78,3 +84,25 @@ def cohort_conversion(
         *[f"conv_{d}" for d in horizons],
         *[percent_or_null(f"conv_{d}", "handouts").alias(f"rate_{d}") for d in horizons],
     )
+
+
+def sales_owner_conversion(handouts: DataFrame, won_orders: DataFrame, horizon_days: int = 21) -> DataFrame:
+    """Per sales login of the hand-out sheet: hand-outs and those converting within the horizon.
+
+    The conversion rule is the cohort report's: an order of the identical
+    phone and campaign at or after the hand-out and less than
+    ``horizon_days`` later.  A NULL login is its own group.
+    """
+    rows = next_order_after_handout(handouts, won_orders, carry=["sale_login"])
+    converted = F.col("next_order").isNotNull() & (
+        F.col("next_order") < F.col("ngay_chia") + F.make_interval(days=F.lit(horizon_days))
+    )
+    counts = rows.groupBy("sale_login").agg(
+        F.count(F.lit(1)).alias("handouts"),
+        F.count_distinct("campaign_name").alias("campaigns"),
+        F.count_if(converted).alias("converted"),
+    )
+    return counts.select(
+        "sale_login", "handouts", "campaigns", "converted",
+        percent_or_null("converted", "handouts").alias("rate"),
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crmlens.functions.text import blank_as_null, strip_control_chars
 from crmlens.operators.relational import bounded_broadcast, rank_within
+from crmlens.plans.funnel import deal_milestones
 
 # The campaign group whose leads the demo team works.
 DEMO_CAMPAIGN_GROUP = "1.3 KidClass - DEMO CTV"
@@ -84,3 +85,41 @@ def lead_failure_reasons(leads: DataFrame, campaigns: DataFrame) -> DataFrame:
 def control_char_cleanup(leads: DataFrame) -> DataFrame:
     """Lead text columns with the characters spreadsheets reject removed."""
     return leads.select("id", *[strip_control_chars(F.col(c)).alias(c) for c in LEAD_TEXT_COLUMNS])
+
+
+def lead_conversion_by_source(
+    leads: DataFrame,
+    campaigns: DataFrame,
+    deals: DataFrame,
+    crm_stages: DataFrame,
+    stage_history: DataFrame,
+) -> DataFrame:
+    """Per lead source and campaign group: leads, leads linked to a deal, and linked
+    deals reaching funnel levels 5 and 8 (counted per lead, as several leads may
+    link one deal).
+
+    The deal milestones come from the funnel plan (history pre-aggregated per
+    deal and stage), so the skewed history never meets the lead table.
+    """
+    groups = bounded_broadcast(campaigns.select(F.col("id").alias("uf_campaign_code"), "camp_level2"))
+    reached = deal_milestones(crm_stages, deals, stage_history).select(
+        F.col("owner_id").alias("_deal"), F.col("l5").isNotNull().alias("_l5"), F.col("l8").isNotNull().alias("_l8")
+    )
+    known = deals.select(F.col("id").alias("_deal"))
+    linked = known.join(reached, "_deal", "left")
+    rows = (
+        leads.select("id", "source_id", "uf_campaign_code", F.col("uf_crm_link_new_deal").alias("_deal"))
+        .join(groups, "uf_campaign_code", "left")
+        .join(linked.select("_deal", F.lit(True).alias("_known"), "_l5", "_l8"), "_deal", "left")
+    )
+    counts = rows.groupBy("source_id", "camp_level2").agg(
+        F.count(F.lit(1)).alias("leads"),
+        F.count_if(F.coalesce(F.col("_known"), F.lit(False))).alias("with_deal"),
+        F.count_if(F.coalesce(F.col("_l5"), F.lit(False))).alias("deal_l5"),
+        F.count_if(F.coalesce(F.col("_l8"), F.lit(False))).alias("deal_l8"),
+    )
+    return counts.select(
+        "source_id", "camp_level2", "leads", "with_deal", "deal_l5", "deal_l8",
+        (F.col("with_deal") / F.col("leads") * 100).alias("deal_pct"),
+        (F.col("deal_l8") / F.col("leads") * 100).alias("won_pct"),
+    )

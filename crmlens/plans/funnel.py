@@ -16,6 +16,8 @@ size check; deals, phones and campaigns join with shuffles on their keys.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -91,19 +93,24 @@ def qualifying_stages(crm_stages: DataFrame) -> DataFrame:
     )
 
 
-def qualifying_stage_times(crm_stages: DataFrame, deals: DataFrame, stage_history: DataFrame) -> DataFrame:
-    """One row per (deal, qualifying stage): owner_id, sort, first_time.
+def qualifying_stage_times(
+    crm_stages: DataFrame, deals: DataFrame, stage_history: DataFrame, carry: Sequence[Column] = ()
+) -> DataFrame:
+    """One row per (deal, qualifying stage): owner_id, sort, first_time, plus ``carry``.
 
     ``first_time`` is the earliest non-null move time to that stage (NULL if
     every move to it is undated).  Repeated history rows change nothing.
+    ``carry`` are deal columns (aliased Columns over ``deals``) brought along
+    by the same join, so later per-deal steps need no second pass over deals.
     """
     dim = qualifying_stages(crm_stages)
     per_stage = stage_history.groupBy("owner_id", "stage_id").agg(F.min("created_time").alias("first_time"))
-    owners = deals.select(F.col("id").alias("owner_id"), F.col("category_id").alias("deal_category"))
+    owners = deals.select(F.col("id").alias("owner_id"), F.col("category_id").alias("deal_category"), *carry)
+    names = [c for c in owners.columns if c not in ("owner_id", "deal_category")]
     return (
         per_stage.join(owners, "owner_id")
         .join(dim, ["stage_id", "deal_category"])
-        .select("owner_id", "sort", "first_time")
+        .select("owner_id", "sort", "first_time", *names)
     )
 
 
@@ -112,10 +119,17 @@ def level_columns(sort: Column, time: Column) -> list[Column]:
     return [F.min(F.when(sort >= s, time)).alias(f"l{k}") for k, s in zip(LEVELS, LEVEL_SORTS)]
 
 
-def deal_milestones(crm_stages: DataFrame, deals: DataFrame, stage_history: DataFrame) -> DataFrame:
-    """Per deal with a qualifying move: owner_id, l1 ... l8, max_deal_stage_sort."""
-    moves = qualifying_stage_times(crm_stages, deals, stage_history)
-    return moves.groupBy("owner_id").agg(
+def deal_milestones(
+    crm_stages: DataFrame, deals: DataFrame, stage_history: DataFrame, carry: Sequence[Column] = ()
+) -> DataFrame:
+    """Per deal with a qualifying move: owner_id, ``carry``, l1 ... l8, max_deal_stage_sort.
+
+    The aggregate groups by owner_id plus the carried deal columns (functions
+    of the deal), so it reuses the join's partitioning on owner_id.
+    """
+    moves = qualifying_stage_times(crm_stages, deals, stage_history, carry)
+    extra = [c for c in moves.columns if c not in ("owner_id", "sort", "first_time")]
+    return moves.groupBy("owner_id", *extra).agg(
         *level_columns(F.col("sort"), F.col("first_time")),
         F.max("sort").alias("max_deal_stage_sort"),
     )
@@ -139,32 +153,43 @@ def deal_funnel_milestones(
     distinct phone of its contact; a deal without phones, or with an empty
     phone value, has a row with a NULL phone.
     """
-    milestones = deal_milestones(crm_stages, deals, stage_history)
+    milestones = deal_milestones(crm_stages, deals, stage_history, deal_info_columns())
     return milestone_rows(milestones, deals, contact_phones, campaigns)
 
 
+def deal_info_columns() -> list[Column]:
+    """Deal columns each milestone row reports: current stage, contact, campaign, day."""
+    return [
+        F.col("stage_id").alias("deal_stage_id"),
+        F.col("contact_id").alias("deal_contact_id"),
+        F.col("uf_crm_campaign_code").alias("deal_campaign_id"),
+        day_of("date_create").alias("deal_day"),
+    ]
+
+
 def milestone_rows(milestones: DataFrame, deals: DataFrame, contact_phones: DataFrame, campaigns: DataFrame):
-    """Expand per-deal milestones to (deal, phone) rows with stage, group and day."""
-    deal_info = deals.select(
-        F.col("id").alias("owner_id"),
-        "stage_id",
-        "contact_id",
-        F.col("uf_crm_campaign_code").alias("campaign_id"),
-        day_of("date_create").alias("date_create"),
-    )
-    phones = contact_phone_values(contact_phones).withColumnRenamed("element_id", "contact_id")
+    """Expand per-deal milestones to (deal, phone) rows with stage, group and day.
+
+    ``milestones`` either carries the deal columns of
+    :func:`deal_info_columns` or gets them from ``deals`` by id.
+    """
+    if "deal_contact_id" not in milestones.columns:
+        info = deals.select(F.col("id").alias("owner_id"), *deal_info_columns())
+        milestones = milestones.join(info, "owner_id")
+    phones = contact_phone_values(contact_phones).withColumnRenamed("element_id", "deal_contact_id")
     joined = (
-        milestones.join(deal_info, "owner_id")
-        .join(campaign_groups(campaigns), "campaign_id", "left")
-        .join(phones, "contact_id", "left")
+        milestones.join(
+            campaign_groups(campaigns).withColumnRenamed("campaign_id", "deal_campaign_id"), "deal_campaign_id", "left"
+        )
+        .join(phones, "deal_contact_id", "left")
     )
     return joined.select(
         F.col("owner_id").alias("id"),
         "phone",
-        "stage_id",
+        F.col("deal_stage_id").alias("stage_id"),
         "camp_level2",
         *[f"l{k}" for k in LEVELS],
-        "date_create",
+        F.col("deal_day").alias("date_create"),
         "max_deal_stage_sort",
     )
 
@@ -195,20 +220,16 @@ def funnel_reach_by_group(
     crm_stages: DataFrame, deals: DataFrame, stage_history: DataFrame, campaigns: DataFrame
 ) -> DataFrame:
     """Per campaign group and level: funnel deals, those reaching it, and the share."""
-    milestones = deal_milestones(crm_stages, deals, stage_history)
-    with_group = milestones.join(
-        deals.select(F.col("id").alias("owner_id"), F.col("uf_crm_campaign_code").alias("campaign_id")),
-        "owner_id",
-    ).join(campaign_groups(campaigns), "campaign_id", "left")
+    milestones = deal_milestones(
+        crm_stages, deals, stage_history, [F.col("uf_crm_campaign_code").alias("campaign_id")]
+    )
+    with_group = milestones.join(campaign_groups(campaigns), "campaign_id", "left")
     return _levels_long(_reach_counts(with_group, F.col("camp_level2"), "camp_level2"), "camp_level2")
 
 
 def weekly_funnel_reach(crm_stages: DataFrame, deals: DataFrame, stage_history: DataFrame) -> DataFrame:
     """Per creation week and level: funnel deals created, those reaching it, and the share."""
-    milestones = deal_milestones(crm_stages, deals, stage_history)
-    with_week = milestones.join(
-        deals.select(F.col("id").alias("owner_id"), week_start("date_create").alias("week_start")), "owner_id"
-    )
+    with_week = deal_milestones(crm_stages, deals, stage_history, [week_start("date_create").alias("week_start")])
     return _levels_long(_reach_counts(with_week, F.col("week_start"), "week_start"), "week_start")
 
 
@@ -235,13 +256,16 @@ def funnel_milestone_percentiles(
     so no group is ever gathered in one task; with the default accuracy the
     rank error is at most 1/10,000 of the group size.
     """
-    milestones = deal_milestones(crm_stages, deals, stage_history)
-    info = deals.select(
-        F.col("id").alias("owner_id"),
-        F.col("uf_crm_campaign_code").alias("campaign_id"),
-        F.to_timestamp_ntz(day_of("date_create")).alias("_day"),
+    milestones = deal_milestones(
+        crm_stages,
+        deals,
+        stage_history,
+        [
+            F.col("uf_crm_campaign_code").alias("campaign_id"),
+            F.to_timestamp_ntz(day_of("date_create")).alias("_day"),
+        ],
     )
-    joined = milestones.join(info, "owner_id").join(campaign_groups(campaigns), "campaign_id", "left")
+    joined = milestones.join(campaign_groups(campaigns), "campaign_id", "left")
     stacked = F.explode(
         F.array(*[F.struct(F.lit(k).cast("bigint").alias("level"), F.col(f"l{k}").alias("t")) for k in LEVELS])
     )
@@ -270,12 +294,14 @@ def phone_deal_furthest(
     computed; the semi join runs before the per-phone choice, which is exact
     because the phone is the grouping key.
     """
-    furthest = qualifying_stage_times(crm_stages, deals, stage_history).groupBy("owner_id").agg(
-        F.max("sort").alias("max_sort")
+    carry = [F.col("contact_id").alias("contact_id"), day_of("date_create").alias("day")]
+    furthest = (
+        qualifying_stage_times(crm_stages, deals, stage_history, carry)
+        .groupBy("owner_id", "contact_id", "day")
+        .agg(F.max("sort").alias("max_sort"))
     )
-    deal_info = deals.select(F.col("id").alias("owner_id"), "contact_id", day_of("date_create").alias("day"))
     phones = contact_phone_values(contact_phones).where(F.col("phone").isNotNull())
-    pairs = furthest.join(deal_info, "owner_id").join(
+    pairs = furthest.where(F.col("contact_id").isNotNull()).join(
         phones.withColumnRenamed("element_id", "contact_id"), "contact_id"
     )
     if keys is not None:

@@ -728,3 +728,19 @@ def approx_distinct_handout_phones(handouts: DataFrame, relative_error: float =
     return per_campaign.select(
         "campaign_name", "rows", F.least(F.col("_approx"), F.col("rows")).cast("bigint").alias("phones_approx")
     )
+
+
+def wide_matrix(cells: DataFrame, row_cols: Sequence[str], column_col: str, value_col: str, columns: list) -> DataFrame:
+    """Pivot long matrix cells to one column per value of ``columns`` (in that order).
+
+    The pivot values are given explicitly (for example the report-week list),
+    so Spark needs no extra pass to discover them and the width is bounded
+    by the caller.  Use it as the last step, for display.
+    """
+    values = [str(c) for c in columns]
+    return (
+        cells.withColumn(column_col, F.col(column_col).cast("string"))
+        .groupBy(*row_cols)
+        .pivot(column_col, values)
+        .agg(F.first(value_col))
+    )

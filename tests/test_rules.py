@@ -222,3 +222,15 @@ def test_formatting_and_cleanup(spark):
     assert (r.f, r.g, r.c) == ("0.2", "0.3", "a\t\nb")
     assert r.n40 == "x" * 40 and r.n41 == "y" * 37 + "..."
     assert r.v == "negative"
+
+
+def test_wide_matrix_pivots_in_week_order(spark):
+    h, o = _sheets(
+        spark,
+        [("p", D(2024, 1, 2), "a"), ("p", D(2024, 1, 9), "a"), ("p", D(2024, 1, 9), "b")],
+        [("p", D(2024, 1, 10), "b")],
+    )
+    cells = report.conversion_matrix_cells(h, o)
+    wide = report.wide_matrix(cells, ["rank_rate", "label"], "week_no", "cell", [1, 2]).orderBy("rank_rate")
+    assert wide.columns == ["rank_rate", "label", "1", "2"]
+    assert [tuple(r) for r in wide.collect()] == [(1, "b", "-", "100.0"), (2, "a", "-", "-")]

@@ -170,7 +170,14 @@ def freeze_status_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shipment_snapshot_merge(spark: SparkSession, folder: str) -> DataFrame:
-    return shipments.shipment_snapshot_merge(_t(spark, folder).shipments)
+    """Upsert the frozen history, then the same-day input, into a fresh shipment table."""
+    t = _t(spark, folder)
+    path = work_dir(spark, "shipment_table")
+    source = F.col("table_source")
+    shipments.upsert_shipments(spark, path, t.shipments.where(source == shipments.FROZEN_SOURCE))
+    shipments.upsert_shipments(spark, path, t.shipments.where(~source.eqNullSafe(shipments.FROZEN_SOURCE)))
+    schema = t.shipments.select(*shipments.SHIPMENT_COLUMNS).schema
+    return shipments.shipment_table(path, schema).current(spark)
 
 
 def contact_identity_groups(spark: SparkSession, folder: str) -> DataFrame:

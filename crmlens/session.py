@@ -41,8 +41,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     On a cluster this is ``spark.checkpoint.dir``, which must name storage all
-    executors share.  Only when the session leaves it unset (local runs and
-    tests) is a fresh local folder created and registered.
+    executors share; a cluster session without it is refused rather than
+    given a machine-local folder.  Only a local-mode session without the
+    setting gets a fresh local folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -50,6 +51,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to storage shared by all executors")
         configured = tempfile.mkdtemp(prefix="crmlens-checkpoint-")
         spark.conf.set("spark.checkpoint.dir", configured)
     sc.setCheckpointDir(configured)

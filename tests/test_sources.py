@@ -156,3 +156,21 @@ def test_run_assignment_from_workbook(spark, tiny, tmp_path):
     assert result.count() == sheet_rows
     assert sum(n for (dim, _), n in counts.items() if dim == "stage") == sheet_rows
     assert sum(n for (dim, _), n in counts.items() if dim == "isbuy") == sheet_rows
+
+
+def test_sheet_dates_fail_when_malformed_and_drop_when_missing(spark, tmp_path):
+    # A made-up hand-out sheet: one good date, one missing, one malformed.
+    good = spark.createDataFrame(
+        [("0912", "2024-01-02 10:00:00", "camp"), ("0913", None, "camp")], "phone string, ngay_chia string, campaign_name string"
+    )
+    schema = StructType(
+        [StructField("phone", StringType()), StructField("ngay_chia", TimestampNTZType()),
+         StructField("campaign_name", StringType())]
+    )
+    write_workbooks(good, str(tmp_path / "ok")).collect()
+    rows = sorted(spark_rows(read_workbooks(spark, str(tmp_path / "ok"), schema)), key=lambda r: r[0])
+    assert rows == [("0912", dt.datetime(2024, 1, 2, 10), "camp"), ("0913", None, "camp")]
+    bad = spark.createDataFrame([("0914", "junk", "camp")], "phone string, ngay_chia string, campaign_name string")
+    write_workbooks(bad, str(tmp_path / "bad")).collect()
+    with pytest.raises(Exception):
+        read_workbooks(spark, str(tmp_path / "bad"), schema).collect()

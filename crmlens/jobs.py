@@ -377,3 +377,8 @@ def lead_conversion_by_source(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_owner_conversion(spark: SparkSession, folder: str) -> DataFrame:
     return cohort.sales_owner_conversion(*_sheets(spark, folder))
+
+
+def deal_stage_durations(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return funnel.deal_stage_durations(t.crm_stages, t.deals, t.stage_history, t.campaigns)

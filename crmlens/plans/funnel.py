@@ -325,3 +325,45 @@ def latest_deal_stage(
     per_phone = phone_deal_furthest(crm_stages, deals, contact_phones, stage_history, keys)
     names = bounded_broadcast(stage_names_by_sort(crm_stages).withColumnRenamed("sort", "max_sort"))
     return per_phone.join(names, "max_sort", "left").select("phone", "stage_name")
+
+
+def deal_stage_durations(
+    crm_stages: DataFrame,
+    deals: DataFrame,
+    stage_history: DataFrame,
+    campaigns: DataFrame,
+    accuracy: int = 10_000,
+) -> DataFrame:
+    """Funnel velocity: hours from reaching level k to reaching level k + 1.
+
+    Per campaign group and k in 1 ... 7, over deals that reached both levels:
+    ``deals``, an approximate ``median_hours`` (rank error at most
+    1/``accuracy`` of the group) and the exact ``mean_hours``.  A jump over
+    several levels counts as zero hours for the skipped steps.
+    """
+    milestones = deal_milestones(
+        crm_stages, deals, stage_history, [F.col("uf_crm_campaign_code").alias("campaign_id")]
+    ).join(campaign_groups(campaigns), "campaign_id", "left")
+    steps = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(k).cast("bigint").alias("from_level"),
+                    (F.timestamp_diff("MICROSECOND", F.col(f"l{k}"), F.col(f"l{k + 1}")) / F.lit(3_600_000_000.0)).alias(
+                        "hours"
+                    ),
+                )
+                for k in LEVELS[:-1]
+            ]
+        )
+    )
+    long = milestones.select("camp_level2", steps.alias("_s")).where(F.col("_s.hours").isNotNull())
+    return (
+        long.select("camp_level2", "_s.from_level", "_s.hours")
+        .groupBy("camp_level2", "from_level")
+        .agg(
+            F.count(F.lit(1)).alias("deals"),
+            F.percentile_approx("hours", 0.5, accuracy).cast("double").alias("median_hours"),
+            F.avg("hours").alias("mean_hours"),
+        )
+    )

@@ -72,3 +72,25 @@ def test_propensity_beats_chance_on_held_out_weeks(spark, sf001):
     listed = t.phone_list.select(F.nullif("phone", F.lit("")).alias("p")).where("p IS NOT NULL").distinct().count()
     assert scored.count() == listed
     assert scored.where((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
+
+
+def test_stage_durations_against_brute_force(spark, sf001):
+    got = {(r.camp_level2, r.from_level): r for r in jobs.deal_stage_durations(spark, sf001).collect()}
+    rows = jobs.deal_funnel_milestones(spark, sf001).dropDuplicates(["id"]).collect()
+    values = {}
+    for r in rows:
+        for k in range(1, 8):
+            a, b = r[f"l{k}"], r[f"l{k + 1}"]
+            if a is not None and b is not None:
+                values.setdefault((r.camp_level2, k), []).append((b - a).total_seconds() / 3600)
+    assert set(got) == set(values)
+    for key, vals in values.items():
+        vals.sort()
+        g = got[key]
+        assert g.deals == len(vals)
+        assert abs(g.mean_hours - sum(vals) / len(vals)) < 1e-6
+        lower = vals[math.ceil(len(vals) / 2) - 1]
+        ranks = [i for i, v in enumerate(vals, 1) if abs(v - g.median_hours) < 1e-6]
+        assert abs(g.median_hours - lower) <= 0.01 * abs(lower) + 1e-9 or any(
+            abs(i - math.ceil(len(vals) / 2)) <= 0.01 * len(vals) for i in ranks
+        )

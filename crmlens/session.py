@@ -21,6 +21,19 @@ RECOMMENDED_CONF = {
 }
 
 
+# Settings for large clusters, on top of RECOMMENDED_CONF: many shuffle
+# partitions that AQE coalesces toward an advisory size, scan splits sized so a
+# task's input fits comfortably in executor memory, and skew splitting for
+# partitions well above the median.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+}
+
+
 def local_session(app_name: str = "crmlens", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
     """A local session for development and tests, with the UI switched off."""
     builder = (

@@ -21,6 +21,7 @@ dates and repeated or sparse cells are supported.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import io
 import os
 import re
@@ -340,6 +341,22 @@ def _safe(value) -> str:
     return re.sub(r"[^\w.\-]+", "_", text)[:80] or "_"
 
 
+def file_name(prefix: str, keys: Sequence, part: int) -> str:
+    """``<prefix>[_<group>-<hash>][_part<n>].xlsx``.
+
+    The group part is readable but lossy, so a short hash of the exact group
+    values keeps groups that differ only in punctuation apart.  The first
+    part of a group has no part suffix.
+    """
+    name = prefix
+    if keys:
+        digest = hashlib.sha1(repr([None if k is None else str(k) for k in keys]).encode()).hexdigest()[:8]
+        name += "_" + "_".join(_safe(k) for k in keys) + "-" + digest
+    if part:
+        name += f"_part{part:05d}"
+    return name + ".xlsx"
+
+
 def write_workbooks(
     df: DataFrame,
     folder: str,
@@ -374,7 +391,7 @@ def write_workbooks(
         pdf = pdf.sort_values("_row")
         keys = [pdf[c].iloc[0] for c in by]
         part = int(pdf["_part"].iloc[0])
-        name = "_".join([prefix, *[_safe(k) for k in keys], f"{part:05d}"]) + ".xlsx"
+        name = file_name(prefix, keys, part)
         os.makedirs(target_folder, exist_ok=True)
         target = os.path.join(target_folder, name)
         values = pdf[data_cols].astype(object).where(pdf[data_cols].notna(), None)

@@ -50,6 +50,13 @@ def test_workbook_round_trip_by_group(spark, tmp_path):
     assert got == want
 
 
+def test_workbook_names_keep_similar_groups_apart(spark, tmp_path):
+    df = spark.createDataFrame([("a b", 1), ("a_b", 2), ("a/b", 3), (None, 4)], "grp string, n bigint")
+    manifest = write_workbooks(df, str(tmp_path / "g"), by=["grp"], prefix="p").collect()
+    paths = {r.path for r in manifest}
+    assert len(paths) == 4 and all(os.path.exists(p) for p in paths)
+
+
 def test_workbook_missing_column_rejected(spark, tmp_path):
     df = spark.createDataFrame([("0912000001",)], "phone string")
     out = str(tmp_path / "one")
@@ -149,7 +156,7 @@ def test_run_assignment_from_workbook(spark, tiny, tmp_path):
     sheet_file = [os.path.join(sheet_dir, f) for f in os.listdir(sheet_dir)][0]
     run_at = dt.datetime(2025, 6, 1, 12, 0, 0)
     manifest, counts = assignment.run_assignment(spark, sheet_file, tiny, str(tmp_path / "out"), run_at)
-    assert manifest and os.path.basename(manifest[0].path).startswith("phones_00000_result_20250601_120000")
+    assert [os.path.basename(r.path) for r in manifest] == ["phones_result_20250601_120000.xlsx"]
     result = read_workbooks(spark, str(tmp_path / "out"), StructType(
         [StructField(c, StringType()) for c in assignment.RESULT_COLUMNS]))
     sheet_rows = CrmTables(spark, tiny).phone_list.count()

@@ -117,7 +117,9 @@ def _xlsx_rows(data: bytes) -> Iterator[list]:
                     elif v is not None and v.text is not None:
                         values[col] = float(v.text)
                 row.clear()
-                width = max(values) + 1 if values else 0
+                if not any(v is not None and v != "" for v in values.values()):
+                    continue
+                width = max(values) + 1
                 yield [values.get(i) for i in range(width)]
 
 

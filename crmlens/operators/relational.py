@@ -96,15 +96,32 @@ def _range_tagged(
     return ranged.withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
 
 
+def _spanning(per_part: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The (key, partition) rows of keys that occur in more than one partition.
+
+    Rows of a key are contiguous in the range-partitioned order, so only keys
+    crossing a partition boundary span several partitions: at most one per
+    boundary.  The result therefore has at most about twice as many rows as
+    there are partitions, whatever the data size.
+    """
+    key_cols = [F.col(k) for k in keys]
+    parts = F.count(F.lit(1)).over(Window.partitionBy(*key_cols))
+    return per_part.withColumn("_parts", parts).where(F.col("_parts") > 1).drop("_parts")
+
+
 def _join_per_partition(rows: DataFrame, per_part: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join a (keys, _part) -> value table back to the tagged rows."""
+    """Left-join a small (keys, _part) -> value table back to the tagged rows.
+
+    The table holds only keys spanning partitions (see :func:`_spanning`), so
+    it is broadcast after its size check and the big side is not shuffled.
+    """
     renamed = per_part.select(
         *[F.col(k).alias(f"_k_{k}") for k in keys],
         F.col("_part").alias("_k_part"),
         *[c for c in per_part.columns if c not in set(keys) | {"_part"}],
     )
     cond = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys] + [F.col("_part") == F.col("_k_part")]
-    return rows.join(renamed, on=cond, how="inner")
+    return rows.join(bounded_broadcast(renamed), on=cond, how="left")
 
 
 def rank_within(
@@ -122,8 +139,10 @@ def rank_within(
     1. a range-partitioned sort on ``keys + order`` spreads a hot key over
        several partitions (checkpointed, see :func:`_range_tagged`);
     2. rows are numbered within (key, partition);
-    3. each (key, partition) gets the count of the key's rows in earlier
-       partitions as an offset (a small table: one row per key and partition).
+    3. a key that spans partitions gets, per partition, the count of its
+       rows in earlier partitions as an offset.  Only keys crossing partition
+       boundaries need one, so the offset table is bounded by the number of
+       partitions and is broadcast; the big side is never shuffled for it.
 
     With no ``keys`` the rows are numbered globally.
     """
@@ -131,11 +150,12 @@ def rank_within(
     tagged = _range_tagged(df, keys, order, num_partitions)
     local_window = Window.partitionBy(*key_cols, F.col("_part")).orderBy(*order)
     numbered = tagged.withColumn("_local", F.row_number().over(local_window))
-    per_part = tagged.groupBy(*key_cols, F.col("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    per_part = _spanning(tagged.groupBy(*key_cols, F.col("_part")).agg(F.count(F.lit(1)).alias("_n")), keys)
     before = Window.partitionBy(*key_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.select(*keys, "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     joined = _join_per_partition(numbered, offsets, keys)
-    return joined.select(*df.columns, (F.col("_local") + F.col("_offset")).cast("bigint").alias(name))
+    offset = F.coalesce(F.col("_offset"), F.lit(0))
+    return joined.select(*df.columns, (F.col("_local") + offset).cast("bigint").alias(name))
 
 
 def suffix_min_within(
@@ -160,7 +180,7 @@ def suffix_min_within(
         Window.currentRow, Window.unboundedFollowing
     )
     local = tagged.withColumn("_local", F.min(value).over(following))
-    per_part = tagged.groupBy(*key_cols, F.col("_part")).agg(F.min(value).alias("_pmin"))
+    per_part = _spanning(tagged.groupBy(*key_cols, F.col("_part")).agg(F.min(value).alias("_pmin")), keys)
     later = Window.partitionBy(*key_cols).orderBy("_part").rowsBetween(1, Window.unboundedFollowing)
     carry = per_part.select(*keys, "_part", F.min("_pmin").over(later).alias("_carry"))
     joined = _join_per_partition(local, carry, keys)

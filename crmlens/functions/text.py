@@ -72,10 +72,16 @@ def short_name(
     return F.when(F.char_length(out) > width, F.concat(F.substring(out, 1, keep), F.lit("..."))).otherwise(out)
 
 
-def format_one_decimal(c: Column | str) -> Column:
-    """A number as text with one decimal and no thousands separator.
+def format_decimals(c: Column | str, digits: int) -> Column:
+    """A number as text with ``digits`` decimals and no thousands separator.
 
     Rounds the exact binary value half to even, like Python's ``f"{x:.1f}"``
     (0.25 -> 0.2, 0.35 -> 0.3), which neither ``round`` nor ``bround`` does.
     """
-    return F.call_function("format_number", _col(c).cast("double"), F.lit("0.0"))
+    pattern = "0." + "0" * digits if digits > 0 else "0"
+    return F.call_function("format_number", _col(c).cast("double"), F.lit(pattern))
+
+
+def format_one_decimal(c: Column | str) -> Column:
+    """A number as text with one decimal, rounded as :func:`format_decimals` does."""
+    return format_decimals(c, 1)

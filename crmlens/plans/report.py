@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from crmlens.functions.dates import day_of, week_label, week_start
 from crmlens.functions.numbers import percent_or_null, percent_or_zero
 from crmlens.functions.rules import correlation_verdict
-from crmlens.functions.text import DEFAULT_DISPLAY_PREFIXES, format_one_decimal, short_name
+from crmlens.functions.text import DEFAULT_DISPLAY_PREFIXES, format_decimals, format_one_decimal, short_name
 from crmlens.session import checkpoint_root
 
 # Campaign segments, matched as lower-case substrings of the campaign name.
@@ -674,7 +674,7 @@ def conversion_report_from(counts: DataFrame, weeks: list, mix_weeks: list, pref
         F.lit("correlation"),
         [
             ("weeks", F.col("weeks"), _count_cell(F.col("weeks"))),
-            ("corr", F.col("corr"), F.format_string("%.3f", F.col("corr"))),
+            ("corr", F.col("corr"), format_decimals("corr", 3)),
             ("verdict", F.lit(None), F.col("verdict")),
         ],
     )

@@ -11,6 +11,7 @@ from crmlens.functions.rules import (
 )
 from crmlens.functions.text import (
     blank_as_null,
+    format_decimals,
     format_one_decimal,
     short_name,
     strip_control_chars,
@@ -24,6 +25,7 @@ __all__ = [
     "campaign_name_for",
     "correlation_verdict",
     "day_of",
+    "format_decimals",
     "format_one_decimal",
     "month_of",
     "percent_or_null",

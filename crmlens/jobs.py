@@ -16,6 +16,7 @@ from crmlens.session import work_dir
 from crmlens.sources.tables import CrmTables
 from crmlens.sources.workbooks import write_workbooks
 from crmlens.streaming import jobs as stream_jobs
+from crmlens.streaming import latest_stage
 from crmlens.streaming.sources import table_stream
 
 
@@ -306,15 +307,14 @@ def stream_funnel_milestones(spark: SparkSession, folder: str) -> DataFrame:
 def stream_latest_deal_stage(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     base = work_dir(spark, "stream_latest_deal_stage")
-    query = stream_jobs.latest_deal_stage_stream(
+    latest_stage.latest_deal_stage_streams(
         _stream(spark, folder, "deals", t.deals),
         _stream(spark, folder, "contact_phones", t.contact_phones),
         _stream(spark, folder, "stage_history", t.stage_history),
         t.crm_stages,
-        f"{base}/table", f"{base}/facts", f"{base}/checkpoint",
+        f"{base}/table", f"{base}/work", f"{base}/checkpoint",
     )
-    query.awaitTermination()
-    return stream_jobs.read_latest_deal_stage(spark, f"{base}/table")
+    return latest_stage.read_latest_deal_stage(spark, f"{base}/table")
 
 
 def stream_campaign_orders(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 * :func:`funnel_milestones_stream` keeps per-deal milestones current while
   stage moves stream in (a stateful streaming aggregation, update mode).
-* :func:`latest_deal_stage_stream` keeps each phone's latest deal stage
-  current while deals, phone fields and stage moves stream in, in any order.
+* :func:`crmlens.streaming.latest_stage.latest_deal_stage_streams` keeps each
+  phone's latest deal stage current while deals, phone fields and stage moves
+  stream in, in any order (three chained queries with keyed state).
 * :func:`campaign_orders_stream` appends paid shipments of one campaign as
   shipment versions arrive (stateless, exactly-once file sink).
 * :func:`weekly_conversion_stream` maintains weekly hand-out and order counts
@@ -25,13 +26,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 from crmlens.functions.dates import week_label, week_start
 from crmlens.functions.numbers import percent_or_null
 from crmlens.plans import shipments as shipment_plans
-from crmlens.plans.funnel import (
-    LEVELS,
-    latest_deal_stage,
-    level_columns,
-    milestone_rows,
-    qualifying_stages,
-)
+from crmlens.plans.funnel import LEVELS, level_columns, milestone_rows, qualifying_stages
 from crmlens.streaming.changelog import ChangelogTable
 
 MILESTONE_SCHEMA = StructType(
@@ -45,20 +40,9 @@ MILESTONE_SCHEMA = StructType(
         StructField("max_deal_stage_sort", LongType()),
     ]
 )
-PHONE_STAGE_SCHEMA = StructType([StructField("phone", StringType()), StructField("stage_name", StringType())])
 WEEK_COUNT_SCHEMA = StructType(
     [StructField("week_start", DateType()), StructField("l5", LongType()), StructField("l8", LongType())]
 )
-DEAL_FACT_SCHEMA = StructType(
-    [
-        StructField("id", LongType()),
-        StructField("contact_id", LongType()),
-        StructField("category_id", LongType()),
-        StructField("date_create", TimestampNTZType()),
-    ]
-)
-PHONE_FACT_SCHEMA = StructType([StructField("element_id", LongType()), StructField("value", StringType())])
-MOVE_FACT_SCHEMA = StructType([StructField("owner_id", LongType()), StructField("stage_id", StringType())])
 
 
 def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
@@ -109,102 +93,6 @@ def read_milestones(spark: SparkSession, table_path: str) -> DataFrame:
     return ChangelogTable(table_path, MILESTONE_SCHEMA, keys=["id", "phone"]).read_current(spark)
 
 
-# Latest deal stage per phone ----------------------------------------------------------------
-
-
-def latest_deal_stage_stream(
-    deal_stream: DataFrame,
-    phone_stream: DataFrame,
-    history_stream: DataFrame,
-    crm_stages: DataFrame,
-    table_path: str,
-    facts_path: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """Upsert each phone's latest deal stage into ``table_path`` as its inputs arrive.
-
-    The three streams are stacked into one, so one checkpoint orders them.
-    Each micro-batch appends its rows to three fact tables (deals, contact
-    phones, distinct (deal, stage) moves), works out the phones it touches
-    (phones of new phone fields, and of the contacts of new deals and of
-    deals with new moves), and recomputes only those phones from the facts.
-    Because the recomputation reads every fact so far, rows may arrive in any
-    order: a move before its deal, a phone before its contact's deals.
-    """
-    null = {
-        "id": F.lit(None).cast("bigint"),
-        "contact_id": F.lit(None).cast("bigint"),
-        "category_id": F.lit(None).cast("bigint"),
-        "date_create": F.lit(None).cast("timestamp_ntz"),
-        "element_id": F.lit(None).cast("bigint"),
-        "value": F.lit(None).cast("string"),
-        "owner_id": F.lit(None).cast("bigint"),
-        "stage_id": F.lit(None).cast("string"),
-    }
-
-    def shaped(df: DataFrame, kind: str, cols: list[str]) -> DataFrame:
-        return df.select(F.lit(kind).alias("kind"), *[F.col(c) if c in cols else v.alias(c) for c, v in null.items()])
-
-    events = (
-        shaped(deal_stream, "deal", ["id", "contact_id", "category_id", "date_create"])
-        .unionByName(
-            shaped(
-                phone_stream.where((F.col("entity_id") == "CONTACT") & (F.col("type_id") == "PHONE")),
-                "phone",
-                ["element_id", "value"],
-            )
-        )
-        .unionByName(shaped(history_stream, "move", ["owner_id", "stage_id"]))
-    )
-    base = facts_path.rstrip("/")
-    deal_facts = ChangelogTable(f"{base}/deals", DEAL_FACT_SCHEMA, keys=["id"])
-    phone_facts = ChangelogTable(f"{base}/phones", PHONE_FACT_SCHEMA)
-    move_facts = ChangelogTable(f"{base}/moves", MOVE_FACT_SCHEMA)
-    table = ChangelogTable(table_path, PHONE_STAGE_SCHEMA, keys=["phone"])
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            deal_facts.write_batch(batch.where("kind = 'deal'"), batch_id)
-            phone_facts.write_batch(batch.where("kind = 'phone'").distinct(), batch_id)
-            move_facts.write_batch(batch.where("kind = 'move'").select("owner_id", "stage_id").distinct(), batch_id)
-            all_deals = deal_facts.read_current(spark)
-            all_phones = phone_facts.read_all(spark).select(
-                F.lit("CONTACT").alias("entity_id"), F.lit("PHONE").alias("type_id"), "element_id", "value"
-            )
-            all_moves = move_facts.read_all(spark).select(
-                "owner_id", "stage_id", F.lit(None).cast("timestamp_ntz").alias("created_time")
-            ).distinct()
-            touched_deals = batch.where("kind = 'deal'").select(F.col("id").alias("d")).unionByName(
-                batch.where("kind = 'move'").select(F.col("owner_id").alias("d"))
-            )
-            touched_contacts = (
-                all_deals.join(touched_deals, all_deals["id"] == touched_deals["d"], "left_semi")
-                .select(F.col("contact_id").alias("element_id"))
-                .unionByName(batch.where("kind = 'phone'").select("element_id"))
-                .distinct()
-            )
-            touched_phones = (
-                all_phones.join(touched_contacts, "element_id", "left_semi")
-                .select(F.nullif(F.col("value"), F.lit("")).alias("phone"))
-                .where("phone IS NOT NULL")
-                .distinct()
-            )
-            rows = latest_deal_stage(crm_stages, all_deals, all_phones, all_moves, keys=touched_phones)
-            table.write_batch(rows, batch_id)
-        finally:
-            batch.unpersist()
-
-    writer = events.writeStream.outputMode("append").foreachBatch(upsert)
-    return _start(writer, checkpoint, trigger)
-
-
-def read_latest_deal_stage(spark: SparkSession, table_path: str) -> DataFrame:
-    return ChangelogTable(table_path, PHONE_STAGE_SCHEMA, keys=["phone"]).read_current(spark)
-
-
 # Campaign orders ----------------------------------------------------------------------------
 
 

@@ -9,6 +9,7 @@ from crmlens import jobs
 from crmlens.plans import reference_sql
 from crmlens.sources.tables import CrmTables
 from crmlens.streaming import jobs as stream_jobs
+from crmlens.streaming import latest_stage
 from crmlens.streaming.sources import table_stream
 from tests.compare import assert_same, duck, normalised, spark_rows
 
@@ -60,23 +61,22 @@ def test_latest_deal_stage_stream_any_order(spark, odd, tmp_path):
     for name, reverse in (("deals", True), ("contact_phones", False), ("stage_history", True)):
         folders[name] = str(tmp_path / name)
         pairs.append(split_table(odd, name, folders[name], 3, reverse=reverse))
-    table, facts, ckpt = (str(tmp_path / n) for n in ("table", "facts", "ckpt"))
+    table, work, ckpt = (str(tmp_path / n) for n in ("table", "work", "ckpt"))
 
     def run():
-        q = stream_jobs.latest_deal_stage_stream(
+        latest_stage.latest_deal_stage_streams(
             table_stream(spark, folders["deals"], t.deals.schema, max_files_per_trigger=1),
             table_stream(spark, folders["contact_phones"], t.contact_phones.schema, max_files_per_trigger=1),
             table_stream(spark, folders["stage_history"], t.stage_history.schema, max_files_per_trigger=1),
-            t.crm_stages, table, facts, ckpt,
+            t.crm_stages, table, work, ckpt,
         )
-        q.awaitTermination()
 
     # Moves and phones arrive before most deals.
     write_files(pairs[2][:2] + pairs[1][:2] + pairs[0][:1])
     run()
     write_files(pairs[0][1:] + pairs[1][2:] + pairs[2][2:])
     run()
-    assert_same(stream_jobs.read_latest_deal_stage(spark, table), duck(odd), reference_sql("latest_deal_stage"))
+    assert_same(latest_stage.read_latest_deal_stage(spark, table), duck(odd), reference_sql("latest_deal_stage"))
 
 
 def test_weekly_conversion_stream_orders_first(spark, odd, tmp_path):

@@ -96,9 +96,9 @@ PHONE_STAGE_SCHEMA = StructType([StructField("phone", StringType()), StructField
 
 
 def _days(d) -> int | None:
-    if d is None or (isinstance(d, float) and d != d) or d is pd.NaT:
+    if d is None or d is pd.NaT or (isinstance(d, float) and d != d):
         return None
-    if isinstance(d, pd.Timestamp):
+    if isinstance(d, dt.datetime):
         d = d.date()
     return (d - EPOCH).days
 
@@ -108,7 +108,7 @@ def _date(n: int | None):
 
 
 def _int(v):
-    return None if v is None or pd.isna(v) else int(v)
+    return None if v is None or v != v else int(v)
 
 
 def qualifying_sorts(crm_stages: DataFrame) -> dict[tuple[str, int], int]:
@@ -136,11 +136,15 @@ def _per_deal(sorts: dict[tuple[str, int], int]):
             known, contact, category, day, s_contact, s_day, s_sort = 0, None, None, None, None, None, None
             seen = set()
         for pdf in batches:
-            deals = pdf[pdf["kind"] == "deal"]
-            if len(deals):
-                last = deals.iloc[-1]
-                known, contact, category, day = 1, _int(last["contact_id"]), _int(last["category_id"]), _days(last["day"])
-            seen.update(s for s in pdf.loc[pdf["kind"] == "move", "stage_id"] if isinstance(s, str))
+            rows = zip(
+                pdf["kind"].tolist(), pdf["contact_id"].tolist(), pdf["category_id"].tolist(),
+                pdf["day"].tolist(), pdf["stage_id"].tolist(),
+            )
+            for kind, c, cat, d, stage in rows:
+                if kind == "deal":
+                    known, contact, category, day = 1, _int(c), _int(cat), _days(d)
+                elif isinstance(stage, str):
+                    seen.add(stage)
         best = None
         if known and category is not None:
             found = [sorts[(s, category)] for s in seen if (s, category) in sorts]
@@ -166,12 +170,17 @@ def _per_contact(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
     before = (b_day, b_id, b_sort) if has_best else None
     new_phones: set[str] = set()
     for pdf in batches:
-        for value in pdf.loc[pdf["kind"] == "phone", "phone"]:
-            if isinstance(value, str) and value != "" and value not in phones:
-                phones.add(value)
-                new_phones.add(value)
-        for row in pdf[pdf["kind"] == "summary"].itertuples(index=False):
-            cand = (_days(row.day), int(row.deal_id), int(row.max_sort))
+        rows = zip(
+            pdf["kind"].tolist(), pdf["phone"].tolist(), pdf["day"].tolist(),
+            pdf["deal_id"].tolist(), pdf["max_sort"].tolist(),
+        )
+        for kind, value, d, deal_id, sort in rows:
+            if kind == "phone":
+                if isinstance(value, str) and value != "" and value not in phones:
+                    phones.add(value)
+                    new_phones.add(value)
+                continue
+            cand = (_days(d), int(deal_id), int(sort))
             cand_key = (cand[0] if cand[0] is not None else -(10**9), cand[1], cand[2])
             best_key = None if not has_best else (b_day if b_day is not None else -(10**9), b_id, b_sort)
             if best_key is None or cand_key > best_key:

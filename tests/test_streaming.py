@@ -1,5 +1,6 @@
 """Streaming jobs: same result as the batch job, across restarts, late and repeated rows."""
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -138,3 +139,50 @@ def test_stream_entry_points_match_batch(spark, tiny, name, batch):
     streamed = normalised(spark_rows(getattr(jobs, name)(spark, tiny)))
     batched = normalised(spark_rows(getattr(jobs, batch)(spark, tiny)))
     assert streamed == batched
+
+
+def test_latest_deal_stage_streams_follow_each_change(spark, tmp_path):
+    # Made-up CRM rows arriving in three batches.
+    D = dt.datetime
+    stages = spark.createDataFrame(
+        [(1, 11, "DEAL_STAGE_11", "L2 need", "S40", 40), (2, 11, "DEAL_STAGE_11", "L5 advice", "S70", 70),
+         (3, 11, "DEAL_STAGE_11", "L8 won", "S100", 100), (4, 12, "DEAL_STAGE_12", "other", "S40", 40)],
+        "id bigint, category_id bigint, entity_id string, name string, status_id string, sort bigint",
+    )
+    deal_schema = "id bigint, category_id bigint, contact_id bigint, date_create timestamp_ntz"
+    phone_schema = "id bigint, entity_id string, element_id bigint, type_id string, value string"
+    move_schema = "id bigint, owner_id bigint, created_time timestamp_ntz, stage_id string"
+    folders = {n: str(tmp_path / n) for n in ("deals", "phones", "moves")}
+    for f in folders.values():
+        os.makedirs(f)
+    table, work, ckpt = str(tmp_path / "table"), str(tmp_path / "work"), str(tmp_path / "ckpt")
+
+    def add(name, rows, schema, part):
+        spark.createDataFrame(rows, schema).toPandas().to_parquet(
+            os.path.join(folders[name], f"p{part}.parquet"), coerce_timestamps="us", allow_truncated_timestamps=True
+        )
+
+    def run():
+        latest_stage.latest_deal_stage_streams(
+            table_stream(spark, folders["deals"], spark.createDataFrame([], deal_schema).schema),
+            table_stream(spark, folders["phones"], spark.createDataFrame([], phone_schema).schema),
+            table_stream(spark, folders["moves"], spark.createDataFrame([], move_schema).schema),
+            stages, table, work, ckpt,
+        )
+        return {r.phone: r.stage_name for r in latest_stage.read_latest_deal_stage(spark, table).collect()}
+
+    # Batch 1: a move before its deal, two same-day deals of contact 100, an empty phone value.
+    add("moves", [(1, 10, D(2024, 1, 2), "S40"), (2, 11, D(2024, 1, 2), "S70")], move_schema, 1)
+    add("deals", [(11, 11, 100, D(2024, 1, 1, 8))], deal_schema, 1)
+    add("phones", [(1, "CONTACT", 100, "PHONE", "0911"), (2, "CONTACT", 100, "PHONE", "")], phone_schema, 1)
+    assert run() == {"0911": "L5 advice"}
+    # Batch 2: deal 10 arrives (same day, lower id: deal 11 stays newest); deal 11 advances; a
+    # deal of another category; a second phone for contact 100.
+    add("deals", [(10, 11, 100, D(2024, 1, 1, 9)), (12, 12, 100, D(2024, 3, 1))], deal_schema, 2)
+    add("moves", [(3, 11, D(2024, 1, 5), "S100"), (4, 12, D(2024, 3, 2), "S40")], move_schema, 2)
+    add("phones", [(3, "CONTACT", 100, "PHONE", "0922")], phone_schema, 2)
+    assert run() == {"0911": "L8 won", "0922": "L8 won"}
+    # Batch 3: a newer, less advanced funnel deal wins.
+    add("deals", [(13, 11, 100, D(2024, 2, 1))], deal_schema, 3)
+    add("moves", [(5, 13, D(2024, 2, 2), "S40")], move_schema, 3)
+    assert run() == {"0911": "L2 need", "0922": "L2 need"}

@@ -112,8 +112,10 @@ def _spanning(per_part: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _join_per_partition(rows: DataFrame, per_part: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join a small (keys, _part) -> value table back to the tagged rows.
 
-    The table holds only keys spanning partitions (see :func:`_spanning`), so
-    it is broadcast after its size check and the big side is not shuffled.
+    The table holds only keys spanning partitions (see :func:`_spanning`):
+    at most about two rows per partition boundary, a bound that follows from
+    the range partitioning itself rather than from the data.  It is therefore
+    broadcast without a counting pass, and the big side is not shuffled.
     """
     renamed = per_part.select(
         *[F.col(k).alias(f"_k_{k}") for k in keys],
@@ -121,7 +123,7 @@ def _join_per_partition(rows: DataFrame, per_part: DataFrame, keys: Sequence[str
         *[c for c in per_part.columns if c not in set(keys) | {"_part"}],
     )
     cond = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys] + [F.col("_part") == F.col("_k_part")]
-    return rows.join(bounded_broadcast(renamed), on=cond, how="left")
+    return rows.join(F.broadcast(renamed), on=cond, how="left")
 
 
 def rank_within(

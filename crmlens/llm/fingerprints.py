@@ -18,8 +18,12 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from crmlens.llm.chunk_memo import text_lists
 
 PRIME, FACTOR = (1 << 31) - 1, 911_382_323
 STEPS_IN_DOUBLE, FIRST_STEP = 8, 8
@@ -106,14 +110,14 @@ def likeness(a: str, b: str) -> float:
     return min(1.0, agreed / max(int(size_a), int(size_b), 1))
 
 
-def fingerprint_of(text: Column) -> Column:
-    """Fingerprint of a text column; a null text counts as empty."""
+@F.arrow_udf(StringType())
+def _fingerprints(texts: pa.Array) -> pa.Array:
+    return pa.array([fingerprint(text) for _, some in text_lists(texts) for text in some], pa.string())
 
-    @F.pandas_udf("string")
-    def each(texts: pd.Series) -> pd.Series:
-        return texts.map(fingerprint)
 
-    return each(F.coalesce(text, F.lit("")))
+def fingerprint_of(text: Column) -> Column:
+    """Fingerprint of a text column; a null text counts as empty."""
+    return _fingerprints(text)
 
 
 def likeness_of(a: Column, b: Column) -> Column:

@@ -26,12 +26,11 @@ class Memo:
         if len(self.young) > self.limit:
             self.young, self.old = {}, self.young
         new = []
-        for key in set(chain.from_iterable(groups)):
-            if key not in self.young:
-                if key in self.old:
-                    self.young[key] = self.old[key]
-                else:
-                    new.append(key)
+        for key in set(chain.from_iterable(groups)).difference(self.young):
+            if key in self.old:
+                self.young[key] = self.old[key]
+            else:
+                new.append(key)
         if new:
             self.young.update(zip(new, self.solve(new), strict=True))
         return self.young.__getitem__

@@ -17,9 +17,25 @@ import numpy as np
 
 from crmlens.llm.chunk_memo import Memo
 
-#: Chunks of Latin letters and a few marks, whose lower case and composed form
-#: are the same everywhere.
-_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,!?;:]*)").fullmatch
+#: Chunks of Latin letters, whose lower case and composed form are the same everywhere, then marks.
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;=?@\[-`{-~]*)").fullmatch
+#: Turns the marks of Latin-1 into full stops, and all else into letters.
+_MARKS = bytes(ord("a" if chr(i).isalnum() or chr(i).isspace() else ".") for i in range(256))
+
+
+def _chunks(text: str) -> list[str]:
+    """A text cut at white space.
+
+    If it is in Latin-1 and has no two marks side by side, so no special token
+    either, case is folded and final stops and commas are cut off as well: the
+    tokenizer would do both, and fewer different chunks are left.
+    """
+    text = text.replace("\n", " ")
+    try:
+        simple = b".." not in text.encode("latin-1").translate(_MARKS)
+    except UnicodeEncodeError:
+        simple = False
+    return (text.lower().replace(". ", " . ").replace(", ", " , ") if simple else text).split(" ")
 
 
 class TextTokenizer:
@@ -59,17 +75,19 @@ class TextTokenizer:
         return [data[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)]
 
     def _encode_chunks(self, chunks: list[str]) -> Iterable[bytes]:
-        parts = [[x for x in m.groups() if x] if (m := _PLAIN(chunk)) else None for chunk in chunks]
-        parts = [[p[0].lower(), *p[1:]] if p else None for p in parts]
-        known = self.words.ready([p for p in parts if p])
+        parts = [m.groups() if m else None for m in map(_PLAIN, chunks)]
+        words = [p[0].lower() for p in parts if p]
+        marks = [p[1] for p in parts if p]
+        known = self.words.ready([words, [m for m in marks if m]])
+        plain = iter([known(w) + known(m) if m else known(w) for w, m in zip(words, marks, strict=True)])
         other = [chunk for chunk, p in zip(chunks, parts, strict=True) if not p]
         rest = iter([np.array(ids, np.int32).tobytes() for ids in self._encode(other)] if other else [])
-        return [b"".join(map(known, p)) if p else next(rest) for p in parts]
+        return [next(plain if p else rest) for p in parts]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if not self.by_word:
             return [np.array(ids, np.int32) for ids in self._encode(texts)]
-        chunks = [text.replace("\n", " ").split(" ") for text in texts]
+        chunks = list(map(_chunks, texts))
         known = self.chunks.ready(chunks)
         return [np.frombuffer(b"".join(map(known, own)), np.int32) for own in chunks]
 

@@ -337,7 +337,8 @@ def cohort_conversion(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stream(spark: SparkSession, folder: str, name: str, schema_of: DataFrame):
-    return table_stream(spark, folder, schema_of.schema, glob=f"{name}.parquet")
+    # A pattern, as a stream takes a single file only through one; it matches a folder of files as well.
+    return table_stream(spark, f"{folder.rstrip('/')}/{name}[.]parquet", schema_of.schema)
 
 
 def stream_funnel_milestones(spark: SparkSession, folder: str) -> DataFrame:

@@ -183,9 +183,8 @@ def read_phone_sheet(spark, path: str) -> DataFrame:
     """
     lowered = path.lower()
     if lowered.endswith(".parquet") or lowered.endswith(".csv"):
-        sheet = spark.read.parquet(path) if lowered.endswith(".parquet") else spark.read.option(
-            "header", "true"
-        ).schema(SHEET_SCHEMA).csv(path)
+        # A CSV is read by its header, all columns as text, so their order doesn't matter.
+        sheet = spark.read.parquet(path) if lowered.endswith(".parquet") else spark.read.option("header", "true").csv(path)
         validate_sheet(sheet)
         return sheet.select(F.col("phone").cast("string"), F.col("cap").cast("string"))
     return read_workbooks(spark, path, SHEET_SCHEMA)

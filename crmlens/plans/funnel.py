@@ -104,7 +104,8 @@ def qualifying_stage_times(
     by the same join, so later per-deal steps need no second pass over deals.
     """
     dim = qualifying_stages(crm_stages)
-    per_stage = stage_history.groupBy("owner_id", "stage_id").agg(F.min("created_time").alias("first_time"))
+    moves = stage_history.join(dim.select("stage_id"), "stage_id", "left_semi")
+    per_stage = moves.groupBy("owner_id", "stage_id").agg(F.min("created_time").alias("first_time"))
     owners = deals.select(F.col("id").alias("owner_id"), F.col("category_id").alias("deal_category"), *carry)
     names = [c for c in owners.columns if c not in ("owner_id", "deal_category")]
     return (
@@ -291,21 +292,23 @@ def phone_deal_furthest(
     """Per phone: the furthest sort of its newest funnel deal (latest creation day, then id).
 
     With ``keys`` (a DataFrame with a ``phone`` column) only those phones are
-    computed; the semi join runs before the per-phone choice, which is exact
-    because the phone is the grouping key.
+    computed: the list is followed to its contacts, their deals and the moves of
+    these deals before anything is aggregated.  That is exact because the phone
+    is the grouping key.
     """
+    phones = contact_phone_values(contact_phones).where(F.col("phone").isNotNull())
+    phones = phones.withColumnRenamed("element_id", "contact_id")
+    if keys is not None:
+        phones = restrict_to_keys(phones, keys, "phone")
+        deals = restrict_to_keys(deals, phones, "contact_id")
+        stage_history = stage_history.join(deals.select(F.col("id").alias("owner_id")), "owner_id", "left_semi")
     carry = [F.col("contact_id").alias("contact_id"), day_of("date_create").alias("day")]
     furthest = (
         qualifying_stage_times(crm_stages, deals, stage_history, carry)
         .groupBy("owner_id", "contact_id", "day")
         .agg(F.max("sort").alias("max_sort"))
     )
-    phones = contact_phone_values(contact_phones).where(F.col("phone").isNotNull())
-    pairs = furthest.where(F.col("contact_id").isNotNull()).join(
-        phones.withColumnRenamed("element_id", "contact_id"), "contact_id"
-    )
-    if keys is not None:
-        pairs = restrict_to_keys(pairs, keys, "phone")
+    pairs = furthest.where(F.col("contact_id").isNotNull()).join(phones, "contact_id")
     return latest_per_key(pairs, ["phone"], [F.col("day"), F.col("owner_id")], ["max_sort"])
 
 

@@ -5,12 +5,9 @@ when they hold an identical phone value; values held by too many members
 (placeholders such as ``0900000000``) link nothing.  Groups are the connected
 components of these links.
 
-The components are found by min-label propagation: every member starts with
-itself as label; each round, every phone value takes the smallest label of
-its members and every member the smallest label of its values.  Each round
-is two joins and two aggregates; the labels are checkpointed every round to
-cut the lineage, and the loop stops when no label changes.  Because values
-above the member bound are dropped, no value gathers an unbounded group.
+Every phone value links its members to the smallest of them, and
+:func:`crmlens.operators.components.connected_components` joins these stars in
+a number of rounds that grows with the logarithm of the longest chain.
 """
 
 from __future__ import annotations
@@ -18,11 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crmlens.session import checkpoint_root
+from crmlens.operators.components import connected_components
 
 MEMBER_ENTITIES = ("CONTACT", "LEAD")
 MAX_MEMBERS_PER_VALUE = 100
-MAX_ROUNDS = 200
 
 
 def member_phones(contact_phones: DataFrame) -> DataFrame:
@@ -42,38 +38,16 @@ def member_phones(contact_phones: DataFrame) -> DataFrame:
 def contact_identity_groups(
     contact_phones: DataFrame,
     max_members_per_value: int = MAX_MEMBERS_PER_VALUE,
-    max_rounds: int = MAX_ROUNDS,
 ) -> DataFrame:
     """Per member: its group's representative (smallest element_id, then entity) and size."""
-    checkpoint_root(contact_phones.sparkSession)
     held = member_phones(contact_phones)
-    sizes = held.groupBy("value").agg(F.count(F.lit(1)).alias("_members"))
-    links = held.join(
-        sizes.where((F.col("_members") >= 2) & (F.col("_members") <= max_members_per_value)).select("value"),
-        "value",
-    ).checkpoint(eager=True)
     keys = ["entity_id", "element_id"]
-    labels = (
-        held.select(*keys)
-        .distinct()
-        .select(*keys, F.struct(F.col("element_id"), F.col("entity_id")).alias("label"))
-        .checkpoint(eager=True)
-    )
-    for _ in range(max_rounds):
-        value_label = links.join(labels, keys).groupBy("value").agg(F.min("label").alias("_vlabel"))
-        candidate = links.join(value_label, "value").groupBy(*keys).agg(F.min("_vlabel").alias("_cand"))
-        joined = labels.join(candidate, keys, "left")
-        changed = F.coalesce(F.col("_cand") < F.col("label"), F.lit(False))
-        updated = joined.select(
-            *keys,
-            F.when(changed, F.col("_cand")).otherwise(F.col("label")).alias("label"),
-            changed.alias("_changed"),
-        ).checkpoint(eager=True)
-        labels = updated.select(*keys, "label")
-        if updated.where("_changed").limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError(f"identity groups did not converge in {max_rounds} rounds")
+    member = F.struct("element_id", "entity_id")
+    values = held.groupBy("value").agg(F.count(F.lit(1)).alias("_members"), F.min(member).alias("first"))
+    hubs = values.where(F.col("_members").between(2, max_members_per_value)).select("value", "first")
+    groups = connected_components(held.join(hubs, "value").select(member.alias("member"), "first"), "member", "first")
+    members = held.select(member.alias("node")).distinct().join(groups, "node", "left")
+    labels = members.select("node.*", F.coalesce("component", "node").alias("label"))
     group_sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(group_sizes, "label").select(
         *keys,

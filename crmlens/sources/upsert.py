@@ -2,7 +2,8 @@
 
 A merge reads the newest version, stacks the new rows on it, keeps one row
 per key with the caller's rule, and writes the result as the next version.
-Readers use the newest version, so a merge that stops half way is invisible,
+Readers use the newest version with a ``_SUCCESS`` file, which Spark writes last,
+so a merge that stops half way is invisible and the next one overwrites it,
 and a merge is a pure function of (newest version, new rows): running it
 again after a stop, or merging the same rows twice, leaves the same content.
 Old versions stay for audit and roll-back; removing them is left to the
@@ -13,10 +14,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 VERSION_COLUMN = "version"
 
@@ -27,27 +26,19 @@ class VersionedTable:
         self.schema = schema
         self.merge_rule = merge_rule
 
-    def _all_versions(self, spark: SparkSession) -> DataFrame | None:
-        full = StructType(self.schema.fields + [StructField(VERSION_COLUMN, LongType())])
-        try:
-            return spark.read.schema(full).parquet(self.path)
-        except AnalysisException:
-            return None
-
     def latest_version(self, spark: SparkSession) -> int:
-        versions = self._all_versions(spark)
-        if versions is None:
-            return 0
-        top = versions.agg(F.max(VERSION_COLUMN)).first()[0]
-        return int(top or 0)
+        """The newest version whose write was committed; 0 before the first merge."""
+        jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+        marks = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{VERSION_COLUMN}=*/_SUCCESS")
+        found = marks.getFileSystem(conf).globStatus(marks) or []
+        return max((int(f.getPath().getParent().getName().partition("=")[2]) for f in found), default=0)
 
     def current(self, spark: SparkSession) -> DataFrame:
         """The table as of its newest version (empty before the first merge)."""
-        versions = self._all_versions(spark)
         top = self.latest_version(spark)
-        if versions is None or top == 0:
+        if not top:
             return spark.createDataFrame([], self.schema)
-        return versions.where(F.col(VERSION_COLUMN) == top).select(*self.schema.fieldNames())
+        return spark.read.schema(self.schema).parquet(f"{self.path}/{VERSION_COLUMN}={top}")
 
     def merge(self, spark: SparkSession, updates: DataFrame) -> int:
         """Upsert ``updates``; returns the version written."""

@@ -28,6 +28,7 @@ them can stop and resume.  No watermark is set: late rows must count.
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -42,7 +43,6 @@ from crmlens.operators.relational import bounded_broadcast
 from crmlens.plans.funnel import SORT_HIGH, SORT_LOW, stage_dimension, stage_names_by_sort
 from crmlens.streaming.changelog import ChangelogTable
 
-SEP = "\x1f"
 EPOCH = dt.date(1970, 1, 1)
 
 DEAL_EVENT_SCHEMA = StructType(
@@ -131,7 +131,7 @@ def _per_deal(sorts: dict[tuple[str, int], int]):
         (deal_id,) = key
         if state.exists:
             known, contact, category, day, stages, s_contact, s_day, s_sort = state.get
-            seen = set(stages.split(SEP)) if stages else set()
+            seen = set(json.loads(stages))
         else:
             known, contact, category, day, s_contact, s_day, s_sort = 0, None, None, None, None, None, None
             seen = set()
@@ -152,7 +152,7 @@ def _per_deal(sorts: dict[tuple[str, int], int]):
         emit = known and contact is not None and best is not None and (contact, day, best) != (s_contact, s_day, s_sort)
         if emit:
             s_contact, s_day, s_sort = contact, day, best
-        state.update((known, contact, category, day, SEP.join(sorted(seen)), s_contact, s_day, s_sort))
+        state.update((known, contact, category, day, json.dumps(sorted(seen)), s_contact, s_day, s_sort))
         if emit:
             yield pd.DataFrame(
                 {"deal_id": [deal_id], "contact_id": [contact], "day": [_date(day)], "max_sort": [best]}
@@ -164,7 +164,7 @@ def _per_deal(sorts: dict[tuple[str, int], int]):
 def _per_contact(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     if state.exists:
         phones_text, has_best, b_day, b_id, b_sort = state.get
-        phones = set(phones_text.split(SEP)) if phones_text else set()
+        phones = set(json.loads(phones_text))
     else:
         phones, has_best, b_day, b_id, b_sort = set(), 0, None, None, None
     before = (b_day, b_id, b_sort) if has_best else None
@@ -185,7 +185,7 @@ def _per_contact(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
             best_key = None if not has_best else (b_day if b_day is not None else -(10**9), b_id, b_sort)
             if best_key is None or cand_key > best_key:
                 has_best, (b_day, b_id, b_sort) = 1, cand
-    state.update((SEP.join(sorted(phones)), has_best, b_day, b_id, b_sort))
+    state.update((json.dumps(sorted(phones)), has_best, b_day, b_id, b_sort))
     if not has_best:
         return
     changed = before != (b_day, b_id, b_sort)

@@ -17,6 +17,8 @@ import numpy as np
 
 from crmlens.llm.chunk_memo import Memo
 
+#: Words and chunks remembered, about half of what is kept at most.
+MEMO_LIMIT = 350_000
 #: Chunks of Latin letters, whose lower case and composed form are the same everywhere, then marks.
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;=?@\[-`{-~]*)").fullmatch
 #: Turns the marks of Latin-1 into full stops, and all else into letters.
@@ -50,7 +52,7 @@ class TextTokenizer:
             model = sentencepiece.SentencePieceProcessor(model_file=path)
             self._encode = lambda texts: model.encode(texts, num_threads=1)
             return
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.library = Tokenizer.from_file(path)
         self.library.no_truncation()
@@ -65,12 +67,20 @@ class TextTokenizer:
             vocabulary = self.library.get_vocab()
             self.last = np.zeros(max(vocabulary.values()) + 1, bool)
             self.last[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
-            self.words = Memo(self._encode_words)
-            self.chunks = Memo(self._encode_chunks)
+            # New words come folded and one by one, so this copy only maps their bytes and merges.
+            self.folded = Tokenizer.from_file(path)
+            self.folded.normalizer = None
+            self.folded.pre_tokenizer = pre_tokenizers.Sequence(
+                [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+            )
+            self.words = Memo(self._encode_words, MEMO_LIMIT)
+            self.chunks = Memo(self._encode_chunks, MEMO_LIMIT)
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         """Ids of plain words, which end where a token ends a word."""
-        ids = np.array(self._encode([" ".join(words)])[0], np.int32)
+        lines = [" ".join(words[i : i + 500]) for i in range(0, len(words), 500)]
+        found = self.folded.encode_batch_fast(lines, add_special_tokens=False)
+        ids = np.concatenate([np.array(x.ids, np.int32) for x in found] or [np.zeros(0, np.int32)])
         data, ends = ids.tobytes(), ((np.flatnonzero(self.last[ids]) + 1) * 4).tolist()
         return [data[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)]
 

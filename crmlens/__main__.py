@@ -3,7 +3,7 @@
     python -m crmlens list
     python -m crmlens run <job> <tables folder> <output path> [--format parquet|csv]
     python -m crmlens assign <phone sheet> <tables folder> <output folder>
-    python -m crmlens extract-orders <tables folder> <output folder>
+    python -m crmlens extract-orders <tables folder> <output folder> [--format parquet|csv|xlsx]
 
 Under ``spark-submit`` the cluster's session settings apply; run directly,
 a local session is used.
@@ -58,6 +58,7 @@ def main(argv: list[str] | None = None) -> int:
     extract = sub.add_parser("extract-orders", help="export the demo campaign's paid orders")
     extract.add_argument("tables")
     extract.add_argument("output")
+    extract.add_argument("--format", choices=("parquet", "csv", "xlsx"), default="parquet")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -80,7 +81,7 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{dimension:6} {value:10} {n}")
     else:
         t = CrmTables(spark, args.tables)
-        path = shipments.export_campaign_orders(t.shipments, t.campaigns, t.deals, t.leads, args.output)
+        path = shipments.export_campaign_orders(t.shipments, t.campaigns, t.deals, t.leads, args.output, fmt=args.format)
         print(f"written to {path}" if path else "no paid orders for the campaign; nothing written")
     return 0
 

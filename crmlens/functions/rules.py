@@ -19,9 +19,7 @@ DEAL_LEVEL_PATTERN = r"^L[5-8]"
 # Product aliases, tried in this order against the lower-cased product group:
 # the first token the group contains gives its product key.
 DEFAULT_PRODUCT_ALIASES: tuple[tuple[str, str], ...] = (
-    ("edupia", "Edu"),
     ("edu", "Edu"),
-    ("babilala", "Babi"),
     ("babi", "Babi"),
     ("tutor", "Tutor"),
 )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmlens.functions.rules import stage_class
-from crmlens.plans import assignment, cohort, funnel, identity, leads, propensity, purchases, report, shipments
+from crmlens.plans import assignment, cohort, funnel, identity, leads, purchases, report, shipments
 from crmlens.session import work_dir
 from crmlens.sources.tables import CrmTables
 from crmlens.sources.workbooks import write_workbooks
@@ -226,7 +226,7 @@ def campaign_week_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_weeks(spark: SparkSession, folder: str) -> DataFrame:
     """Report weeks with day/month labels and positions."""
-    return report.report_weeks(*_sheets(spark, folder))
+    return report.report_weeks(_t(spark, folder).handouts)
 
 
 def weekly_conversion(spark: SparkSession, folder: str) -> DataFrame:
@@ -417,15 +417,6 @@ def group_workbook_export(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def purchase_propensity(spark: SparkSession, folder: str) -> DataFrame:
-    """Per listed phone: features and the modelled chance to buy after a hand-out."""
-    t = _t(spark, folder)
-    return propensity.purchase_propensity(
-        t.phone_list, t.handouts, t.won_orders, t.purchases, t.packages, t.deals, t.stage_history,
-        t.crm_stages, t.contact_phones,
-    )
-
-
 def lead_conversion_by_source(spark: SparkSession, folder: str) -> DataFrame:
     """Per lead source and campaign group: leads, linked deals, deals reaching L5 and L8."""
     t = _t(spark, folder)

@@ -1,12 +1,5 @@
 """Reusable DataFrame -> DataFrame building blocks."""
 
-from crmlens.operators.relational import (
-    bounded_broadcast,
-    conform_columns,
-    distinct_keys,
-    latest_per_key,
-    rank_within,
-    restrict_to_keys,
-)
+from crmlens.operators.relational import distinct_keys, latest_per_key, rank_within, restrict_to_keys
 
-__all__ = ["bounded_broadcast", "conform_columns", "distinct_keys", "latest_per_key", "rank_within", "restrict_to_keys"]
+__all__ = ["distinct_keys", "latest_per_key", "rank_within", "restrict_to_keys"]

@@ -6,12 +6,13 @@ hold far more at scale.  The operators here therefore avoid windows that put
 a whole key in one task:
 
 * :func:`latest_per_key` picks the newest row per key with ``max(struct)``,
-  a hash aggregate that combines partial results map-side, so a hot key costs
+  an aggregate that combines partial results map-side, so a hot key costs
   no more than a cold one.
 * :func:`rank_within` numbers rows within a key from a range-partitioned sort,
   so one key can span many tasks, then adds per-partition offsets.
-* :func:`bounded_broadcast` broadcasts a dimension only after checking that
-  it is within a row bound; otherwise the join stays a shuffle join.
+
+Small dimensions carry no broadcast hint: Spark broadcasts them by their size in
+bytes and shuffles them if they ever outgrow that.
 """
 
 from __future__ import annotations
@@ -23,29 +24,6 @@ from pyspark.sql import functions as F
 
 from crmlens.session import checkpoint_root
 
-# Dimensions (stage list, campaigns, packages) are fixed-size reference
-# tables; this bound is far above their size and far below what a broadcast
-# can carry.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast if it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  Above the bound the
-    DataFrame is returned unchanged and Spark plans a shuffle join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def conform_columns(df: DataFrame, mapping: dict[str, str], tag: dict[str, object] | None = None) -> DataFrame:
-    """Select and rename columns (source -> target, targets lower-cased), adding constant tags."""
-    cols = [F.col(src).alias(dst.lower()) for src, dst in mapping.items()]
-    cols += [F.lit(value).alias(name.lower()) for name, value in (tag or {}).items()]
-    return df.select(*cols)
-
 
 def distinct_keys(df: DataFrame, column: str, alias: str | None = None) -> DataFrame:
     """Distinct non-null, non-empty values of a text key column."""
@@ -71,8 +49,8 @@ def latest_per_key(
     """The row with the greatest ``order`` tuple per key, as ``keys + payload``.
 
     ``order`` columns compare left to right, ascending, NULL lowest; put a
-    unique column last to make the choice deterministic.  Runs as one hash
-    aggregate with map-side partial aggregation, so hot keys do not skew it.
+    unique column last to make the choice deterministic.  Runs as one
+    aggregate with map-side partial results, so hot keys do not skew it.
     """
     fields = [c.alias(f"_o{i}") for i, c in enumerate(order)] + [F.col(p).alias(p) for p in payload]
     picked = df.groupBy(*keys).agg(F.max(F.struct(*fields)).alias("_latest"))

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -132,32 +132,28 @@ def campaign_assignment_counts(phone_list, crm_stages, deals, contact_phones, st
 
 
 def assignment_lookup_counts(phone_list, crm_stages, deals, contact_phones, stage_history, purchases, packages):
-    """Exactly one row of the counts an assignment run reports.
+    """Exactly one row of the counts an assignment run reports; zeros for an empty sheet.
 
-    The five inputs are tagged and stacked, then counted in one global
-    aggregate, which yields zeros for an empty sheet.
+    The sheet is reduced to its phones first, so each lookup runs and joins once.
     """
-    details = assignment_details(phone_list, crm_stages, deals, contact_phones, stage_history, purchases, packages)
+    validate_sheet(phone_list)
+    phone = blank_as_null(F.col("phone").cast("string")).alias("phone")
+    per_phone = phone_list.groupBy(phone).agg(F.count(F.lit(1)).alias("n"))
     stages = listed_phone_stages(phone_list, crm_stages, deals, contact_phones, stage_history)
     buys = listed_phone_purchases(phone_list, purchases, packages)
-
-    def tagged(df: DataFrame, kind: str, deal=F.lit(False), buyer=F.lit(False)) -> DataFrame:
-        return df.select(F.lit(kind).alias("kind"), deal.alias("is_deal"), buyer.alias("is_buyer"))
-
-    stacked = (
-        tagged(details, "sheet", F.col("stage_class") == "Deal", F.col("buyer_type") != "nobuy")
-        .unionByName(tagged(listed_keys(phone_list), "listed"))
-        .unionByName(tagged(stages, "stage"))
-        .unionByName(tagged(buys, "purchase"))
-    )
-    sheet = F.col("kind") == "sheet"
-    return stacked.agg(
-        F.count_if(sheet).alias("sheet_rows"),
-        F.count_if(F.col("kind") == "listed").alias("listed_phones"),
-        F.count_if(F.col("kind") == "stage").alias("stage_rows"),
-        F.count_if(F.col("kind") == "purchase").alias("purchase_rows"),
-        F.count_if(sheet & F.col("is_deal")).alias("deal_rows"),
-        F.count_if(sheet & F.col("is_buyer")).alias("isbuy_rows"),
+    found = per_phone.join(stages.withColumn("has_stage", F.lit(True)), "phone", "left")
+    found = found.join(buys.withColumn("has_purchase", F.lit(True)), "phone", "left")
+
+    def rows_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0)).cast("bigint")
+
+    return found.agg(
+        rows_where(F.lit(True)).alias("sheet_rows"),
+        F.count("phone").alias("listed_phones"),
+        F.count("has_stage").alias("stage_rows"),
+        F.count("has_purchase").alias("purchase_rows"),
+        rows_where(stage_class("stage_name") == "Deal").alias("deal_rows"),
+        rows_where(buyer_type("lan_mua") != "nobuy").alias("isbuy_rows"),
     )
 
 

@@ -7,11 +7,10 @@ Only moves to stages of sort 20 ... 100 count; sorts above 100 are lost or
 archived deals.
 
 Scale notes.  The stage history is the largest table and is skewed (one
-automated deal may own a large share of it).  Every job here first collapses
-the history to one row per (deal, stage) with a hash aggregate, which
-combines map-side, so the skewed deal shrinks to a few dozen rows before any
-join.  The stage list is a fixed-size dimension and is broadcast after a
-size check; deals, phones and campaigns join with shuffles on their keys.
+automated deal may own a large share of it).  Every job here first drops the
+moves that don't count, by a join with the small stage list, and aggregates the
+rest per deal.  Partial results are combined before the shuffle, so a deal with
+very many moves costs no more than another.
 """
 
 from __future__ import annotations
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 from crmlens.functions.dates import day_of, week_start
 from crmlens.functions.numbers import percent_or_null
 from crmlens.functions.text import blank_as_null
-from crmlens.operators.relational import bounded_broadcast, latest_per_key, restrict_to_keys
+from crmlens.operators.relational import latest_per_key, restrict_to_keys
 
 # The sales funnel's deal category and the entity pattern of its stages
 # (a LIKE pattern: case-sensitive, '_' matches any one character).
@@ -69,7 +68,7 @@ def deal_stage_moves(crm_stages: DataFrame, deals: DataFrame, stage_history: Dat
     history rows stay.  This is a row-level join, so the skewed deal's rows
     are split by AQE's skew-join handling rather than aggregated away.
     """
-    dim = bounded_broadcast(stage_dimension(crm_stages))
+    dim = stage_dimension(crm_stages)
     owners = deals.select(F.col("id").alias("owner_id"), F.col("category_id").alias("deal_category"))
     moves = stage_history.select(
         "id", "owner_id", "created_time", "stage_id"
@@ -86,33 +85,25 @@ def deal_stage_moves(crm_stages: DataFrame, deals: DataFrame, stage_history: Dat
 
 
 def qualifying_stages(crm_stages: DataFrame) -> DataFrame:
-    """(stage_id, deal_category, sort) of funnel stages with sort 20 ... 100, broadcast."""
+    """(stage_id, deal_category, sort) of funnel stages with sort 20 ... 100."""
     dim = stage_dimension(crm_stages).where(F.col("sort").between(SORT_LOW, SORT_HIGH))
-    return bounded_broadcast(
-        dim.select(F.col("status_id").alias("stage_id"), F.col("category_id").alias("deal_category"), "sort")
-    )
+    return dim.select(F.col("status_id").alias("stage_id"), F.col("category_id").alias("deal_category"), "sort")
 
 
-def qualifying_stage_times(
-    crm_stages: DataFrame, deals: DataFrame, stage_history: DataFrame, carry: Sequence[Column] = ()
+def deal_progress(
+    crm_stages: DataFrame, deals: DataFrame, stage_history: DataFrame, progress: Sequence[Column], carry: Sequence[Column] = ()
 ) -> DataFrame:
-    """One row per (deal, qualifying stage): owner_id, sort, first_time, plus ``carry``.
+    """Per deal with a qualifying move: owner_id, ``progress`` and ``carry``.
 
-    ``first_time`` is the earliest non-null move time to that stage (NULL if
-    every move to it is undated).  Repeated history rows change nothing.
-    ``carry`` are deal columns (aliased Columns over ``deals``) brought along
-    by the same join, so later per-deal steps need no second pass over deals.
+    ``progress`` are aggregates over the deal's qualifying moves (``sort`` and
+    ``created_time``) that repeated rows don't change.  They are formed per
+    (deal, category) before ``deals`` is joined on both, so the history is shuffled
+    once, already combined.  ``carry`` are aliased columns of ``deals``.
     """
-    dim = qualifying_stages(crm_stages)
-    moves = stage_history.join(dim.select("stage_id"), "stage_id", "left_semi")
-    per_stage = moves.groupBy("owner_id", "stage_id").agg(F.min("created_time").alias("first_time"))
+    moves = stage_history.join(qualifying_stages(crm_stages), "stage_id")
+    per_deal = moves.groupBy("owner_id", "deal_category").agg(*progress)
     owners = deals.select(F.col("id").alias("owner_id"), F.col("category_id").alias("deal_category"), *carry)
-    names = [c for c in owners.columns if c not in ("owner_id", "deal_category")]
-    return (
-        per_stage.join(owners, "owner_id")
-        .join(dim, ["stage_id", "deal_category"])
-        .select("owner_id", "sort", "first_time", *names)
-    )
+    return per_deal.join(owners, ["owner_id", "deal_category"]).drop("deal_category")
 
 
 def level_columns(sort: Column, time: Column) -> list[Column]:
@@ -123,22 +114,15 @@ def level_columns(sort: Column, time: Column) -> list[Column]:
 def deal_milestones(
     crm_stages: DataFrame, deals: DataFrame, stage_history: DataFrame, carry: Sequence[Column] = ()
 ) -> DataFrame:
-    """Per deal with a qualifying move: owner_id, ``carry``, l1 ... l8, max_deal_stage_sort.
-
-    The aggregate groups by owner_id plus the carried deal columns (functions
-    of the deal), so it reuses the join's partitioning on owner_id.
-    """
-    moves = qualifying_stage_times(crm_stages, deals, stage_history, carry)
-    extra = [c for c in moves.columns if c not in ("owner_id", "sort", "first_time")]
-    return moves.groupBy("owner_id", *extra).agg(
-        *level_columns(F.col("sort"), F.col("first_time")),
-        F.max("sort").alias("max_deal_stage_sort"),
-    )
+    """Per deal with a qualifying move: owner_id, l1 ... l8, max_deal_stage_sort and ``carry``."""
+    levels = level_columns(F.col("sort"), F.col("created_time"))
+    furthest = F.max("sort").alias("max_deal_stage_sort")
+    return deal_progress(crm_stages, deals, stage_history, [*levels, furthest], carry)
 
 
 def campaign_groups(campaigns: DataFrame) -> DataFrame:
-    """campaign id -> camp_level2, broadcast after a size check."""
-    return bounded_broadcast(campaigns.select(F.col("id").alias("campaign_id"), "camp_level2"))
+    """campaign id -> camp_level2."""
+    return campaigns.select(F.col("id").alias("campaign_id"), "camp_level2")
 
 
 def deal_funnel_milestones(
@@ -303,11 +287,7 @@ def phone_deal_furthest(
         deals = restrict_to_keys(deals, phones, "contact_id")
         stage_history = stage_history.join(deals.select(F.col("id").alias("owner_id")), "owner_id", "left_semi")
     carry = [F.col("contact_id").alias("contact_id"), day_of("date_create").alias("day")]
-    furthest = (
-        qualifying_stage_times(crm_stages, deals, stage_history, carry)
-        .groupBy("owner_id", "contact_id", "day")
-        .agg(F.max("sort").alias("max_sort"))
-    )
+    furthest = deal_progress(crm_stages, deals, stage_history, [F.max("sort").alias("max_sort")], carry)
     pairs = furthest.where(F.col("contact_id").isNotNull()).join(phones, "contact_id")
     return latest_per_key(pairs, ["phone"], [F.col("day"), F.col("owner_id")], ["max_sort"])
 
@@ -326,7 +306,7 @@ def latest_deal_stage(
 ) -> DataFrame:
     """Per phone: the name of the furthest stage reached by the phone's newest deal."""
     per_phone = phone_deal_furthest(crm_stages, deals, contact_phones, stage_history, keys)
-    names = bounded_broadcast(stage_names_by_sort(crm_stages).withColumnRenamed("sort", "max_sort"))
+    names = stage_names_by_sort(crm_stages).withColumnRenamed("sort", "max_sort")
     return per_phone.join(names, "max_sort", "left").select("phone", "stage_name")
 
 

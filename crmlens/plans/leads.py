@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crmlens.functions.text import blank_as_null, strip_control_chars
-from crmlens.operators.relational import bounded_broadcast, rank_within
+from crmlens.operators.relational import rank_within
 from crmlens.plans.funnel import deal_milestones
 
 # The campaign group whose leads the demo team works.
@@ -35,10 +35,8 @@ def campaign_leads(
     many leads, so the ranking uses :func:`rank_within`, which spreads one
     phone over several tasks.
     """
-    camps = bounded_broadcast(
-        campaigns.where(F.col("camp_level2") == group).select(
-            F.col("id").alias("uf_campaign_code"), "camp_level2", "camp_level3", "campaign_name"
-        )
+    camps = campaigns.where(F.col("camp_level2") == group).select(
+        F.col("id").alias("uf_campaign_code"), "camp_level2", "camp_level3", "campaign_name"
     )
     kept = leads.join(camps, "uf_campaign_code")
     phones = contact_phones.where((F.col("entity_id") == "LEAD") & (F.col("type_id") == "PHONE")).select(
@@ -73,7 +71,7 @@ def campaign_leads(
 
 def lead_failure_reasons(leads: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Failed leads per campaign group and recorded reason (reasons compared as stored)."""
-    groups = bounded_broadcast(campaigns.select(F.col("id").alias("uf_campaign_code"), "camp_level2"))
+    groups = campaigns.select(F.col("id").alias("uf_campaign_code"), "camp_level2")
     failed = leads.where(F.col("uf_crm_l_ly_do_that_bai").isNotNull()).join(groups, "uf_campaign_code", "left")
     return failed.groupBy("camp_level2", F.col("uf_crm_l_ly_do_that_bai").alias("reason")).agg(
         F.count(F.lit(1)).alias("leads"),
@@ -101,7 +99,7 @@ def lead_conversion_by_source(
     The deal milestones come from the funnel plan (history pre-aggregated per
     deal and stage), so the skewed history never meets the lead table.
     """
-    groups = bounded_broadcast(campaigns.select(F.col("id").alias("uf_campaign_code"), "camp_level2"))
+    groups = campaigns.select(F.col("id").alias("uf_campaign_code"), "camp_level2")
     reached = deal_milestones(crm_stages, deals, stage_history).select(
         F.col("owner_id").alias("_deal"), F.col("l5").isNotNull().alias("_l5"), F.col("l8").isNotNull().alias("_l8")
     )

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from crmlens.functions.dates import month_of
 from crmlens.functions.rules import DEFAULT_PRODUCT_ALIASES, buyer_type, product_key
 from crmlens.functions.text import strip_unicode_space
-from crmlens.operators.relational import bounded_broadcast, rank_within, restrict_to_keys
+from crmlens.operators.relational import rank_within, restrict_to_keys
 
 # Package names containing this text (case-sensitive) are excluded.
 EXCLUDED_PACKAGE_TEXT = "uni"
@@ -45,14 +45,12 @@ def package_eligibility(packages: DataFrame, excluded: str = EXCLUDED_PACKAGE_TE
 
 def eligible_packages(packages: DataFrame, excluded: str = EXCLUDED_PACKAGE_TEXT) -> DataFrame:
     """Eligible packages with their product category, broadcast after a size check."""
-    return bounded_broadcast(
-        packages.where(_eligible(excluded)).select(
-            F.col("id").alias("package_id"),
-            F.col("name").alias("pack"),
-            "product",
-            "product_group",
-            "product_name_sms",
-        )
+    return packages.where(_eligible(excluded)).select(
+        F.col("id").alias("package_id"),
+        F.col("name").alias("pack"),
+        "product",
+        "product_group",
+        "product_name_sms",
     )
 
 
@@ -67,7 +65,7 @@ def eligible_purchases(purchases: DataFrame, packages: DataFrame, campaigns: Dat
     The join to campaigns by exact name adds no column but keeps its effect:
     a campaign name listed twice repeats the order.
     """
-    names = bounded_broadcast(campaigns.select(F.col("campaign_name").alias("_cname")).where("_cname IS NOT NULL"))
+    names = campaigns.select(F.col("campaign_name").alias("_cname")).where("_cname IS NOT NULL")
     orders = eligible_orders(purchases, packages)
     joined = orders.join(names, orders["campaign_name"] == names["_cname"], "left")
     return joined.select(

@@ -15,8 +15,9 @@ Rules every section follows:
   equals nothing, so the NULL report campaign shows zero hand-outs and
   orders although its rows count in totals.
 
-Scale notes.  Each sheet is aggregated exactly once, to (campaign, week, n)
-with a map-side-combined hash aggregate.  Every section is computed from
+Scale notes.  Each sheet is first aggregated to (campaign, week, n), with
+partial results combined map-side.  Sections that need the counts several times
+write them to the checkpoint folder once.  Every section is computed from
 those counts, whose size is bounded by campaigns x weeks, not by rows.
 Ranking windows and totals therefore run over this small aggregate.  The
 report-week list (bounded by the calendar span) is the only value collected
@@ -124,12 +125,18 @@ def _rank(order: Sequence[Column]) -> Column:
     return F.row_number().over(Window.orderBy(*order)).cast("bigint")
 
 
+def _rounded(name: str) -> Column:
+    """A sum of fractions for ranking: its last digits depend on the order of the rows."""
+    return F.round(F.col(name), 9)
+
+
 def _by_name() -> Column:
     return F.col("campaign").asc_nulls_last()
 
 
-def report_weeks(handouts: DataFrame, won_orders: DataFrame) -> DataFrame:
-    weeks = per_week(campaign_week_counts(handouts, won_orders))
+def report_weeks(handouts: DataFrame) -> DataFrame:
+    """The weeks with hand-outs, numbered and labelled."""
+    weeks = per_week(handout_counts(handouts))
     return weeks.select("week_start", "week_label", "week_no")
 
 
@@ -186,10 +193,24 @@ def campaign_conversion(handouts: DataFrame, won_orders: DataFrame) -> DataFrame
     return campaign_conversion_from(campaign_week_counts(handouts, won_orders))
 
 
+def _shared(counts: DataFrame) -> DataFrame:
+    """``counts`` written once to the checkpoint folder, for sections that read them several times."""
+    checkpoint_root(counts.sparkSession)
+    return counts.checkpoint()
+
+
+def _week_array(weeks: list) -> Column:
+    return F.array(*[F.lit(w) for w in weeks]) if weeks else F.array().cast("array<date>")
+
+
+def _week_no(weeks: list) -> Column:
+    """Position of ``week_start`` in the week list, from 1."""
+    return F.array_position(_week_array(weeks), F.col("week_start")).cast("bigint")
+
+
 def _spread_weeks(campaigns: DataFrame, weeks: list) -> DataFrame:
     """Each campaign row repeated once per week of the (bounded) week list."""
-    week_array = F.array(*[F.lit(w) for w in weeks]) if weeks else F.array().cast("array<date>")
-    return campaigns.select("campaign", F.explode(week_array).alias("week_start"))
+    return campaigns.select("campaign", F.explode(_week_array(weeks)).alias("week_start"))
 
 
 def conversion_grid_from(counts: DataFrame, weeks: list) -> DataFrame:
@@ -216,7 +237,7 @@ def conversion_grid_from(counts: DataFrame, weeks: list) -> DataFrame:
 
 def conversion_grid(handouts: DataFrame, won_orders: DataFrame) -> DataFrame:
     """Every report campaign x report week: hand-outs, orders and rate, zero-filled."""
-    counts = campaign_week_counts(handouts, won_orders)
+    counts = _shared(campaign_week_counts(handouts, won_orders))
     return conversion_grid_from(counts, report_week_list(counts))
 
 
@@ -225,7 +246,7 @@ def campaign_rate_ranking_from(grid: DataFrame) -> DataFrame:
     return sums.select(
         "campaign_name",
         "rate_sum",
-        _rank([F.col("rate_sum").desc(), F.col("campaign_name").asc_nulls_last()]).alias("rank_rate"),
+        _rank([_rounded("rate_sum").desc(), F.col("campaign_name").asc_nulls_last()]).alias("rank_rate"),
     )
 
 
@@ -272,7 +293,7 @@ def campaign_mix_shares_from(counts: DataFrame, mix_weeks: list) -> DataFrame:
     ranks = (
         with_mean.select("campaign", "mean_share")
         .distinct()
-        .select("campaign", _rank([F.col("mean_share").desc(), F.col("campaign").asc()]).alias("rank_mean"))
+        .select("campaign", _rank([_rounded("mean_share").desc(), F.col("campaign").asc()]).alias("rank_mean"))
     )
     return with_mean.join(ranks, "campaign").select(
         F.col("campaign").alias("campaign_name"), "week_start", "l5", "share", "mean_share", "rank_mean"
@@ -281,7 +302,7 @@ def campaign_mix_shares_from(counts: DataFrame, mix_weeks: list) -> DataFrame:
 
 def campaign_mix_shares(handouts: DataFrame) -> DataFrame:
     """Each named campaign's share of every mix week's hand-outs and its mean share."""
-    counts = handout_counts(handouts)
+    counts = _shared(handout_counts(handouts))
     return campaign_mix_shares_from(counts, mix_week_list(counts))
 
 
@@ -418,11 +439,10 @@ def campaign_conversion_text(handouts: DataFrame, won_orders: DataFrame) -> Data
 def conversion_matrix_cells_from(counts: DataFrame, weeks: list, prefixes=DEFAULT_DISPLAY_PREFIXES) -> DataFrame:
     grid = conversion_grid_from(counts, weeks)
     ranks = campaign_rate_ranking_from(grid).select(F.col("campaign_name").alias("_c"), "rank_rate")
-    week_no = F.dense_rank().over(Window.orderBy("week_start")).cast("bigint")
     cell = F.when(F.col("tlc") == 0, F.lit("-")).otherwise(format_one_decimal("tlc"))
     return grid.join(ranks, grid["campaign_name"].eqNullSafe(ranks["_c"])).select(
         "rank_rate",
-        week_no.alias("week_no"),
+        _week_no(weeks).alias("week_no"),
         _label(F.col("campaign_name"), MATRIX_LABEL_WIDTH, prefixes).alias("label"),
         cell.alias("cell"),
     )
@@ -430,18 +450,17 @@ def conversion_matrix_cells_from(counts: DataFrame, weeks: list, prefixes=DEFAUL
 
 def conversion_matrix_cells(handouts: DataFrame, won_orders: DataFrame) -> DataFrame:
     """The campaign x week conversion matrix as printed cells, rows by rate sum."""
-    counts = campaign_week_counts(handouts, won_orders)
+    counts = _shared(campaign_week_counts(handouts, won_orders))
     return conversion_matrix_cells_from(counts, report_week_list(counts))
 
 
 def orders_matrix_cells_from(counts: DataFrame, weeks: list, prefixes=DEFAULT_DISPLAY_PREFIXES) -> DataFrame:
     grid = conversion_grid_from(counts, weeks)
     totals = campaign_order_totals_from(grid).select(F.col("campaign_name").alias("_c"), "rank_total", "total_l8")
-    week_no = F.dense_rank().over(Window.orderBy("week_start")).cast("bigint")
     cell = F.when(F.col("l8") == 0, F.lit("-")).otherwise(F.col("l8").cast("string"))
     return grid.join(totals, grid["campaign_name"].eqNullSafe(totals["_c"])).select(
         "rank_total",
-        week_no.alias("week_no"),
+        _week_no(weeks).alias("week_no"),
         _label(F.col("campaign_name"), MATRIX_LABEL_WIDTH, prefixes).alias("label"),
         cell.alias("cell"),
         F.col("total_l8").cast("string").alias("total"),
@@ -450,7 +469,7 @@ def orders_matrix_cells_from(counts: DataFrame, weeks: list, prefixes=DEFAULT_DI
 
 def orders_matrix_cells(handouts: DataFrame, won_orders: DataFrame) -> DataFrame:
     """The campaign x week won-orders matrix as printed cells with a total column."""
-    counts = campaign_week_counts(handouts, won_orders)
+    counts = _shared(campaign_week_counts(handouts, won_orders))
     return orders_matrix_cells_from(counts, report_week_list(counts))
 
 
@@ -468,7 +487,7 @@ def campaign_mix_cells_from(counts: DataFrame, mix_weeks: list, prefixes=DEFAULT
 
 def campaign_mix_cells(handouts: DataFrame) -> DataFrame:
     """The weekly hand-out share matrix as printed cells with the mean column."""
-    counts = handout_counts(handouts)
+    counts = _shared(handout_counts(handouts))
     return campaign_mix_cells_from(counts, mix_week_list(counts))
 
 
@@ -708,8 +727,7 @@ def conversion_report(handouts: DataFrame, won_orders: DataFrame) -> DataFrame:
     (the figure as printed).  Both sheets are aggregated once; the small
     counts are checkpointed and every section derives from them.
     """
-    checkpoint_root(handouts.sparkSession)
-    counts = campaign_week_counts(handouts, won_orders).checkpoint(eager=True)
+    counts = _shared(campaign_week_counts(handouts, won_orders))
     return conversion_report_from(counts, report_week_list(counts), mix_week_list(counts))
 
 

@@ -5,8 +5,8 @@ and the same-day input.  Recent shipments appear in both, and the extracts
 keep both copies (a UNION ALL).  A frozen order is "unique" when its current
 order date still equals its order date, otherwise "duplicate" (changed).
 
-Scale notes.  Campaigns are a fixed-size dimension (broadcast after a size
-check) and filter the shipments before any large join.  The deal and lead
+Scale notes.  Campaigns are a small dimension and filter the shipments before
+any large join.  The deal and lead
 links are left joins that may repeat a shipment; that fan-out is part of the
 result.  Only the needed columns are read from the 27-column snapshot.
 """
@@ -17,10 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crmlens.functions.text import strip_control_chars
-from crmlens.operators.relational import bounded_broadcast, latest_per_key
+from crmlens.operators.relational import latest_per_key
 from crmlens.plans.leads import DEMO_CAMPAIGN_GROUP
-from crmlens.sources.snapshot import export_snapshot
+from crmlens.sources.snapshot import export_snapshot, snapshot_name
 from crmlens.sources.upsert import VersionedTable
+from crmlens.sources.workbooks import write_workbooks
 
 DEMO_CAMPAIGN_NAME = "Org_KidClass_TU_Demo_Team_C_c1"
 FROZEN_SOURCE = "FACT_CRM_SHIPMENT_FREEZE"
@@ -60,11 +61,6 @@ SHIPMENT_COLUMNS = (
 )
 
 
-def union_snapshots(frozen: DataFrame, today: DataFrame) -> DataFrame:
-    """Both snapshots stacked by column name; overlapping rows are all kept."""
-    return frozen.unionByName(today, allowMissingColumns=True)
-
-
 def freeze_label(order_date: Column, current_order_date: Column) -> Column:
     """'unique' when the two dates are equal, else 'changed' (also when either is NULL)."""
     same = F.coalesce(order_date == current_order_date, F.lit(False))
@@ -96,15 +92,17 @@ def campaign_orders(
     name: str = DEMO_CAMPAIGN_NAME,
 ) -> DataFrame:
     """Paid shipments of one campaign as (phone, current_order_date), links repeated."""
-    camp = bounded_broadcast(
-        campaigns.where((F.col("camp_level2") == group) & (F.col("campaign_name") == name)).select(
-            F.col("id").alias("crm3_campaign_id")
-        )
+    camp = campaigns.where((F.col("camp_level2") == group) & (F.col("campaign_name") == name)).select(
+        F.col("id").alias("crm3_campaign_id")
     )
     rows = paid_shipments(shipments).select("deal_shipment_id", "crm3_campaign_id", "phone", "current_order_date")
     rows = rows.join(camp, "crm3_campaign_id", "left_semi")
-    linked = _link_deals_and_leads(rows, deals.select("id", "uf_crm_link_deal_shipment", "uf_crm_utm_content"),
-                                   leads.select("id", "uf_crm_link_new_deal", "assigned_by_id"))
+    if not shipments.isStreaming:
+        # One campaign links to few deals and leads: find those before joining, so the rest isn't shuffled.
+        ids = rows.select(F.col("deal_shipment_id").alias("uf_crm_link_deal_shipment"))
+        deals = deals.join(ids, "uf_crm_link_deal_shipment", "left_semi")
+        leads = leads.join(deals.select(F.col("id").alias("uf_crm_link_new_deal")), "uf_crm_link_new_deal", "left_semi")
+    linked = _link_deals_and_leads(rows, deals, leads)
     return linked.select(strip_control_chars(F.col("phone")).alias("phone"), "current_order_date")
 
 
@@ -112,9 +110,7 @@ def shipment_attribution(
     shipments: DataFrame, campaigns: DataFrame, deals: DataFrame, leads: DataFrame, purchases: DataFrame
 ) -> DataFrame:
     """Paid shipment versions with campaign, basket, linked deal, lead and owner, and status label."""
-    camps = bounded_broadcast(
-        campaigns.select(F.col("id").alias("crm3_campaign_id"), "camp_level2", F.col("campaign_name").alias("_cname"))
-    )
+    camps = campaigns.select(F.col("id").alias("crm3_campaign_id"), "camp_level2", F.col("campaign_name").alias("_cname"))
     rows = paid_shipments(shipments).select(
         "deal_shipment_id", "table_source", "crm3_campaign_id", "phone", "order_date", "current_order_date",
         "crm1_order_id",
@@ -178,7 +174,7 @@ def shipment_snapshot_merge(shipments: DataFrame) -> DataFrame:
 
 def shipment_table(path: str, schema) -> VersionedTable:
     """The upserted shipment table at ``path``, keyed by deal_shipment_id."""
-    return VersionedTable(path, schema, current_versions)
+    return VersionedTable(path, schema, "deal_shipment_id", current_versions)
 
 
 def upsert_shipments(spark, path: str, updates: DataFrame) -> int:
@@ -199,11 +195,16 @@ def export_campaign_orders(
     run_at=None,
     group: str = DEMO_CAMPAIGN_GROUP,
     name: str = DEMO_CAMPAIGN_NAME,
+    fmt: str = "parquet",
 ) -> str | None:
     """Extract the campaign's paid orders to ``<out_base>/Data_Campaign_yyyyMMdd_HHmmss``.
 
-    Returns the written path, or None when there is nothing to export (then
-    nothing is written).  Failures propagate.
+    ``fmt`` is a Spark format or ``xlsx``, which writes a workbook (more, as further
+    parts, beyond the rows that a sheet can hold).  Returns the (first) written
+    path, or None when there is nothing to export (then nothing is written).
     """
     rows = campaign_orders(shipments_df, campaigns, deals, leads, group, name)
-    return export_snapshot(rows, f"{out_base.rstrip('/')}/Data_Campaign", run_at)
+    if fmt == "xlsx":
+        written = write_workbooks(rows, out_base, prefix=snapshot_name("Data_Campaign", run_at)).collect()
+        return min((r.path for r in written), key=lambda path: (len(path), path), default=None)
+    return export_snapshot(rows, f"{out_base.rstrip('/')}/Data_Campaign", run_at, fmt)

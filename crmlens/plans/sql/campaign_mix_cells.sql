@@ -22,7 +22,7 @@ s AS (
     JOIN wt ON wt.week_start = g.week_start
 ),
 m AS (SELECT campaign, AVG(share) AS mean_share FROM s GROUP BY 1),
-r AS (SELECT campaign, mean_share, CAST(row_number() OVER (ORDER BY mean_share DESC, campaign) AS BIGINT) AS rank_mean FROM m),
+r AS (SELECT campaign, mean_share, CAST(row_number() OVER (ORDER BY round(mean_share, 9) DESC, campaign) AS BIGINT) AS rank_mean FROM m),
 mix AS (
     SELECT s.campaign AS campaign_name, s.week_start, s.l5, s.share, r.mean_share, r.rank_mean
     FROM s JOIN r ON r.campaign = s.campaign

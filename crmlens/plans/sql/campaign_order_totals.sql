@@ -23,7 +23,7 @@ grid AS (
 ),
 rate_rank AS (
     SELECT campaign_name, SUM(tlc) AS rate_sum,
-        CAST(row_number() OVER (ORDER BY SUM(tlc) DESC, campaign_name ASC NULLS LAST) AS BIGINT) AS rank_rate
+        CAST(row_number() OVER (ORDER BY round(SUM(tlc), 9) DESC, campaign_name ASC NULLS LAST) AS BIGINT) AS rank_rate
     FROM grid GROUP BY campaign_name
 ),
 order_totals AS (

@@ -25,6 +25,7 @@ import hashlib
 import io
 import os
 import re
+import uuid
 import zipfile
 from collections.abc import Iterator, Sequence
 from xml.etree import ElementTree as ET
@@ -159,7 +160,7 @@ def _ods_rows(data: bytes) -> Iterator[list]:
             el.clear()
             if not cells:
                 continue
-            for _ in range(min(rows, SHEET_ROW_LIMIT + 1)):
+            for _ in range(rows):
                 yield list(cells)
 
 
@@ -340,19 +341,19 @@ def _plain(v):
 
 def _safe(value) -> str:
     text = "null" if value is None else str(value)
-    return re.sub(r"[^\w.\-]+", "_", text)[:80] or "_"
+    return re.sub(r"[^\w.\-]+", "_", text)[:40] or "_"
 
 
 def file_name(prefix: str, keys: Sequence, part: int) -> str:
     """``<prefix>[_<group>-<hash>][_part<n>].xlsx``.
 
-    The group part is readable but lossy, so a short hash of the exact group
+    The group part is readable but lossy, so a hash of the exact group
     values keeps groups that differ only in punctuation apart.  The first
     part of a group has no part suffix.
     """
     name = prefix
     if keys:
-        digest = hashlib.sha1(repr([None if k is None else str(k) for k in keys]).encode()).hexdigest()[:8]
+        digest = hashlib.sha1(repr([None if k is None else str(k) for k in keys]).encode()).hexdigest()
         name += "_" + "_".join(_safe(k) for k in keys) + "-" + digest
     if part:
         name += f"_part{part:05d}"
@@ -398,8 +399,11 @@ def write_workbooks(
         target = os.path.join(target_folder, name)
         values = pdf[data_cols].astype(object).where(pdf[data_cols].notna(), None)
         body = xlsx_bytes(data_cols, values.itertuples(index=False, name=None))
-        with open(target, "wb") as out:
+        # A task that is repeated or runs twice never leaves a broken file under the final name.
+        unfinished = f"{target}.{uuid.uuid4().hex}"
+        with open(unfinished, "wb") as out:
             out.write(body)
+        os.replace(unfinished, target)
         record = {c: [k] for c, k in zip(by, keys)}
         record.update({"part": [part], "path": [target], "rows": [len(pdf)]})
         return pd.DataFrame(record)

@@ -39,7 +39,6 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from crmlens.functions.text import blank_as_null
-from crmlens.operators.relational import bounded_broadcast
 from crmlens.plans.funnel import SORT_HIGH, SORT_LOW, stage_dimension, stage_names_by_sort
 from crmlens.streaming.changelog import ChangelogTable
 
@@ -114,11 +113,9 @@ def _int(v):
 def qualifying_sorts(crm_stages: DataFrame) -> dict[tuple[str, int], int]:
     """(status_id, category_id) -> highest sort of the funnel stages with sort 20 ... 100.
 
-    Collected once: the stage list is a fixed-size dimension (checked before
-    collecting).
+    Collected once: the stage list of one pipeline has a few dozen rows.
     """
     dim = stage_dimension(crm_stages).where(F.col("sort").between(SORT_LOW, SORT_HIGH))
-    dim = bounded_broadcast(dim)
     out: dict[tuple[str, int], int] = {}
     for r in dim.select("status_id", "category_id", "sort").collect():
         key = (r.status_id, r.category_id)
@@ -288,7 +285,7 @@ def latest_deal_stage_streams(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("phone", F.col("best.max_sort").alias("max_sort")).join(
-            bounded_broadcast(names), "max_sort", "left"
+            names, "max_sort", "left"
         )
         table.write_batch(rows.select("phone", "stage_name"), batch_id)
 

@@ -9,6 +9,8 @@ from crmlens import jobs
 from crmlens.operators.components import connected_components
 from crmlens.plans import shipments
 from crmlens.plans.assignment import read_phone_sheet
+from crmlens.sources.tables import CrmTables
+from crmlens.sources.workbooks import read_workbooks
 from tests.compare import normalised, spark_rows
 
 
@@ -49,3 +51,33 @@ def test_components_of_a_long_chain_a_star_and_no_links(spark):
     found = {r.node: r.component for r in connected_components(chain.union(star), "id", "next").collect()}
     assert found == {i: 0 for i in range(1001)} | {i: 2000 for i in range(2000, 2300)}
     assert connected_components(chain.limit(0), "id", "next").collect() == []
+
+
+def test_a_small_merge_rewrites_only_the_buckets_it_touches(spark, tiny, tmp_path):
+    rows = spark.read.parquet(f"{tiny}/shipments.parquet")
+    path = str(tmp_path / "table")
+    shipments.upsert_shipments(spark, path, rows)
+    shipments.upsert_shipments(spark, path, rows.limit(1))
+    written = [name for name in os.listdir(f"{path}/version=2") if name.startswith("bucket=")]
+    assert len(written) == 1 < len(os.listdir(f"{path}/version=1"))
+    found = shipments.shipment_table(path, rows.schema).current(spark)
+    assert normalised(spark_rows(found)) == normalised(spark_rows(shipments.current_versions(rows)))
+
+
+def test_orders_and_leads_exported_as_workbooks_read_back(spark, tiny, tmp_path):
+    t = CrmTables(spark, tiny)
+    path = shipments.export_campaign_orders(t.shipments, t.campaigns, t.deals, t.leads, str(tmp_path), fmt="xlsx")
+    orders = jobs.campaign_orders(spark, tiny)
+    assert (path is None) == orders.isEmpty()
+    if path:
+        assert read_workbooks(spark, path, orders.schema).count() == orders.count()
+    manifest = jobs.group_workbook_export(spark, tiny).collect()
+    per_campaign = {r.campaign_name: r["count"] for r in jobs.campaign_leads(spark, tiny).groupBy("campaign_name").count().collect()}
+    assert {r.campaign_name: r.rows for r in manifest} == per_campaign
+    assert all(os.path.exists(r.path) for r in manifest)
+
+
+def test_the_preview_is_the_beginning_of_the_assignment(spark, tiny):
+    phones = [r.phone or None for r in spark.read.parquet(f"{tiny}/phone_list.parquet").limit(10).collect()]
+    found = sorted(jobs.assignment_preview(spark, tiny).collect(), key=lambda r: r.row_no)
+    assert [r.row_no for r in found] == list(range(1, len(phones) + 1)) and [r.phone for r in found] == phones

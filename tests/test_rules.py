@@ -181,7 +181,7 @@ def test_mean_share_includes_zero_weeks(spark):
 
 def test_weeks_of_different_years_stay_apart(spark):
     h, o = _sheets(spark, [("p", D(2018, 1, 3), "a"), ("p", D(2024, 1, 3), "a")], [])
-    rows = report.report_weeks(h, o).collect()
+    rows = report.report_weeks(h).collect()
     assert [(str(r.week_start), r.week_label, r.week_no) for r in rows] == [
         ("2018-01-01", "01/01", 1), ("2024-01-01", "01/01", 2),
     ]

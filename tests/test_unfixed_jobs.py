@@ -4,11 +4,8 @@ sections, brute force or held-out accuracy."""
 import datetime as dt
 import math
 
-from pyspark.sql import functions as F
 
 from crmlens import jobs
-from crmlens.plans import propensity
-from crmlens.sources.tables import CrmTables
 from tests.compare import duck
 
 
@@ -61,19 +58,6 @@ def test_conversion_report_agrees_with_sections(spark, sf001):
     assert verdict == jobs.mix_correlation(spark, sf001).first().verdict
 
 
-def test_propensity_beats_chance_on_held_out_weeks(spark, sf001):
-    t = CrmTables(spark, sf001)
-    feats = propensity.phone_features(
-        t.crm_stages, t.deals, t.contact_phones, t.stage_history, t.purchases, t.packages, t.handouts
-    )
-    fitted = propensity.fit_propensity(feats, propensity.labelled_handouts(t.handouts, t.won_orders))
-    assert fitted.holdout_auc is not None and fitted.holdout_auc > 0.5
-    scored = jobs.purchase_propensity(spark, sf001)
-    listed = t.phone_list.select(F.nullif("phone", F.lit("")).alias("p")).where("p IS NOT NULL").distinct().count()
-    assert scored.count() == listed
-    assert scored.where((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
-
-
 def test_stage_durations_against_brute_force(spark, sf001):
     got = {(r.camp_level2, r.from_level): r for r in jobs.deal_stage_durations(spark, sf001).collect()}
     rows = jobs.deal_funnel_milestones(spark, sf001).dropDuplicates(["id"]).collect()

@@ -4,7 +4,6 @@ sections, brute force or held-out accuracy."""
 import datetime as dt
 import math
 
-
 from crmlens import jobs
 from tests.compare import duck
 

@@ -15,6 +15,8 @@ automaton over strings can find all tokens in a word in one pass.
 from __future__ import annotations
 
 import base64
+import gc
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -30,7 +32,10 @@ from crmlens.llm.chunk_memo import Memo, text_lists
 
 #: How texts are cut into pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_PAIRS = 1_000_000
+#: Finds a space with white space (or the end) on both sides.
+INNER_SPACE = re.compile(r"\s (?!\S)").search
+#: Pairs of tokens, and words and chunks, that are remembered.
+MAX_PAIRS, MEMO_LIMIT = 1_000_000, 400_000
 
 
 class ByteBpe:
@@ -52,8 +57,8 @@ class ByteBpe:
         self.pairs: dict[tuple[int, int], bool] = {}
         self.agreed: set[tuple[int, int]] = set()
         self._learn_merges()
-        self.words = Memo(lambda words: map(self._encode_word, words))
-        self.spaced = Memo(lambda chunks: self._encode_chunks([" " + c for c in chunks]))
+        self.words = Memo(lambda words: map(self._encode_word, words), MEMO_LIMIT)
+        self.spaced = Memo(lambda chunks: self._encode_chunks([" " + c for c in chunks]), MEMO_LIMIT)
 
     def _learn_merges(self) -> None:
         """The two tokens each token is merged from, and the longest shorter token that begins it."""
@@ -140,19 +145,21 @@ class ByteBpe:
         return found
 
     def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        pieces = list(map(self.pieces, chunks))
+        # A space and letters are one piece.
+        pieces = [[chunk] if chunk[:1] == " " and chunk[1:].isalpha() else self.pieces(chunk) for chunk in chunks]
         known = self.words.ready(pieces)
         return [b"".join(map(known, own)) for own in pieces]
 
     def encode_texts(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text.
 
-        A single space always begins a piece, so texts without double spaces are
-        looked up by their space-separated chunks.
+        A space begins a piece unless it has white space on both sides, so texts
+        without such spaces are looked up by their space-separated chunks.
         """
-        chunks = [[] if "  " in text else text.split(" ")[1:] for text in texts]
+        parts = [[text] if INNER_SPACE(text) else text.split(" ") for text in texts]
+        chunks = [own[1:] for own in parts]
         known = self.spaced.ready(chunks)
-        firsts = self._encode_chunks([text if "  " in text else text.partition(" ")[0] for text in texts])
+        firsts = self._encode_chunks([own[0] for own in parts])
         return [
             np.frombuffer(first + b"".join(map(known, rest)), np.int32) for first, rest in zip(firsts, chunks, strict=True)
         ]
@@ -178,7 +185,12 @@ def encode_documents(docs: DataFrame, ranks_file: str, pattern: str = SPLIT_PATT
         bpe = load(ranks_file, pattern)
         for batch in batches:
             for at, texts in text_lists(batch.column(1)):
-                ids = bpe.encode_texts(texts)
+                # Encoding makes many small objects but no cycles; looking for cycles would take a fifth of the time.
+                gc.disable()
+                try:
+                    ids = bpe.encode_texts(texts)
+                finally:
+                    gc.enable()
                 offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
                 tokens = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(texts)), tokens], ["doc_id", "tokens"])

@@ -35,7 +35,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Finds a space with white space (or the end) on both sides.
 INNER_SPACE = re.compile(r"\s (?!\S)").search
 #: Pairs of tokens, and words and chunks, that are remembered.
-MAX_PAIRS, MEMO_LIMIT = 1_000_000, 400_000
+MAX_PAIRS, MEMO_LIMIT = 1_000_000, 200_000
 
 
 class ByteBpe:

@@ -112,6 +112,12 @@ def latest_purchase(spark: SparkSession, folder: str) -> DataFrame:
     return purchases.latest_purchase(t.purchases, t.packages)
 
 
+def cross_sell_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Which product group customers buy after each one, how often and how much later."""
+    t = _t(spark, folder)
+    return purchases.cross_sell_paths(t.purchases, t.packages)
+
+
 def buyer_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Per buying phone: buyer type, trimmed product and product key."""
     t = _t(spark, folder)
@@ -206,6 +212,18 @@ def shipment_snapshot_merge(spark: SparkSession, folder: str) -> DataFrame:
     return shipments.shipment_table(path, schema).current(spark)
 
 
+def freeze_revenue_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Frozen revenue beside today's, per campaign group, order month and order status."""
+    t = _t(spark, folder)
+    return shipments.freeze_revenue_drift(t.shipments, t.campaigns)
+
+
+def lead_call_response(spark: SparkSession, folder: str) -> DataFrame:
+    """Per distributor: time to the first call, and deals of promptly called leads against the others."""
+    t = _t(spark, folder)
+    return leads.lead_call_response(t.leads, t.table("calls"))
+
+
 def contact_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Contacts and leads grouped by shared phone numbers, transitively."""
     return identity.contact_identity_groups(_t(spark, folder).contact_phones)
@@ -329,6 +347,12 @@ def cohort_conversion(spark: SparkSession, folder: str) -> DataFrame:
     return cohort.cohort_conversion(*_sheets(spark, folder))
 
 
+def campaign_last_touch(spark: SparkSession, folder: str) -> DataFrame:
+    """Won orders by the credited campaign and the campaign of the phone's last hand-out before."""
+    t = _t(spark, folder)
+    return cohort.campaign_last_touch(t.won_orders, t.handouts)
+
+
 # Streaming ----------------------------------------------------------------------------------
 #
 # Each entry point streams the growing tables of ``folder`` to completion

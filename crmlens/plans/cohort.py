@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crmlens.functions.dates import week_start
@@ -106,3 +106,37 @@ def sales_owner_conversion(handouts: DataFrame, won_orders: DataFrame, horizon_d
         "sale_login", "handouts", "campaigns", "converted",
         percent_or_null("converted", "handouts").alias("rate"),
     )
+
+
+def campaign_last_touch(won_orders: DataFrame, handouts: DataFrame) -> DataFrame:
+    """Per credited campaign and the campaign that last handed out the phone: orders, revenue and mean days between.
+
+    The last touch is the phone's latest hand-out at or before the order, the
+    greatest name on equal times.  Orders without a phone, a date or an earlier
+    hand-out count with a NULL ``last_campaign``.  Hand-outs and orders share
+    one time line per phone, latest first, so no rows are paired.
+    """
+    def age(time: str) -> Column:  # microseconds before 1970: the later, the smaller
+        return F.timestamp_diff("MICROSECOND", F.col(time), F.lit("1970-01-01").cast("timestamp_ntz"))
+
+    orders = won_orders.select(
+        "phone", age("current_order_date").alias("_age"), F.lit(0).alias("_kind"), "campaign", "price",
+        F.lit(None).cast("struct<age:bigint,name:string>").alias("_touch"),
+    )
+    touches = (
+        handouts.where((F.col("phone") != "") & F.col("ngay_chia").isNotNull() & F.col("campaign_name").isNotNull())
+        .groupBy("phone", age("ngay_chia").alias("_age"))
+        .agg(F.max("campaign_name").alias("_name"))
+        .select("phone", "_age", F.lit(1).alias("_kind"), F.struct(F.col("_age").alias("age"), F.col("_name").alias("name")).alias("_touch"))
+    )
+    keyed = F.coalesce((F.col("phone") != "") & F.col("_age").isNotNull(), F.lit(False))
+    timeline = suffix_min_within(
+        orders.where(keyed).unionByName(touches, allowMissingColumns=True),
+        ["phone"], [F.col("_age").asc(), F.col("_kind").asc()], "_touch", "_last",
+    ).where(F.col("_kind") == 0)
+    rows = timeline.unionByName(orders.where(~keyed), allowMissingColumns=True)
+    return rows.groupBy("campaign", F.col("_last.name").alias("last_campaign")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum(F.coalesce("price", F.lit(0).cast("decimal(18,2)"))).cast("decimal(28,2)").alias("revenue"),
+        F.avg((F.col("_last.age") - F.col("_age")) / F.lit(86_400_000_000.0)).alias("mean_days"),
+    )

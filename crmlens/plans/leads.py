@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crmlens.functions.numbers import percent_or_zero
 from crmlens.functions.text import blank_as_null, strip_control_chars
 from crmlens.operators.relational import rank_within
 from crmlens.plans.funnel import deal_milestones
@@ -121,3 +122,38 @@ def lead_conversion_by_source(
         (F.col("with_deal") / F.col("leads") * 100).alias("deal_pct"),
         (F.col("deal_l8") / F.col("leads") * 100).alias("won_pct"),
     )
+
+
+def lead_call_response(leads: DataFrame, calls: DataFrame, prompt_hours: int = 24) -> DataFrame:
+    """Per distributor: how fast its leads got their first outbound call, and how often they became deals.
+
+    A lead counts once it was distributed; its first call is the earliest one
+    from then on, answered or not.  Leads called within ``prompt_hours`` are
+    compared with all others.  The median is approximate for large groups.
+    """
+    given = leads.where(F.col("uf_distributed_date").isNotNull()).select(
+        "id", "uf_crm_distributor", "uf_distributed_date", F.col("uf_crm_link_new_deal").isNotNull().alias("_deal")
+    )
+    outbound = calls.where((F.col("direction") == "OUT") & F.col("start_time").isNotNull())
+    first = (
+        outbound.join(given.select(F.col("id").alias("lead_id"), "uf_distributed_date"), "lead_id")
+        .where(F.col("start_time") >= F.col("uf_distributed_date"))
+        .groupBy(F.col("lead_id").alias("id"))
+        .agg(F.min("start_time").alias("_first"))
+    )
+    hours = F.timestamp_diff("MICROSECOND", F.col("uf_distributed_date"), F.col("_first")) / F.lit(3_600_000_000.0)
+    rows = given.join(first, "id", "left").select("uf_crm_distributor", "_deal", hours.alias("_hours"))
+    prompt = F.coalesce(F.col("_hours") < prompt_hours, F.lit(False))
+    counts = rows.groupBy("uf_crm_distributor").agg(
+        F.count(F.lit(1)).alias("leads"),
+        F.count("_hours").alias("called"),
+        F.count_if(prompt).alias("called_24h"),
+        F.percentile_approx("_hours", 0.5, 10_000).alias("median_hours"),
+        F.count_if(prompt & F.col("_deal")).alias("deals_24h"),
+        F.count_if(~prompt & F.col("_deal")).alias("deals_other"),
+    )
+    return counts.select(
+        "*",
+        percent_or_zero("deals_24h", "called_24h").alias("rate_24h"),
+        percent_or_zero(F.col("deals_other"), F.col("leads") - F.col("called_24h")).alias("rate_other"),
+    )

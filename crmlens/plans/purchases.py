@@ -19,8 +19,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from crmlens.functions.dates import month_of
+from crmlens.functions.numbers import percent_or_null
 from crmlens.functions.rules import DEFAULT_PRODUCT_ALIASES, buyer_type, product_key
 from crmlens.functions.text import strip_unicode_space
 from crmlens.operators.relational import rank_within, restrict_to_keys
@@ -169,7 +171,33 @@ def buyer_segments(
     )
 
 
+def cross_sell_paths(purchases: DataFrame, packages: DataFrame) -> DataFrame:
+    """Per product group and the group that customers bought next: phones, their share and the mean days between.
+
+    A phone's path lists its product groups by their first orders; buying a
+    group again changes nothing.  ``next_group`` is NULL where the path ends.
+    Orders are reduced to one row per phone and group before anything is
+    sorted, so a phone's window holds no more rows than there are groups.
+    """
+    orders = eligible_orders(purchases, packages).where(
+        F.col("order_date").isNotNull() & (F.col("phone") != "") & F.col("product_group").isNotNull()
+    )
+    firsts = orders.groupBy("phone", F.col("product_group").alias("from_group")).agg(F.min("order_date").alias("_first"))
+    path = Window.partitionBy("phone").orderBy("_first", "from_group")
+    steps = firsts.select(
+        "from_group",
+        F.lead("from_group").over(path).alias("next_group"),
+        (F.timestamp_diff("MICROSECOND", F.col("_first"), F.lead("_first").over(path)) / F.lit(86_400_000_000.0)).alias("_days"),
+    )
+    pairs = steps.groupBy("from_group", "next_group").agg(F.count(F.lit(1)).alias("phones"), F.avg("_days").alias("mean_days"))
+    having = F.sum("phones").over(Window.partitionBy("from_group"))
+    return pairs.select(
+        "from_group", "next_group", "phones", percent_or_null(F.col("phones"), having).alias("share"), "mean_days"
+    )
+
+
 __all__ = [
+    "cross_sell_paths",
     "buyer_segments",
     "eligible_orders",
     "eligible_packages",

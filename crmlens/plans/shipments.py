@@ -172,6 +172,42 @@ def shipment_snapshot_merge(shipments: DataFrame) -> DataFrame:
     return current_versions(shipments)
 
 
+def freeze_revenue_drift(shipments: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Per campaign group, order month and today's order status: frozen revenue beside today's.
+
+    Each shipment with a frozen price counts once: its latest frozen version
+    gives the campaign, month and frozen amount, its latest version of all the
+    status and amount of today.  Both are found in one aggregate.
+    """
+    frozen = F.col("table_source") == FROZEN_SOURCE
+    version = F.struct(
+        "shipment_modified_date",
+        (F.col("table_source") == TODAY_SOURCE).alias("today"),
+        "crm1_updated_at",
+        "freeze_price",
+        "current_price",
+        "order_current_status",
+        "crm3_campaign_id",
+        "order_date",
+    )
+    latest = shipments.groupBy("deal_shipment_id").agg(
+        F.max(F.when(frozen, version)).alias("then"), F.max(version).alias("now")
+    )
+    groups = campaigns.select(F.col("id").alias("_campaign"), "camp_level2")
+    rows = latest.where(F.col("then.freeze_price") > 0).select(
+        F.col("then.crm3_campaign_id").alias("_campaign"),
+        F.trunc("then.order_date", "month").alias("order_month"),
+        F.col("now.order_current_status").alias("status"),
+        F.col("then.freeze_price").alias("_then"),
+        F.coalesce("now.current_price", F.lit(0)).cast("decimal(18,2)").alias("_now"),
+    )
+    return rows.join(groups, "_campaign", "left").groupBy("camp_level2", "order_month", "status").agg(
+        F.count(F.lit(1)).alias("shipments"),
+        F.sum("_then").cast("decimal(28,2)").alias("frozen_total"),
+        F.sum("_now").cast("decimal(28,2)").alias("current_total"),
+    )
+
+
 def shipment_table(path: str, schema) -> VersionedTable:
     """The upserted shipment table at ``path``, keyed by deal_shipment_id."""
     return VersionedTable(path, schema, "deal_shipment_id", current_versions)

@@ -24,6 +24,7 @@ CRM_TABLES = (
     "phone_list",
     "handouts",
     "won_orders",
+    "calls",
 )
 
 

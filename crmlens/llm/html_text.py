@@ -29,7 +29,7 @@ _MARKUP = re.compile(
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)([^>]*)>",
     re.DOTALL,
 )
-_ATTRIBUTE = re.compile(r"""(class|id|role|hidden|aria-hidden)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 
 #: Elements whose content is no markup, or none to be read.
 RAW = frozenset("script style noscript template iframe svg math textarea title object video audio canvas".split())
@@ -39,13 +39,25 @@ INLINE = frozenset(
     "sub sup time tt u var wbr".split()
 )
 LEFT_OUT = frozenset("head nav header footer aside form button select menu dialog fieldset".split())
-#: Words in a class, id or role that mark parts other than the article.
-OTHER_PARTS = frozenset(
-    "ad ads advert adverts advertisement advertising sponsor sponsored promo banner breadcrumb breadcrumbs comment comments "
-    "commentlist disqus reply replies respond cookie cookies consent gdpr notice alert footer contentinfo header masthead menu "
-    "nav navbar navigation newsletter subscribe signup login popup modal dialog overlay related recommended share sharing social "
-    "sidebar complementary widget toolbar search pagination pager".split()
+#: Names of controls; an element named like one that holds prose is a section about it.
+CONTROLS = frozenset(
+    "breadcrumb breadcrumbs menu nav navbar navigation share sharing social toolbar search pagination pager login signup".split()
 )
+#: Names that mark parts other than the article.
+OTHER_PARTS = CONTROLS | frozenset(
+    "ad ads advert adverts advertisement advertising sponsor sponsored promo banner comment comments commentlist disqus reply "
+    "replies respond cookie cookies consent gdpr notice alert footer contentinfo header masthead newsletter subscribe popup modal "
+    "dialog overlay related recommended sidebar complementary widget".split()
+)
+#: Words that only say where or how a part stands: "site-footer" is a footer, "has-sidebar" and "social-history" are no parts.
+PLACES = frozenset(
+    "site page main global primary secondary top bottom left right upper lower sticky fixed floating mobile desktop inner outer "
+    "article post posts entry story blog user reader area bar block box button buttons container count form group icons "
+    "item items label links list panel section slot text thread title unit wrap wrapper js wp".split()
+)
+#: The header of one of these is the article's own.
+OWN_HEADER = frozenset("article post entry story page section content".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that are never left out for their class.
 FRAME = frozenset(("html", "body", "main", "article"))
 #: An opening tag ends these open elements, up to the nearest container.
@@ -54,27 +66,60 @@ _WORDS = re.compile(r"[a-z]+")
 SIBLING_SHARE = 0.2
 
 
+class Part:
+    """An element named like something other than the article, and what it turns out to hold itself."""
+
+    __slots__ = ("around", "control", "prose", "title", "main")
+
+    def __init__(self, around: Part | None, control: bool):
+        self.around, self.control = around, control
+        self.prose = self.title = self.main = False
+
+    def left_out(self) -> bool:
+        """Whether this part, or one around it, doesn't hold the article's text."""
+        held = self.main or self.prose and (self.control or self.title)
+        return not held or self.around is not None and self.around.left_out()
+
+
 class Element:
-    __slots__ = ("tag", "parent", "left_out", "points", "chars", "link_chars")
+    __slots__ = ("tag", "parent", "left_out", "part", "points", "chars", "link_chars")
 
-    def __init__(self, tag: str, parent: Element | None, left_out: bool):
-        self.tag, self.parent, self.left_out = tag, parent, left_out
+    def __init__(self, tag: str, parent: Element | None, left_out: bool, part: Part | None = None):
+        self.tag, self.parent, self.left_out, self.part = tag, parent, left_out, part
         self.points, self.chars, self.link_chars = 0.0, 0, 0
 
 
-def _is_other_part(tag: str, attributes: str) -> bool:
-    if tag in LEFT_OUT:
-        return True
-    if not attributes or tag in FRAME:
-        return False
-    for name, value in _ATTRIBUTE.findall(attributes):
-        value = value.strip("\"'").lower()
-        if name.lower() in ("hidden", "aria-hidden"):
-            if value != "false":
-                return True
-        elif not OTHER_PARTS.isdisjoint(_WORDS.findall(value)):
-            return True
-    return False
+def _is_prose(text: str, links: int) -> bool:
+    return len(text) > 80 and links < len(text) / 4
+
+
+def _part_names(value: str) -> set[str]:
+    """The names of other parts among the tokens of a class, id or role."""
+    found = set()
+    for token in value.lower().split():
+        words = set(_WORDS.findall(token))
+        names = words & OTHER_PARTS
+        if names and words - names <= PLACES and not ("header" in names and words & OWN_HEADER):
+            found |= names
+    return found
+
+
+def _open(tag: str, attributes: str, parent: Element) -> Element:
+    """A new element inside ``parent``."""
+    left_out, part = parent.left_out or tag in LEFT_OUT, parent.part
+    if tag == "main" and part:
+        part.main = True
+    if attributes and not left_out and tag not in FRAME:
+        names = set()
+        for name, *values in _ATTRIBUTE.findall(attributes):
+            name, value = name.lower(), "".join(values)
+            if name in ("hidden", "aria-hidden"):
+                left_out = left_out or value.lower() != "false"
+            elif name in ("class", "id", "role") and tag not in HEADINGS:
+                names |= _part_names(value)
+        if names:
+            part = Part(part, names <= CONTROLS)
+    return Element(tag, parent, left_out, part)
 
 
 def read_blocks(page: str) -> list[tuple[Element, str, int]]:
@@ -90,6 +135,9 @@ def read_blocks(page: str) -> list[tuple[Element, str, int]]:
             while owner.tag in INLINE:
                 owner = owner.parent
             blocks.append((owner, text, min(links, len(text))))
+            if part := current.part:
+                part.prose = part.prose or _is_prose(text, links)
+                part.title = part.title or owner.tag == "h1"
         pieces, links = [], 0
 
     def add(text: str) -> None:
@@ -131,10 +179,10 @@ def read_blocks(page: str) -> list[tuple[Element, str, int]]:
                     current = inner.parent
                 inner = inner.parent
             if not attributes.endswith("/") or tag not in INLINE:
-                current = Element(tag, current, current.left_out or _is_other_part(tag, attributes))
+                current = _open(tag, attributes, current)
     add(page[at:])
     end_block()
-    return blocks
+    return [block for block in blocks if not (block[0].part and block[0].part.left_out())]
 
 
 def _score(element: Element) -> float:

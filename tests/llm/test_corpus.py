@@ -199,6 +199,18 @@ def test_main_text_leaves_out_the_frame(spark):
     assert [r.text for r in html_text.extract_pages(pages).orderBy("page_id").collect()][:3] == ["", "", "plain"]
 
 
+def test_main_text_takes_attributes_for_what_they_are():
+    prose = "The river rose in spring, and the people of the valley moved their boats up to the old mill before the flood."
+    for attributes in ('style="overflow:hidden"', "title='a hidden place'", "href=/hidden", 'class="content has-sidebar"', 'id="social-history"', 'id="search"'):
+        page = f"<body><div {attributes}><article><h2 id='search-algorithms'>Title</h2><p>{prose}</p></article></div>"
+        assert html_text.main_text(page) == f"Title\n{prose}", attributes
+    for attributes in ("hidden", 'style="x" HIDDEN=""', "aria-hidden=true", 'class="wide site-footer"', "id=comments", 'role="complementary"', 'class="cookie-notice"'):
+        page = f"<body><article><h1>Title</h1><p>{prose}</p><div {attributes}><p>{prose}</p></div></article>"
+        assert html_text.main_text(page) == f"Title\n{prose}", attributes
+    wrapped = f"<body><div class='overlay'><h1>Title</h1><p>{prose}</p><div class='comments'><p>{prose}</p></div></div>"
+    assert html_text.main_text(wrapped) == f"Title\n{prose}"
+
+
 def test_network_finds_held_out_toxic_texts(spark):
     # Invented insults: unseen endings must be recognised by their characters.
     rows, draw = [], random.Random(3)

@@ -2,10 +2,11 @@
 
 Every paragraph earns points for its length and commas and passes them to its
 ancestors, the nearer the more; a container's points are discounted by the
-share of its text that is in links.  The container with the most points, the
-``article`` it belongs to if there is one, and siblings that score well too
-are kept.  Menus, headers, footers, sidebars, notices, adverts, forms, scripts,
-styles and reader comments inside them are left out.
+share of its text that is in links.  The container with the most points, or the
+``article`` it belongs to, is kept whole.  Text beside it is kept too, however
+short, unless it stands in a part that is mostly links.  Menus, headers,
+footers, sidebars, notices, adverts, forms, scripts, styles and reader comments
+are left out everywhere.
 
 A null or empty page, and one without any text outside such parts, gives an
 empty text.
@@ -63,7 +64,6 @@ FRAME = frozenset(("html", "body", "main", "article"))
 #: An opening tag ends these open elements, up to the nearest container.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _WORDS = re.compile(r"[a-z]+")
-SIBLING_SHARE = 0.2
 
 
 class Part:
@@ -189,6 +189,22 @@ def _score(element: Element) -> float:
     return element.points * (1 - element.link_chars / max(element.chars, 1))
 
 
+def _is_menu(owner: Element, text: str, links: int, top: Element, around: set[int]) -> bool:
+    """Whether a block stands outside ``top`` in a part that is mostly links; ``around``: the elements that hold ``top``.
+
+    A linked heading or paragraph alone makes no menu of a part with other text.
+    """
+    element, menu = owner, False
+    if (id(owner) in around or id(owner.parent) in around) and owner.tag not in HEADINGS:
+        menu = 2 * links > len(text)
+    while element is not None and id(element) not in around:
+        if element is top:
+            return False
+        menu = menu or element is not owner and 2 * element.link_chars > element.chars
+        element = element.parent
+    return menu
+
+
 def main_text(page: str) -> str:
     """The blocks of the article, joined by newlines."""
     blocks = read_blocks(page)
@@ -208,19 +224,12 @@ def main_text(page: str) -> str:
     above = best
     while above is not None and above.tag != "article":
         above = above.parent
-    top = above or best
-    least = SIBLING_SHARE * _score(top)
-    kept = []
-    for owner, text, links in blocks:
-        inside = owner
-        while inside is not None and inside is not top and inside.parent is not top.parent:
-            inside = inside.parent
-        good = inside is not None and (
-            inside is top or (_score(inside) >= least if id(inside) in seen else links < len(text) / 4 and len(text) > 80)
-        )
-        if good:
-            kept.append(text)
-    return "\n".join(kept)
+    top, around = above or best, set()
+    above = top.parent
+    while above is not None:
+        around.add(id(above))
+        above = above.parent
+    return "\n".join(text for owner, text, links in blocks if not _is_menu(owner, text, links, top, around))
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

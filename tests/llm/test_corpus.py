@@ -211,6 +211,18 @@ def test_main_text_takes_attributes_for_what_they_are():
     assert html_text.main_text(wrapped) == f"Title\n{prose}"
 
 
+@pytest.mark.parametrize("length", [1, 20, 200])
+def test_main_text_keeps_what_stands_beside_a_long_part(length):
+    prose = "<p>The river rose in spring, and the people of the valley moved their boats up to the old mill before the flood.</p>"
+    menu = "<a href=/a>Home</a> <a href=/b>Boats and mills</a>"
+    page = (
+        f"<body><div>{menu}</div><ul><li>{menu}</li><li>{menu}</li></ul><h1><a href=/c>Title</a></h1><div>{prose * length}</div>"
+        f"<section><h2>After</h2>{prose * 3}<p><a href=/d>Source</a></p></section><p>End.</p>"
+    )
+    text = prose[3:-4]
+    assert html_text.main_text(page).split("\n") == ["Title", *[text] * length, "After", *[text] * 3, "Source", "End."]
+
+
 def test_network_finds_held_out_toxic_texts(spark):
     # Invented insults: unseen endings must be recognised by their characters.
     rows, draw = [], random.Random(3)

@@ -182,6 +182,23 @@ def test_prefix_hashes_find_common_extensions():
     assert 0.4 < fingerprints.likeness(mark(text), mark(edited)) < 0.6 and fingerprints.likeness(mark(text), mark(other)) < 0.05
 
 
+@pytest.mark.parametrize("words", [60, 300, 20_000])
+def test_likeness_sees_what_is_shared_between_edits(words):
+    text = prose(3, words).split()
+    edited = [*text[:2], "new", *text[3:-3], "new", *text[-2:]]
+    mark = fingerprints.fingerprint
+    near = fingerprints.likeness(mark(" ".join(text)), mark(" ".join(edited)))
+    assert (0.6 if words < 100 else 0.85) < near < 1
+    longer = " ".join([*edited, *prose(4, 2 * words, 50_000).split()])  # keeps fewer cuts
+    assert 0.2 < fingerprints.likeness(mark(" ".join(text)), mark(longer)) < 0.4
+
+
+def test_likeness_of_short_texts():
+    mark = fingerprints.fingerprint
+    for a, b in (("ab", "ax"), ("abcd", "abxy"), ("abcdefghijklmn", "abcdefg1234567")):
+        assert 0.4 < fingerprints.likeness(mark(a), mark(b)) <= 0.5
+
+
 def test_fingerprints_of_odd_texts(spark):
     found = documents(spark, ODD_TEXTS).select("text", fingerprints.fingerprint_of(F.col("text")).alias("mark")).collect()
     assert len({r.mark for r in found}) == len({r.text or "" for r in found})

@@ -24,16 +24,18 @@ from crmlens.llm.text_buffers import SEPARATOR, TextSlice, ngram_hashes, text_sl
 REPEAT_WINDOW = 8
 MEASUREMENTS = (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_letters", "n_capitals",
+    "n_beyond_ascii",
 )  # fmt: off
 
 #: Rule name -> SQL condition under which a document fails.  The position is the
-#: rule's bit, so new rules go to the end.
+#: rule's bit, so new rules go to the end.  Letters are A-Z and a-z, so capitals
+#: tell nothing about a text that is mostly in another script.
 RULES = {
     "few_words": "n_words < 20",
     "repeated_passages": "100 * n_repeat_words > 30 * n_words",
     "symbols": "10 * n_symbols > n_words",
     "repeated_lines": "n_lines >= 4 AND 100 * n_dup_lines > 40 * n_lines",
-    "capitals": "n_letters >= 20 AND 100 * n_capitals > 40 * n_letters",
+    "capitals": "n_letters >= 20 AND n_letters >= n_beyond_ascii AND 100 * n_capitals > 40 * n_letters",
     "word_length": "word_chars < 2 * n_words OR word_chars > 20 * n_words",
 }
 
@@ -51,6 +53,8 @@ _CAPITAL = np.zeros(256, bool)
 _CAPITAL[ord("A") : ord("Z") + 1] = True
 _LETTER = _CAPITAL.copy()
 _LETTER[ord("a") : ord("z") + 1] = True
+_BEYOND_ASCII = np.zeros(256, bool)
+_BEYOND_ASCII[0xC0:] = True  # first bytes of characters
 _CHARACTER = np.ones(256, bool)
 _CHARACTER[0x80:0xC0] = False  # continuation bytes start no character
 
@@ -106,6 +110,7 @@ def measure(texts: TextSlice) -> dict[str, np.ndarray]:
         "n_lines": np.diff(lines),
         "n_letters": _per_text(_LETTER[data], bytes_at),
         "n_capitals": _per_text(_CAPITAL[data], bytes_at),
+        "n_beyond_ascii": _per_text(_BEYOND_ASCII[data], bytes_at),
     }
 
 

@@ -163,6 +163,13 @@ def test_quality_measurements_equal_brute_force_and_columns_stay(spark):
     assert counts["few_words"][0] == ledger.where("n_words < 20").count()
 
 
+def test_acronyms_in_another_script_are_no_shouting(spark):
+    russian = " ".join(f"слово{i} и ещё {name}" for i, name in enumerate(["NASA", "USB", "GPS", "HTML", "CERN", "UNESCO", "DNA"] * 3))
+    shouting = " ".join(prose(2, 60).upper().split())
+    docs = spark.createDataFrame([(1, russian), (2, shouting), (3, prose(2, 60))], "doc_id bigint, text string")
+    assert {r.doc_id for r in quality.keep_good(docs, "v1").collect()} == {1, 3}
+
+
 def test_shards_are_even_and_gapless(spark):
     rows = spark.range(20_000).select("id", (F.pmod(F.hash("id"), F.lit(500)) + 1).cast("bigint").alias("n"))
     done = sharding.shard_by_bytes(rows, F.col("n"), F.xxhash64("id"), 7).toPandas()

@@ -45,6 +45,9 @@ from crmlens.session import checkpoint_root
 BAND_RATIO = 1.5
 #: Blocks of a sketch over the number that may differ.
 SLACK = 1.25
+#: In sketches of up to this many blocks, the shingles of a set may all fall into so few that none is left to
+#: meet on.  There, empty blocks count too, for every set.
+SMALL_SKETCH = 16
 SKETCH_BITS = 2048
 #: Shingles in one tile of a cluster, counting each set as this many more.
 TILE_SIZE, SET_COST = 500_000, 250
@@ -108,7 +111,7 @@ def _set_rows(n: int, lower: bool):
 def _block_rows(n: int, lower: bool, t: tuple[int, int]):
     """Rows (block, set_id, band, need): the sketch blocks of each set, once per task.
 
-    ``need``: the least number of its blocks that a linked set shares, without empty blocks.
+    ``need``: the least number of its blocks that a linked set shares.  Empty blocks are rows of small sketches only.
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,7 +129,7 @@ def _block_rows(n: int, lower: bool, t: tuple[int, int]):
                         first = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
                         value, index = np.bitwise_xor.reduceat(mix(found), first), at[first]
                         need = len(first) - differ
-                        if need < 1:  # few shingles in few blocks: then empty blocks count too
+                        if k <= SMALL_SKETCH or need < 1:  # in large sketches so few are filled by a chance of about 1e-8
                             index = np.arange(k, dtype=np.uint64)
                             value, filled = np.zeros(k, np.uint64), value
                             value[at[first].astype(np.int64)] = filled

@@ -143,6 +143,12 @@ def test_near_duplicates_equal_brute_force(spark):
     assert jaccard.near_duplicate_groups(docs.limit(0)).collect() == []
 
 
+def test_short_texts_whose_shingles_fall_together_are_linked(spark):
+    text = "800 823 575 396 423 120 604 845 937 473"
+    docs = spark.createDataFrame([(1, text), (2, text.rsplit(" ", 1)[0])], "doc_id bigint, text string")
+    assert [r.component_id for r in jaccard.near_duplicate_groups(docs, 4, (85, 100)).collect()] == [1, 1]
+
+
 def test_quality_measurements_equal_brute_force_and_columns_stay(spark):
     repeated = "a b c d e f g h i " * 3
     texts = [*ODD_TEXTS, repeated, "x y\nx y\n\n  \nx y", "A# B$ <|>", prose(1, 60)]

@@ -28,9 +28,20 @@ def not_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group that shares 80 % of its five-word shingles: that of the smallest id."""
-    groups = jaccard.near_duplicate_groups(docs)
-    return docs.join(groups.where("component_id <> doc_id").select("doc_id"), "doc_id", "left_anti")
+    """One document of each group that shares 80 % of its five-word shingles: that of the smallest id.
+
+    Documents are told apart by id and text; of rows that repeat both, one stays.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    groups = jaccard.near_duplicate_groups(keyed.select(F.col("_key").alias("doc_id"), "text"))
+    groups = groups.groupBy(F.col("doc_id").alias("_key")).agg(F.first("component_id").alias("component"), F.count(F.lit(1)).alias("n"))
+    members = groups.join(keyed.groupBy("_key").agg(F.min("doc_id").alias("doc_id")), "_key")
+    first = members.groupBy("component").agg(F.min(F.struct("doc_id", "_key")).alias("first"))
+    stays = first.select(F.col("first._key").alias("_key"), F.lit(True).alias("stays"))
+    marked = members.join(stays, "_key", "left").where("stays IS NULL OR n > 1").select("_key", "stays").checkpoint()
+    once = keyed.join(marked.select("_key"), "_key", "left_anti")
+    repeated = keyed.join(marked.where("stays").select("_key"), "_key", "left_semi").dropDuplicates(["_key"])
+    return once.unionByName(repeated).select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

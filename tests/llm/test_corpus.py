@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from crmlens.llm import byte_bpe, chat, fingerprints, html_text, jaccard, packing, quality, sharding, token_counts, toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -149,6 +150,15 @@ def test_short_texts_whose_shingles_fall_together_are_linked(spark):
     assert [r.component_id for r in jaccard.near_duplicate_groups(docs, 4, (85, 100)).collect()] == [1, 1]
 
 
+def test_near_duplicates_are_removed_by_row(spark):
+    one, other, third = prose(1, 50), prose(2, 50), prose(3, 50)
+    rows = [(1, one), (2, one + " end"), (2, other), (3, third), (3, third), (4, third)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.without_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == sorted([(1, one), (2, other), (3, third)])
+
+
 def test_quality_measurements_equal_brute_force_and_columns_stay(spark):
     repeated = "a b c d e f g h i " * 3
     texts = [*ODD_TEXTS, repeated, "x y\nx y\n\n  \nx y", "A# B$ <|>", prose(1, 60)]

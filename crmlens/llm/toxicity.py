@@ -4,7 +4,8 @@ A word enters the network as the sum of a vector for the whole word and the
 mean of vectors for its character trigrams, both found by hash, so that unseen
 words built like known ones are understood.  A gated recurrent unit reads each
 window of words in both directions, attention weighs the words, and a logistic
-output scores the window.  All overlapping windows of a text are scored; its
+output scores the window.  A window starts at every 16th word of a text, half a
+window apart, so that any passage of up to 17 words is seen whole; the text's
 score is the highest.
 
 Labels exist for documents, not windows.  Training therefore takes, for each
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from crmlens.llm.text_buffers import TextSlice, mix, text_slices
 
-WINDOW, STRIDE = 32, 24
+WINDOW, STRIDE = 32, 16
 BUCKETS, WIDTH, HIDDEN = 1 << 13, 12, 8
 #: Labelled documents of either class that the network learns from, at most,
 #: and windows of each, spread over the whole text.
@@ -64,7 +65,7 @@ class Vocabulary:
         return self.word[words], self.grams[np.repeat(self.offsets[words], sizes) + inner], sizes
 
     def windows(self) -> tuple[np.ndarray, np.ndarray]:
-        """All overlapping windows as word numbers (-1 beyond the end), and the text of each."""
+        """The overlapping windows as word numbers (-1 beyond the end), and the text of each."""
         counts = np.diff(self.bounds)
         each = np.where(counts > 0, 1 + np.maximum(0, -(-(counts - WINDOW) // STRIDE)), 0)
         owner = np.repeat(np.arange(len(counts)), each)

@@ -8,11 +8,13 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from crmlens.llm import byte_bpe, chat, fingerprints, html_text, jaccard, packing, quality, sharding, token_counts, toxicity
+from crmlens.llm.text_buffers import text_slices
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ODD_TEXTS = [None, "", " \n\t ", "one", "one two three", "a  b   c \n d", "é ü 日本 𝒳", "x" * 30_000, "ab " * 9_000, "don't. ,. ... <|endoftext|>!"]
@@ -263,6 +265,14 @@ def test_main_text_keeps_what_stands_beside_a_long_part(length):
     assert html_text.main_text(page).split("\n") == ["Title", *[text] * length, "After", *[text] * 3, "Source", "End."]
 
 
+def test_every_short_passage_is_whole_in_a_window():
+    text = pa.array([" ".join(map(str, range(150)))])
+    words, _ = toxicity.Vocabulary(next(text_slices(text))).windows()
+    order = toxicity.Vocabulary(next(text_slices(text))).word_at.tolist()
+    windows = [set(w) for w in words.tolist()]
+    assert all(any(w.issuperset(order[at : at + 17]) for w in windows) for at in range(150 - 16))
+
+
 def test_network_finds_held_out_toxic_texts(spark):
     # Invented insults: unseen endings must be recognised by their characters.
     rows, draw = [], random.Random(3)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from crmlens.llm import (
     byte_bpe,
     chat,
+    conversation_repair,
     fingerprints,
     html_text,
     jaccard,
@@ -82,6 +83,13 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
     )
 
 
+def repaired_conversations(turns: DataFrame) -> DataFrame:
+    """Faults of each conversation (conv_id, turn, role, text), its cheapest repair, and a digest of what that leaves."""
+    found = conversation_repair.repair_conversations(turns)
+    lines = F.transform("repaired", lambda t: F.concat(t.role, F.lit(":"), t.text))
+    return found.withColumn("repaired_sha256", F.sha2(F.array_join(lines, "\n"), 256)).drop("repaired")
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, by a network learned from the labelled ones that are not held out."""
     docs = read_table(spark, folder, "documents")

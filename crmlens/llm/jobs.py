@@ -23,6 +23,7 @@ from crmlens.llm import (
     packing,
     quality,
     sharding,
+    spelling,
     token_counts,
     toxicity,
 )
@@ -149,6 +150,11 @@ def fingerprint_likeness(rows: DataFrame) -> DataFrame:
     )
 
 
+def spelling_groups(docs: DataFrame) -> DataFrame:
+    """Usual form, near words and counts of every frequent word in the documents' texts."""
+    return spelling.spelling_variants(spelling.count_words(docs))
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     found = html_text.extract_pages(read_table(spark, folder, "pages"))

@@ -14,17 +14,12 @@ An exact similarity join over parity sketches:
    linked with nothing, which settles almost all documents.  The others meet
    on their ``d + 1`` rarest blocks; a passage that very many documents share
    makes frequent blocks, which are the ones left out.
-4. Sets that meet, directly or through others, form a cluster.  Inside a
-   cluster, tiles of bounded size are compared in pairs: first by the Hamming
-   distance of bit sketches (again a lower bound of the symmetric difference),
-   then by the sets.  A pair that is already connected is not verified, and
-   only links that connect something are returned, so a large group of copies
-   never becomes a table of all its pairs.
+4. Sets that meet, directly or through others, form a cluster, in which the
+   Hamming distance of bit sketches (again a lower bound of the symmetric
+   difference) tells which sets are compared in full.
 5. The links' connected components are the groups.
 
-The result is exact up to collisions of 64-bit hashes.  A cluster of very many
-sets is spread over many tasks, but its work grows with the square of its
-number of different texts.
+The result is exact up to collisions of 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -37,8 +32,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from crmlens.llm.text_buffers import TextSlice, mix, ngram_hashes, text_slices
-from crmlens.operators.components import connected_components
+from crmlens.llm.shingles import Comparison, Threshold, clusters, linked_groups, passes, set_id, shared_keys, shingle_sets
+from crmlens.llm.text_buffers import mix, text_slices
 from crmlens.session import checkpoint_root
 
 #: Upper size of a band over its lower size, at least.
@@ -49,67 +44,29 @@ SLACK = 1.25
 #: meet on.  There, empty blocks count too, for every set.
 SMALL_SKETCH = 16
 SKETCH_BITS = 2048
-#: Shingles in one tile of a cluster, counting each set as this many more.
-TILE_SIZE, SET_COST = 500_000, 250
-#: Size of the filter that tells which documents are compared at all.
-FILTER_BITS = 1 << 23
 
 
-def shingle_sets(texts: TextSlice, n: int) -> Iterator[np.ndarray]:
-    """Per text, its distinct shingle hashes in ascending order."""
-    starts, ends = texts.words()
-    words = texts.span_hashes(starts, ends)
-    bounds = texts.bounds(starts)
-    grams = ngram_hashes(words, n)
-    for first, last in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
-        if last - first >= n:
-            found = np.sort(grams[first : last - n + 1])
-            yield found[np.concatenate([[True], found[1:] != found[:-1]])]
-        else:
-            yield ngram_hashes(words[first:last], last - first) if last > first else grams[:0]
+def _largest_difference(n: int, t: Threshold) -> int:
+    return n * (t.whole - t.part) // t.part
 
 
-def _set_id(found: np.ndarray) -> int:
-    return int(mix(np.array([mix(found).sum(dtype=np.uint64) + np.uint64(len(found))], np.uint64)).view(np.int64)[0])
-
-
-def _largest_difference(n: int, t: tuple[int, int]) -> int:
-    return n * (t[1] - t[0]) // t[0]
-
-
-def _bands(n: int, t: tuple[int, int]) -> list[tuple[int, int]]:
+def _bands(n: int, t: Threshold) -> list[tuple[int, int]]:
     """The bands in which a set of n shingles is compared, each with its number of blocks.
 
     A band holds sizes up to ``high``, and those that a set of that size can be linked with.
     """
-    ratio = max(BAND_RATIO, t[1] / t[0])  # so that linked sets are at most one band apart
+    ratio = max(BAND_RATIO, t.whole / t.part)  # so that linked sets are at most one band apart
     own = int(np.ceil(np.log(n) / np.log(ratio) - 1e-9))
     found = []
     for band in (own, own - 1):
         high = int(ratio**band + 1e-9)
-        if band >= 0 and (band == own or n * t[0] <= high * t[1]):
-            found.append((band, int(np.ceil(SLACK * (_largest_difference(high * t[1] // t[0] + 1, t) + 1)))))
+        if band >= 0 and (band == own or n * t.part <= high * t.whole):
+            found.append((band, int(np.ceil(SLACK * (_largest_difference(high * t.whole // t.part + 1, t) + 1)))))
     return found
 
 
-def _set_rows(n: int, lower: bool):
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes, ids = [], []
-            for texts in text_slices(batch.column(1), lower):
-                for found in shingle_sets(texts, n):
-                    sizes.append(len(found))
-                    ids.append(_set_id(found) if len(found) else None)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64())],
-                ["doc_id", "n_shingles", "set_id"],
-            )
-
-    return rows
-
-
-def _block_rows(n: int, lower: bool, t: tuple[int, int]):
-    """Rows (block, set_id, band, need): the sketch blocks of each set, once per task.
+def _block_rows(n: int, lower: bool, t: Threshold, wanted: np.ndarray | None):
+    """Rows (key: block, set_id, band, need): the sketch blocks of each set, or those that are wanted, once per task.
 
     ``need``: the least number of its blocks that a linked set shares.  Empty blocks are rows of small sketches only.
     """
@@ -120,7 +77,7 @@ def _block_rows(n: int, lower: bool, t: tuple[int, int]):
             for texts in text_slices(batch.column(0), lower):
                 blocks, of, bands, needs, lengths = [], [], [], [], []
                 for found in shingle_sets(texts, n):
-                    if not len(found) or (own := _set_id(found)) in seen:
+                    if not len(found) or (own := set_id(found)) in seen:
                         continue
                     seen.add(own)
                     differ = _largest_difference(len(found), t)
@@ -137,31 +94,11 @@ def _block_rows(n: int, lower: bool, t: tuple[int, int]):
                         blocks.append(mix(value + mix(index * np.uint64(64) + np.uint64(band))))
                         of.append(own), bands.append(band), needs.append(need), lengths.append(len(value))
                 if blocks:
-                    each = lambda values, kind: pa.array(np.repeat(np.array(values, kind), lengths))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.concatenate(blocks).view(np.int64)), each(of, np.int64), each(bands, np.int16), each(needs, np.int32)],
-                        ["block", "set_id", "band", "need"],
-                    )  # fmt: off
-
-    return rows
-
-
-def _compared_sets(n: int, lower: bool, wanted: np.ndarray):
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bit = batch.column(0).to_numpy(zero_copy_only=False) % FILTER_BITS
-            batch = batch.filter(pa.array((wanted[bit >> 6] >> (bit & 63)) & 1 == 1))
-            at = 0
-            for texts in text_slices(batch.column(1), lower):
-                sets = list(shingle_sets(texts, n))
-                ids = pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64())
-                offsets = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
-                values = pa.array(np.concatenate(sets).view(np.int64))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(at, len(sets)), ids, pa.ListArray.from_arrays(pa.array(offsets), values)],
-                    ["doc_id", "set_id", "shingles"],
-                )
-                at += len(sets)
+                    keys, counts = np.concatenate(blocks).view(np.int64), np.array(lengths)
+                    kept = np.ones(len(keys), bool) if wanted is None else passes(wanted, keys)
+                    each = lambda values, kind: pa.array(np.repeat(np.array(values, kind), counts)[kept])
+                    columns = [pa.array(keys[kept]), each(of, np.int64), each(bands, np.int16), each(needs, np.int32)]
+                    yield pa.RecordBatch.from_arrays(columns, ["key", "set_id", "band", "need"])
 
     return rows
 
@@ -172,67 +109,19 @@ def _sketch(found: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.uint64)
 
 
-def tile_links(docs: np.ndarray, tiles: np.ndarray, sets: list[np.ndarray], t: tuple[int, int]) -> list[tuple[int, int]]:
-    """Links that connect the linked sets of two tiles, or of one tile with itself.
-
-    No link is returned between sets that others already connect.
-    """
-    order = np.argsort([len(s) for s in sets], kind="stable")
-    docs, tiles, sets = docs[order], tiles[order], [sets[i] for i in order]
-    sizes = np.array([len(s) for s in sets])
-    sketches = np.stack([_sketch(s) for s in sets])
-    group, across, links = np.arange(len(sets)), tiles.min() != tiles.max(), []
-    for i in range(1, len(sets)):
-        low = int(np.searchsorted(sizes[:i], -(-sizes[i] * t[0] // t[1])))
-        far = np.bitwise_count(sketches[low:i] ^ sketches[i]).sum(axis=1, dtype=np.int64)
-        near = far * (t[0] + t[1]) <= (sizes[low:i] + sizes[i]) * (t[1] - t[0])
-        if across:
-            near &= tiles[low:i] != tiles[i]
-        for j in (np.flatnonzero(near) + low).tolist():
-            if group[i] == group[j]:
-                continue
-            both = np.concatenate([sets[i], sets[j]])
-            both.sort()
-            common = int((both[1:] == both[:-1]).sum())
-            if common * t[1] >= t[0] * (len(both) - common):
-                links.append((int(docs[i]), int(docs[j])))
-                group[group == group[i]] = group[j]
-    return links
-
+def _near(sketches: np.ndarray, sketch: np.ndarray, sizes: np.ndarray, size: int, t: Threshold) -> np.ndarray:
+    far = np.bitwise_count(sketches ^ sketch).sum(axis=1, dtype=np.int64)
+    return far * (t.part + t.whole) <= (sizes + size) * (t.whole - t.part)
 
-def _link_group(t: tuple[int, int]):
-    def link(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        column = table["shingles"].chunk(0)
-        values, offsets = column.values.to_numpy().view(np.uint64), column.offsets.to_numpy()
-        sets = [values[a:b] for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-        found = tile_links(table["doc_id"].to_numpy(), table["tile"].to_numpy(), sets, t)
-        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
-    return link
-
-
-def _clusters(blocks: DataFrame) -> DataFrame:
-    """(node: set_id, component) of the sets that meet on blocks a linked pair could share."""
-    same = Window.partitionBy("block")
-    shared = (
-        blocks.withColumns(
-            {"n": F.count(F.lit(1)).over(same), "low": F.min("set_id").over(same), "high": F.max("set_id").over(same)}
-        )
-        .where("low < high")
-        .select("set_id", "band", "need", "block", "n")
-        .repartition("set_id", "band")
-        .distinct()
-    )
+def _clusters(texts: DataFrame, n: int, lower: bool, t: Threshold) -> DataFrame:
+    """(set_id, cluster) of the sets that meet on blocks a linked pair could share."""
+    schema = "key bigint, set_id bigint, band smallint, need int"
+    shared = shared_keys(lambda wanted: texts.mapInArrow(_block_rows(n, lower, t, wanted), schema))
     own = Window.partitionBy("set_id", "band")
-    met = (
-        shared.withColumns({"n_shared": F.count(F.lit(1)).over(own), "nth": F.row_number().over(own.orderBy("n", "block"))})
-        .where("nth <= n_shared - need + 1")
-        .select("set_id", "block")
-        .checkpoint()
-    )
-    hubs = met.groupBy("block").agg(F.min("set_id").alias("hub"))
-    return connected_components(met.join(hubs, "block").select("set_id", "hub").distinct(), "set_id", "hub")
+    placed = shared.repartition("set_id", "band").distinct()
+    counted = placed.withColumns({"n_shared": F.count(F.lit(1)).over(own), "nth": F.row_number().over(own.orderBy("n", "key"))})
+    return clusters(counted.where("nth <= n_shared - need + 1"))
 
 
 def near_duplicate_groups(
@@ -248,35 +137,5 @@ def near_duplicate_groups(
     and is linked with nothing.  doc_id must not be null.
     """
     checkpoint_root(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("bigint"), "text")
-    sets = docs.mapInArrow(_set_rows(n, lower), "doc_id bigint, n_shingles bigint, set_id bigint").checkpoint()
-    copies = sets.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
-
-    blocks = docs.select("text").mapInArrow(_block_rows(n, lower, similarity), "block bigint, set_id bigint, band smallint, need int")
-    clusters = _clusters(blocks).join(copies, F.col("node") == F.col("set_id")).select("doc_id", "set_id", "n", F.col("component").alias("cluster"))
-    clusters = clusters.checkpoint()
-
-    wanted = np.zeros(FILTER_BITS // 64, np.int64)
-    bit = F.pmod("doc_id", F.lit(FILTER_BITS))
-    for word, bits in (
-        clusters.groupBy(F.shiftright(bit, 6).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(doc_id, {FILTER_BITS}) % 64 as int))"))).collect()
-    ):
-        wanted[word] = bits
-    compared = docs.mapInArrow(_compared_sets(n, lower, wanted), "doc_id bigint, set_id bigint, shingles array<bigint>")
-
-    tiles = clusters.groupBy("cluster").agg(F.ceil(F.sum(F.col("n") + SET_COST) / TILE_SIZE).cast("int").alias("n_tiles"))
-    dealt = (
-        clusters.join(tiles, "cluster")
-        .withColumn("tile", F.pmod(F.xxhash64("doc_id"), F.col("n_tiles")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
-        .select("doc_id", "set_id", "cluster", "tile", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"))
-    )
-    links = dealt.join(compared, ["doc_id", "set_id"]).groupBy("cluster", "low", "high").applyInArrow(_link_group(similarity), "a bigint, b bigint")
-    groups = connected_components(links, "a", "b")
-
-    named = copies.join(groups, F.col("doc_id") == F.col("node"), "left").select(
-        "set_id", F.coalesce("component", "doc_id").alias("component")
-    )
-    return sets.join(named, "set_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
-    )
+    docs, t = docs.select(F.col("doc_id").cast("bigint"), "text"), Threshold(*similarity)
+    return linked_groups(docs, lambda texts: _clusters(texts, n, lower, t), n, lower, t, Comparison(_sketch, _near))

@@ -20,6 +20,7 @@ from crmlens.llm import (
     fingerprints,
     html_text,
     jaccard,
+    minhash,
     packing,
     quality,
     sharding,
@@ -104,6 +105,11 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return jaccard.near_duplicate_groups(read_table(spark, folder, "documents"), n=4, similarity=(85, 100))
 
 
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their four-word shingles, and which of each group stays."""
+    return minhash.near_copies(read_table(spark, folder, "documents"), n=4)
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measurements of every document and the verdicts of the base and the current policy."""
     ledger = quality.rule_ledger(read_table(spark, folder, "documents"))

@@ -21,8 +21,9 @@ from crmlens.llm.chunk_memo import Memo
 MEMO_LIMIT = 350_000
 #: Chunks of Latin letters, whose lower case and composed form are the same everywhere, then marks.
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;=?@\[-`{-~]*)").fullmatch
-#: Turns the marks of Latin-1 into full stops, and all else into letters.
-_MARKS = bytes(ord("a" if chr(i).isalnum() or chr(i).isspace() else ".") for i in range(256))
+#: Turns the marks of Latin-1 into full stops, and all else into letters.  The separators U+001C to U+001F are
+#: white space to Python but not to tokenizers.
+_MARKS = bytes(ord("a" if chr(i).isalnum() or (chr(i).isspace() and i not in range(0x1C, 0x20)) else ".") for i in range(256))
 
 
 def _chunks(text: str) -> list[str]:

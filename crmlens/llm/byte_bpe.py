@@ -24,6 +24,7 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,6 +50,7 @@ class ByteBpe:
         for token, rank in ranks.items():
             self.tokens[rank] = token
         self.ranks = {token.decode("latin-1"): rank for token, rank in ranks.items()}
+        self.spelled = pa.array(self.tokens, pa.binary())
         self.sizes = array("i", map(len, self.tokens))
         self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for token, rank in self.ranks.items():
@@ -164,8 +166,13 @@ class ByteBpe:
             np.frombuffer(first + b"".join(map(known, rest)), np.int32) for first, rest in zip(firsts, chunks, strict=True)
         ]
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The bytes of each list of ids; none for a null list."""
+        spelled = self.spelled.take(ids.flatten())
+        _, offsets, data = spelled.buffers()
+        starts = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy())])
+        joined = np.frombuffer(offsets, np.int32)[spelled.offset + starts]
+        return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(joined), data])
 
 
 @lru_cache(maxsize=2)
@@ -206,7 +213,6 @@ def decode_documents(encoded: DataFrame, ranks_file: str) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                decoded = [bpe.decode(ids or []) for ids in part.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(decoded, pa.binary())], ["doc_id", "tokens", "decoded"])
+                yield pa.RecordBatch.from_arrays([*part.columns, bpe.decode(part.column(1))], ["doc_id", "tokens", "decoded"])
 
     return encoded.select("doc_id", "tokens").mapInArrow(rows, "doc_id bigint, tokens array<int>, decoded binary")

@@ -26,7 +26,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -199,3 +199,35 @@ def likeness_of(a: Column, b: Column) -> Column:
         return pd.Series([likeness(x, y) if x and y else 0.0 for x, y in zip(left, right, strict=True)], dtype="float64")
 
     return each(a, b)
+
+
+COMPARED = ("fingerprint", "edited_fingerprint", "near_edited", "near_next")
+
+
+def _compare_series(table: pa.Table) -> pa.Table:
+    table = table.sort_by([("last", "ascending"), ("doc_id", "ascending")])
+    kept = table.slice(0, table.num_rows - int(table["last"][-1].as_py()))
+    own = [fingerprint(text) for text in table["text"].fill_null("").to_pylist()]
+    edited = [fingerprint(text) for text in kept["edited"].fill_null("").to_pylist()]
+    following = [likeness(a, b) for a, b in zip(own, own[1:], strict=False)] + [None]
+    found = own[: len(edited)], edited, list(map(likeness, own, edited)), following[: len(edited)]
+    for name, column in zip(COMPARED, found, strict=True):
+        kept = kept.append_column(name, pa.array(column, pa.string() if name.endswith("fingerprint") else pa.float64()))
+    return kept.drop_columns(["series", "text", "edited", "last"])
+
+
+def compare_series(rows: DataFrame) -> DataFrame:
+    """Each document of a series beside an edited text and the next document of the series.
+
+    ``rows``: series, doc_id, text, edited, last, and columns that stay as they are
+    unless they have the name of a new one.  Null texts count as empty.  A row that is
+    ``last`` ends its series whatever its doc_id, and is only compared with.  A series is
+    one group, so keep them short; every text gets its fingerprint once.
+
+    New columns: fingerprint, edited_fingerprint, near_edited and near_next, the likeness
+    of the fingerprint to the edited text's and to the next document's (null if there is none).
+    """
+    rows = rows.drop(*COMPARED)
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.drop("series", "text", "edited", "last").schema]
+    schema = ", ".join([*fields, "fingerprint string, edited_fingerprint string, near_edited double, near_next double"])
+    return rows.groupBy("series").applyInArrow(_compare_series, schema)

@@ -17,7 +17,6 @@ from crmlens.llm import (
     byte_bpe,
     chat,
     conversation_repair,
-    fingerprints,
     html_text,
     jaccard,
     minhash,
@@ -134,28 +133,6 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def fingerprint_likeness(rows: DataFrame) -> DataFrame:
-    """Fingerprints of ``text`` and ``edited``, and how like the text's is to those of ``edited`` and ``next_text``."""
-    own, edited, following = (fingerprints.fingerprint_of(F.col(c)) for c in ("text", "edited", "next_text"))
-    marked = rows.select(
-        "doc_id",
-        F.length(F.coalesce("text", F.lit(""))).cast("bigint").alias("n_chars"),
-        F.sha2("edited", 256).alias("edited_sha256"),
-        own.alias("fingerprint"),
-        edited.alias("edited_fingerprint"),
-        following.alias("_next"),
-    )
-    return marked.select(
-        "doc_id",
-        "n_chars",
-        "edited_sha256",
-        "fingerprint",
-        "edited_fingerprint",
-        fingerprints.likeness_of(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-        fingerprints.likeness_of(F.col("fingerprint"), F.col("_next")).alias("near_next"),
-    )
-
-
 def spelling_groups(docs: DataFrame) -> DataFrame:
     """Usual form, near words and counts of every frequent word in the documents' texts."""
     return spelling.spelling_variants(spelling.count_words(docs))

@@ -30,7 +30,9 @@ def not_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group that shares 80 % of its five-word shingles: that of the smallest id.
 
-    Documents are told apart by id and text; of rows that repeat both, one stays.
+    Documents are told apart by id and text; of rows that repeat both, one stays.  The
+    keys of linked or repeated documents are written first, so that Spark knows their
+    size and leaves the texts where they are if they are few.
     """
     keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
     groups = jaccard.near_duplicate_groups(keyed.select(F.col("_key").alias("doc_id"), "text"))
@@ -38,7 +40,10 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -
     members = groups.join(keyed.groupBy("_key").agg(F.min("doc_id").alias("doc_id")), "_key")
     first = members.groupBy("component").agg(F.min(F.struct("doc_id", "_key")).alias("first"))
     stays = first.select(F.col("first._key").alias("_key"), F.lit(True).alias("stays"))
-    marked = members.join(stays, "_key", "left").where("stays IS NULL OR n > 1").select("_key", "stays").checkpoint()
+    marked = members.join(stays, "_key", "left").where("stays IS NULL OR n > 1").select("_key", "stays")
+    written = work_dir(spark, "near-duplicate-keys")
+    marked.write.parquet(written)
+    marked = spark.read.parquet(written)
     once = keyed.join(marked.select("_key"), "_key", "left_anti")
     repeated = keyed.join(marked.where("stays").select("_key"), "_key", "left_semi").dropDuplicates(["_key"])
     return once.unionByName(repeated).select(docs.columns)

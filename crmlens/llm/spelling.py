@@ -9,8 +9,10 @@ other.  They are found by pivotal bigrams:
 * One edit touches only one pivot, so the other one stands in the near word.  Of
   two near words, the one whose prefix ends at the rarer bigram has a pivot in the
   other's prefix.  So each word's pivots meet all prefixes, and no pair is lost.
-* An edit moves a bigram by the change in length or not at all, so pivots and
-  prefixes join on bigram, length of the word and position.  What meets is verified.
+* The edit lies before or after the pivot that is left, so the words agree from the
+  pivot on to one end.  Pivots and prefixes therefore join on the bigram with all that
+  lies beyond it on one side, which also fixes its position, and on the length of the
+  word, which an edit changes by one at most.  What meets is verified.
 
 There are at most LETTERS ** 2 bigrams; their counts are the only table that reaches
 the driver.
@@ -79,14 +81,15 @@ def _prefix_rows(counts: dict[str, int]):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [
-                (word, n, len(word), *gram)
+                (word, n, len(word), side, pivot)
                 for word, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)
-                for gram in prefix_grams(word, counts)
+                for _, at, pivot in prefix_grams(word, counts)
+                for side in (f"{word[: at + 2]}-", f"-{word[at:]}")
             ]
             if found:
-                kinds = pa.string(), pa.int64(), pa.int32(), pa.string(), pa.int32(), pa.bool_()
+                kinds = pa.string(), pa.int64(), pa.int32(), pa.string(), pa.bool_()
                 columns = [pa.array(c, kind) for c, kind in zip(zip(*found, strict=True), kinds, strict=True)]
-                yield pa.RecordBatch.from_arrays(columns, ["word", "n", "size", "gram", "at", "pivot"])
+                yield pa.RecordBatch.from_arrays(columns, ["word", "n", "size", "side", "pivot"])
 
     return rows
 
@@ -98,20 +101,10 @@ def near_words(words: DataFrame) -> DataFrame:
     """
     gram = F.explode(F.transform(F.sequence(F.lit(1), F.length("word") - 1), lambda i: F.substring(F.col("word"), i, F.lit(2))))
     counts = {r.gram: r.n for r in words.select(gram.alias("gram")).groupBy("gram").agg(F.count(F.lit(1)).alias("n")).collect()}
-    prefixes = words.select("word", "n").mapInArrow(
-        _prefix_rows(counts), "word string, n bigint, size int, gram string, at int, pivot boolean"
-    )
-    # where a pivot stands in a near word: (change in length, change in position)
-    moves = F.array(*[F.struct(F.lit(size).alias("size"), F.lit(at).alias("at")) for size, at in [(0, 0), (1, 0), (1, 1), (-1, 0), (-1, -1)]])
-    pivots = prefixes.where("pivot").withColumn("move", F.explode(moves))
-    pivots = pivots.select(
-        F.col("word").alias("near"),
-        F.col("n").alias("near_n"),
-        "gram",
-        (F.col("size") + F.col("move.size")).alias("size"),
-        (F.col("at") + F.col("move.at")).alias("at"),
-    )
-    met = prefixes.drop("pivot").join(pivots, ["gram", "size", "at"]).where(F.levenshtein("word", "near", 1) == 1)
+    prefixes = words.select("word", "n").mapInArrow(_prefix_rows(counts), "word string, n bigint, size int, side string, pivot boolean")
+    sizes = F.explode(F.array(F.col("size") - 1, F.col("size"), F.col("size") + 1))
+    pivots = prefixes.where("pivot").select(F.col("word").alias("near"), F.col("n").alias("near_n"), "side", sizes.alias("size"))
+    met = prefixes.drop("pivot").join(pivots, ["side", "size"]).where(F.levenshtein("word", "near", 1) == 1)
     back = F.struct(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n"))
     both = F.explode(F.array(F.struct("word", "n", "near", "near_n"), back))
     return met.select(both.alias("pair")).select("pair.*").distinct()

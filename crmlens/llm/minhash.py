@@ -3,11 +3,10 @@
 1. A document's word shingles are dealt to BUCKETS by their hashes.  Each bucket
    keeps its least hash in two bytes: the number of leading zeros and the next
    MANTISSA_BITS bits.
-2. BAND_SIZE registers in a row are a band.  Two documents of similarity 0.8
-   agree in one of them with a chance of 0.8 ** BAND_SIZE, so of 64 bands they
-   share fewer than LEAST_SHARED once in a billion pairs.  A document therefore
-   leaves out its LEAST_SHARED - 1 most frequent bands, those of passages that very
-   many documents hold, and one that shares fewer bands is linked with nothing.
+2. BAND_SIZE registers in a row are a band.  ``least_shared`` tells how many bands
+   a document shares with a linked one.  Where fewer occur in any other document,
+   it is linked with nothing; else it leaves out its most frequent bands, which are
+   those of passages that very many documents hold, and meets others on the rest.
 3. Of the documents that meet on a band, the registers estimate the similarity:
    the share of filled buckets that agree, less those that agree by chance as two
    different hashes were cut to the same register.
@@ -18,6 +17,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +31,8 @@ from crmlens.session import checkpoint_root
 
 BUCKETS, BAND_SIZE, MANTISSA_BITS = 256, 4, 10
 BANDS = BUCKETS // BAND_SIZE
-LEAST_SHARED = 5
-#: A document with fewer filled bands than this may share only one with a similar one.
-MANY_BANDS = 60
+#: Chance at most that two linked documents share fewer bands than expected.
+MISSED = 1e-9
 #: Standard deviations by which an estimate may miss the true similarity.
 MARGIN = 6
 #: Bits of a hash that are left when its bucket is taken, as many as a float holds exactly.
@@ -76,7 +75,26 @@ def _near(sketches: np.ndarray, sketch: np.ndarray, sizes: np.ndarray, size: int
     return estimate >= least - MARGIN * np.sqrt(least * (1 - least) / filled)
 
 
-def _band_rows(n: int, lower: bool, wanted: np.ndarray | None):
+@lru_cache(maxsize=1 << 16)
+def least_shared(size: int, filled: int, t: Threshold) -> int:
+    """The least number of bands that a set of a size, with so many bands filled, shares with a linked set.
+
+    A shingle that only one of the sets has changes one band at most.  In large sets
+    such shingles are many, but a bucket still agrees if its least hash is shared, with a
+    chance of t; then the number of equal bands is below the result with a chance of MISSED.
+    """
+    certain = filled - size * (t.whole - t.part) // t.part
+    empty = np.exp(-size / BUCKETS)
+    equal = (empty + (1 - empty) * t.part / t.whole) ** BAND_SIZE - empty**BAND_SIZE
+    chances, below = [(1 - equal) ** BANDS], 0
+    for k in range(BANDS):
+        chances.append(chances[-1] * (BANDS - k) / (k + 1) * equal / (1 - equal))
+    while sum(chances[: below + 1]) < MISSED:
+        below += 1
+    return max(certain, below, 1)
+
+
+def _band_rows(n: int, lower: bool, t: Threshold, wanted: np.ndarray | None):
     """Rows (key, set_id, need): the filled bands of each set, or those that are wanted, once per task.
 
     ``need``: the least number of bands that a linked set shares.
@@ -95,7 +113,7 @@ def _band_rows(n: int, lower: bool, wanted: np.ndarray | None):
                     bands = registers(found).view(np.uint64)
                     filled = np.flatnonzero(bands)
                     key = mix(bands[filled] ^ seeds[filled]).view(np.int64)
-                    need = LEAST_SHARED if len(filled) >= MANY_BANDS else 1
+                    need = least_shared(len(found), len(filled), t)
                     key = key if wanted is None else key[passes(wanted, key)]
                     keys.append(key), of.append(own), needs.append(need), lengths.append(len(key))
                 if keys:
@@ -106,9 +124,9 @@ def _band_rows(n: int, lower: bool, wanted: np.ndarray | None):
     return rows
 
 
-def _clusters(texts: DataFrame, n: int, lower: bool) -> DataFrame:
+def _clusters(texts: DataFrame, n: int, lower: bool, t: Threshold) -> DataFrame:
     """(set_id, cluster) of the sets that meet on a band which isn't among their most frequent."""
-    shared = shared_keys(lambda wanted: texts.mapInArrow(_band_rows(n, lower, wanted), "key bigint, set_id bigint, need int"))
+    shared = shared_keys(lambda wanted: texts.mapInArrow(_band_rows(n, lower, t, wanted), "key bigint, set_id bigint, need int"))
     own = Window.partitionBy("set_id")
     placed = shared.repartition("set_id").distinct()
     counted = placed.withColumns({"n_shared": F.count(F.lit(1)).over(own), "nth": F.row_number().over(own.orderBy("n", "key"))})
@@ -130,5 +148,5 @@ def near_copies(docs: DataFrame, n: int = 5, similarity: tuple[int, int] = (80,
         raise ValueError("bands find documents of a similarity of 0.8 or more")
     checkpoint_root(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
-    groups = linked_groups(docs, lambda texts: _clusters(texts, n, lower), n, lower, t, Comparison(registers, _near))
+    groups = linked_groups(docs, lambda texts: _clusters(texts, n, lower, t), n, lower, t, Comparison(registers, _near))
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))

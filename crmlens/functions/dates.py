@@ -28,3 +28,9 @@ def week_start(c: Column | str) -> Column:
 def week_label(c: Column | str) -> Column:
     """Display label of a week: its Monday as day/month, with no year."""
     return F.date_format(_col(c), "dd/MM")
+
+
+def whole_second(c: Column | str) -> Column:
+    """A timestamp without its fraction of a second."""
+    fraction = F.extract(F.lit("SECOND"), _col(c)) % 1
+    return _col(c) - F.make_dt_interval(secs=fraction)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmlens.functions.rules import stage_class
-from crmlens.plans import assignment, cohort, funnel, identity, leads, purchases, report, shipments
+from crmlens.plans import assignment, cohort, customers, funnel, identity, leads, purchases, report, shipments, stock
 from crmlens.session import work_dir
 from crmlens.sources.tables import CrmTables
 from crmlens.sources.workbooks import write_workbooks
@@ -418,6 +418,17 @@ def stream_weekly_conversion(spark: SparkSession, folder: str) -> DataFrame:
     return stream_jobs.read_weekly_conversion(spark, f"{base}/table")
 
 
+def stream_overdue_leads(spark: SparkSession, folder: str) -> DataFrame:
+    """Distributed leads that nobody called within a day, maintained by streams over leads and calls."""
+    t = _t(spark, folder)
+    base = work_dir(spark, "stream_overdue_leads")
+    query = stream_jobs.overdue_leads_stream(
+        _stream(spark, folder, "leads", t.leads), _stream(spark, folder, "calls", t.calls), f"{base}/table", f"{base}/checkpoint"
+    )
+    query.awaitTermination()
+    return stream_jobs.read_overdue_leads(spark, f"{base}/table")
+
+
 # Report as a table, approximations and exports ------------------------------------------------
 
 
@@ -456,3 +467,21 @@ def deal_stage_durations(spark: SparkSession, folder: str) -> DataFrame:
     """Per campaign group and level: hours to reach the next level."""
     t = _t(spark, folder)
     return funnel.deal_stage_durations(t.crm_stages, t.deals, t.stage_history, t.campaigns)
+
+
+def customer_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """One profile per phone number across contacts, leads, deals, orders and hand-outs."""
+    t = _t(spark, folder)
+    return customers.customer_profiles(t.contact_phones, t.deals, t.purchases, t.handouts)
+
+
+def buyer_type_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Per campaign and buyer type at hand-out: hand-outs converting within 21 days."""
+    t = _t(spark, folder)
+    return customers.buyer_type_conversion(t.handouts, t.won_orders, t.purchases, t.packages)
+
+
+def funnel_daily_stock(spark: SparkSession, folder: str) -> DataFrame:
+    """Deals in each funnel stage at the end of every day."""
+    t = _t(spark, folder)
+    return stock.funnel_daily_stock(t.crm_stages, t.deals, t.stage_history, t.deal_last_moves)

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crmlens.functions.dates import whole_second
 from crmlens.functions.text import strip_control_chars
 from crmlens.operators.relational import latest_per_key
 from crmlens.plans.leads import DEMO_CAMPAIGN_GROUP
@@ -61,6 +62,22 @@ SHIPMENT_COLUMNS = (
 )
 
 
+def stack_snapshots(frozen: DataFrame, today: DataFrame) -> DataFrame:
+    """All rows of two snapshots of one shape; shipments in both, and repeated rows, stay.
+
+    Snapshots whose column names or types differ are rejected: a union that
+    filled or cast columns would hide a changed extract.  The order of the
+    columns may differ.
+    """
+    def shape(snapshot: DataFrame) -> set[tuple[str, str]]:
+        return {(f.name, f.dataType.simpleString()) for f in snapshot.schema}
+
+    if shape(frozen) != shape(today):
+        differing = sorted(f"{name} {kind}" for name, kind in shape(frozen) ^ shape(today))
+        raise ValueError(f"the snapshots differ in {', '.join(differing)}")
+    return frozen.unionByName(today)
+
+
 def freeze_label(order_date: Column, current_order_date: Column) -> Column:
     """'unique' when the two dates are equal, else 'changed' (also when either is NULL)."""
     same = F.coalesce(order_date == current_order_date, F.lit(False))
@@ -235,12 +252,13 @@ def export_campaign_orders(
 ) -> str | None:
     """Extract the campaign's paid orders to ``<out_base>/Data_Campaign_yyyyMMdd_HHmmss``.
 
-    ``fmt`` is a Spark format or ``xlsx``, which writes a workbook (more, as further
-    parts, beyond the rows that a sheet can hold).  Returns the (first) written
+    ``fmt`` is a Spark format or ``xlsx``, which writes a workbook with dates cut to the
+    whole second (more, as further parts, beyond the rows that a sheet can hold).  Returns the (first) written
     path, or None when there is nothing to export (then nothing is written).
     """
     rows = campaign_orders(shipments_df, campaigns, deals, leads, group, name)
     if fmt == "xlsx":
+        rows = rows.withColumn("current_order_date", whole_second("current_order_date"))
         written = write_workbooks(rows, out_base, prefix=snapshot_name("Data_Campaign", run_at)).collect()
         return min((r.path for r in written), key=lambda path: (len(path), path), default=None)
     return export_snapshot(rows, f"{out_base.rstrip('/')}/Data_Campaign", run_at, fmt)

@@ -25,6 +25,7 @@ CRM_TABLES = (
     "handouts",
     "won_orders",
     "calls",
+    "deal_last_moves",
 )
 
 
@@ -94,3 +95,11 @@ class CrmTables:
     @cached_property
     def won_orders(self) -> DataFrame:
         return self.table("won_orders")
+
+    @cached_property
+    def calls(self) -> DataFrame:
+        return self.table("calls")
+
+    @cached_property
+    def deal_last_moves(self) -> DataFrame:
+        return self.table("deal_last_moves")

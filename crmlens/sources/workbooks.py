@@ -2,15 +2,15 @@
 
 :func:`read_workbooks` ingests a folder of ``.xlsx`` / ``.ods`` workbooks: the
 files are listed and read with the ``binaryFile`` source, and each file's
-first sheet is decoded on an executor (``mapInPandas``) into rows of the
+first sheet is decoded on an executor (``mapInArrow``) into rows of the
 caller's schema, its first row being the header.  Nothing passes through the
 driver.
 
 :func:`write_workbooks` writes one ``.xlsx`` per group of a result, header
 first, no index column, and characters spreadsheets reject removed.  A group
 larger than one sheet's row limit is split into numbered parts after a
-skew-safe numbering, so no task ever holds more than one file's rows.  It
-returns a manifest (group values, part, path, rows).  Executors write the
+skew-safe numbering.  Rows are written as they arrive, so a task holds one batch
+of them, whatever the size of its files.  It returns a manifest (group values, part, path, rows).  Executors write the
 files directly, so the output folder must be storage every executor mounts.
 
 Both formats are zip archives of XML and are handled with the standard
@@ -27,13 +27,17 @@ import os
 import re
 import uuid
 import zipfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
+from typing import BinaryIO
 from xml.etree import ElementTree as ET
 from xml.sax.saxutils import escape
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import (
     BooleanType,
     DateType,
@@ -55,6 +59,7 @@ from crmlens.session import local_path
 
 # One worksheet holds 1,048,576 rows; one is the header.
 SHEET_ROW_LIMIT = 1_048_575
+BATCH_ROWS = 10_000
 # Day zero of spreadsheet serial dates (1900 date system, as spreadsheets count it).
 SERIAL_EPOCH = dt.datetime(1899, 12, 30)
 
@@ -102,6 +107,7 @@ def _xlsx_rows(data: bytes) -> Iterator[list]:
                 if row.tag != f"{_NS_MAIN}row":
                     continue
                 values: dict[int, object] = {}
+                marked = False  # an empty text stands in rows that were written without any value
                 for pos, c in enumerate(row.iter(f"{_NS_MAIN}c")):
                     ref = _CELL_REF.match(c.get("r") or "")
                     col = _column_index(ref.group(1)) if ref else pos
@@ -111,14 +117,15 @@ def _xlsx_rows(data: bytes) -> Iterator[list]:
                         values[col] = shared[int(v.text)]
                     elif kind == "inlineStr":
                         values[col] = "".join(t.text or "" for t in c.iter(f"{_NS_MAIN}t"))
+                        marked = True
                     elif kind == "b" and v is not None:
                         values[col] = v.text == "1"
                     elif kind in ("str", "e", "d") and v is not None:
                         values[col] = v.text
                     elif v is not None and v.text is not None:
-                        values[col] = float(v.text)
+                        values[col] = _number(v.text)
                 row.clear()
-                if not any(v is not None and v != "" for v in values.values()):
+                if not marked and not any(v is not None and v != "" for v in values.values()):
                     continue
                 width = max(values) + 1
                 yield [values.get(i) for i in range(width)]
@@ -164,6 +171,11 @@ def _ods_rows(data: bytes) -> Iterator[list]:
                 yield list(cells)
 
 
+def _number(text: str) -> int | float:
+    """A cell's number; whole numbers stay exact beyond the digits of a float."""
+    return int(text) if re.fullmatch(r"-?\d+", text) else float(text)
+
+
 def _number_text(x: float) -> str:
     return str(int(x)) if float(x).is_integer() else repr(x)
 
@@ -176,13 +188,13 @@ def _convert(value, field: StructField):
     if isinstance(t, StringType):
         return _number_text(value) if isinstance(value, float) else str(value)
     if isinstance(t, (TimestampNTZType, TimestampType, DateType)):
-        if isinstance(value, float):
+        if isinstance(value, (int, float)):
             stamp = SERIAL_EPOCH + dt.timedelta(days=value)
         else:
             stamp = pd.Timestamp(str(value).strip()).to_pydatetime()
         return stamp.date() if isinstance(t, DateType) else stamp.replace(tzinfo=None)
     if isinstance(t, (LongType, IntegerType)):
-        return int(float(value))
+        return value if isinstance(value, int) else int(_number(str(value).strip()))
     if isinstance(t, (DoubleType, FloatType)):
         return float(value)
     if isinstance(t, DecimalType):
@@ -194,37 +206,31 @@ def _convert(value, field: StructField):
     return value
 
 
-def _decoder(schema: StructType, path_column: str | None):
-    fields = list(schema.fields)
-
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                rows = _ods_rows(content) if path.lower().endswith(".ods") else _xlsx_rows(content)
-                header = next(rows, None)
-                if header is None:
-                    continue
-                names = {str(h).strip().lower(): i for i, h in enumerate(header) if h is not None}
-                missing = [f.name for f in fields if f.name.lower() not in names and f.name != path_column]
-                if missing:
-                    raise ValueError(f"{path}: sheet lacks column(s) {', '.join(missing)}")
-                out = []
-                for row in rows:
-                    record = {}
-                    for f in fields:
-                        if f.name == path_column:
-                            record[f.name] = path
-                            continue
-                        i = names[f.name.lower()]
-                        record[f.name] = _convert(row[i] if i < len(row) else None, f)
-                    out.append(record)
-                    if len(out) >= 10_000:
-                        yield pd.DataFrame(out, columns=[f.name for f in fields])
-                        out = []
-                if out:
-                    yield pd.DataFrame(out, columns=[f.name for f in fields])
-
-    return decode
+def sheet_batches(path: str, content: bytes, schema: StructType, path_column: str | None = None) -> Iterator[pa.RecordBatch]:
+    """The rows of a workbook's first sheet in batches of ``schema``."""
+    rows = _ods_rows(content) if path.lower().endswith(".ods") else _xlsx_rows(content)
+    header = next(rows, None)
+    if header is None:
+        return
+    names = {str(h).strip().lower(): i for i, h in enumerate(header) if h is not None}
+    missing = [f.name for f in schema if f.name.lower() not in names and f.name != path_column]
+    if missing:
+        raise ValueError(f"{path}: sheet lacks column(s) {', '.join(missing)}")
+    kinds, out = to_arrow_schema(schema), []
+
+    def value(row: list, field: StructField):
+        if field.name == path_column:
+            return path
+        at = names[field.name.lower()]
+        return _convert(row[at] if at < len(row) else None, field)
+
+    for row in rows:
+        out.append({f.name: value(row, f) for f in schema})
+        if len(out) >= BATCH_ROWS:
+            yield pa.RecordBatch.from_pylist(out, kinds)
+            out = []
+    if out:
+        yield pa.RecordBatch.from_pylist(out, kinds)
 
 
 def read_workbooks(
@@ -245,7 +251,13 @@ def read_workbooks(
         .load(path)
         .select("path", "content")
     )
-    return files.mapInPandas(_decoder(schema, path_column), schema)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, content in zip(*batch.columns, strict=True):
+                yield from sheet_batches(name.as_py(), content.as_py(), schema, path_column)
+
+    return files.mapInArrow(decode, schema)
 
 
 # Encoding --------------------------------------------------------------------------------------
@@ -267,14 +279,14 @@ def _cell(ref: str, value) -> str:
         return f'<c r="{ref}" t="b"><v>{int(value)}</v></c>'
     if isinstance(value, (int, float)) and not isinstance(value, bool):
         return f'<c r="{ref}"><v>{value}</v></c>'
-    text = escape(_CONTROL.sub("", str(value)))
+    text = escape(_CONTROL.sub("", str(value)), {"\r": "&#13;"})
     return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
 
 
-def xlsx_bytes(columns: Sequence[str], rows: Iterator[Sequence]) -> bytes:
-    """A one-sheet .xlsx workbook: a header row, then the rows."""
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+def write_xlsx(out: BinaryIO, columns: Sequence[str], rows: Iterable[Sequence]) -> int:
+    """Write a one-sheet .xlsx workbook, a header row and then the rows as they come; returns their number."""
+    written = 0
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
         z.writestr(
             "[Content_Types].xml",
             '<?xml version="1.0" encoding="UTF-8"?>'
@@ -315,11 +327,13 @@ def xlsx_bytes(columns: Sequence[str], rows: Iterator[Sequence]) -> bytes:
             )
             header = "".join(_cell(f"{_column_letters(i)}1", c) for i, c in enumerate(columns))
             sheet.write(f'<row r="1">{header}</row>'.encode())
-            for r, row in enumerate(rows, start=2):
-                cells = "".join(_cell(f"{_column_letters(i)}{r}", _plain(v)) for i, v in enumerate(row))
-                sheet.write(f'<row r="{r}">{cells}</row>'.encode())
+            letters = [_column_letters(i) for i in range(len(columns))]
+            for written, row in enumerate(rows, start=1):
+                r = written + 1
+                cells = "".join(_cell(f"{letter}{r}", _plain(v)) for letter, v in zip(letters, row, strict=True))
+                sheet.write(f'<row r="{r}">{cells or _cell(f"A{r}", "")}</row>'.encode())
             sheet.write(b"</sheetData></worksheet>")
-    return buf.getvalue()
+    return written
 
 
 def _plain(v):
@@ -390,25 +404,25 @@ def write_workbooks(
         + [StructField("part", LongType()), StructField("path", StringType()), StructField("rows", LongType())]
     )
 
-    def write_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_row")
-        keys = [pdf[c].iloc[0] for c in by]
-        part = int(pdf["_part"].iloc[0])
-        name = file_name(prefix, keys, part)
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            keys = zip(*(batch.column(c).to_pylist() for c in [*by, "_part"]), strict=True)
+            yield from zip(keys, zip(*(batch.column(c).to_pylist() for c in data_cols), strict=True), strict=True)
+
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.makedirs(target_folder, exist_ok=True)
-        target = os.path.join(target_folder, name)
-        values = pdf[data_cols].astype(object).where(pdf[data_cols].notna(), None)
-        body = xlsx_bytes(data_cols, values.itertuples(index=False, name=None))
-        # A task that is repeated or runs twice never leaves a broken file under the final name.
-        unfinished = f"{target}.{uuid.uuid4().hex}"
-        with open(unfinished, "wb") as out:
-            out.write(body)
-        os.replace(unfinished, target)
-        record = {c: [k] for c, k in zip(by, keys)}
-        record.update({"part": [part], "path": [target], "rows": [len(pdf)]})
-        return pd.DataFrame(record)
-
-    return chunked.groupBy(*[F.col(c) for c in by], F.col("_part")).applyInPandas(write_group, manifest_schema)
-
-
-__all__ = ["read_workbooks", "write_workbooks", "xlsx_bytes", "SHEET_ROW_LIMIT"]
+        for key, group in groupby(rows(batches), key=lambda row: row[0]):
+            target = os.path.join(target_folder, file_name(prefix, key[:-1], key[-1]))
+            # A task that is repeated or runs twice never leaves a broken file under the final name.
+            unfinished = f"{target}.{uuid.uuid4().hex}"
+            with open(unfinished, "wb") as out:
+                written = write_xlsx(out, data_cols, (values for _, values in group))
+            os.replace(unfinished, target)
+            record = dict(zip([*by, "part"], key, strict=True)) | {"path": target, "rows": written}
+            yield pa.RecordBatch.from_pylist([record], to_arrow_schema(manifest_schema))
+
+    file_keys = [F.col(c) for c in [*by, "_part"]]
+    return chunked.repartition(*file_keys).sortWithinPartitions(*file_keys, "_row").mapInArrow(write_files, manifest_schema)
+
+
+__all__ = ["read_workbooks", "sheet_batches", "write_workbooks", "write_xlsx", "SHEET_ROW_LIMIT"]

@@ -9,6 +9,8 @@
   shipment versions arrive (stateless, exactly-once file sink).
 * :func:`weekly_conversion_stream` maintains weekly hand-out and order counts
   while both sheets stream in.
+* :func:`overdue_leads_stream` keeps the list of leads that nobody called in time
+  while leads and calls stream in, in any order.
 
 No watermark is set: late rows must still count, so per-key state is kept
 for as long as the key exists (one small row per deal, phone or week).
@@ -18,10 +20,10 @@ query restarted after a stop resumes with no lost or double-counted rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import BooleanType, DateType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from crmlens.functions.dates import week_label, week_start
 from crmlens.functions.numbers import percent_or_null
@@ -156,3 +158,84 @@ def read_weekly_conversion(spark: SparkSession, table_path: str) -> DataFrame:
     return current.where(F.col("l5") > 0).select(
         "week_start", week_label("week_start").alias("week_label"), "l5", "l8", percent_or_null("l8", "l5").alias("tlc")
     )
+
+
+# Overdue leads --------------------------------------------------------------------------------
+
+CALL_WITHIN_HOURS = 24
+LEAD_DAY_SCHEMA = StructType(
+    [
+        StructField("lead_id", LongType()),
+        StructField("day", DateType()),
+        StructField("uf_distributed_date", TimestampNTZType()),
+        StructField("uf_crm_distributor", StringType()),
+        StructField("called", BooleanType()),
+        StructField("clock", TimestampNTZType()),
+    ]
+)
+
+
+def _deadline() -> Column:
+    return F.col("uf_distributed_date") + F.make_interval(hours=F.lit(CALL_WITHIN_HOURS))
+
+
+def overdue_leads_stream(
+    lead_stream: DataFrame, call_stream: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Upsert per distributed lead whether it was called in time, and the clock, as leads and calls stream in.
+
+    The time to call spans two calendar days, so one streaming aggregate per lead and
+    day is enough: on the first day a call counts if the *latest* one is not before the
+    distribution, on the second if the *earliest* one is before the deadline.  Calls
+    that come before their lead wait as these two times.  Neither order nor repeats
+    change anything, and a late call turns its lead's row.
+
+    The clock is the latest call of all.  Its one key is combined before the shuffle.
+    """
+    nothing = lambda kind: F.lit(None).cast(kind)
+    first_day, no_time = F.to_date("uf_distributed_date"), nothing("timestamp_ntz")
+    leads = lead_stream.where("uf_distributed_date IS NOT NULL").select(
+        F.col("id").alias("lead_id"),
+        F.explode(F.array(first_day, F.date_add(first_day, 1))).alias("day"),
+        F.struct(F.col("uf_distributed_date").alias("time"), F.col("uf_crm_distributor").alias("by")).alias("lead"),
+        no_time.alias("call"),
+        no_time.alias("clock"),
+    )
+    time, row = F.col("start_time"), ("lead_id", "day", "call", "clock")
+    own, tick = (
+        F.struct(*[value.alias(name) for name, value in zip(row, values, strict=True)])
+        for values in ((F.col("lead_id"), F.to_date(time), time, no_time), (nothing("bigint"), nothing("date"), no_time, time))
+    )
+    counts = (F.col("direction") == "OUT") & F.col("lead_id").isNotNull()
+    calls = (
+        call_stream.where("start_time IS NOT NULL")
+        .select(F.explode(F.when(counts, F.array(own, tick)).otherwise(F.array(tick))).alias("row"))
+        .select("row.*", nothing("struct<time:timestamp_ntz,by:string>").alias("lead"))
+    )
+    per_day = leads.unionByName(calls).groupBy("lead_id", "day").agg(
+        F.max("lead").alias("lead"), F.min("call").alias("first"), F.max("call").alias("last"), F.max("clock").alias("clock")
+    )
+    table = ChangelogTable(table_path, LEAD_DAY_SCHEMA, keys=["lead_id", "day"])
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.where("lead IS NOT NULL OR clock IS NOT NULL").select(
+            "lead_id", "day", "clock", F.col("lead.time").alias("uf_distributed_date"), F.col("lead.by").alias("uf_crm_distributor"), "first", "last"
+        )
+        in_time = F.when(F.col("day") == first_day, F.col("last") >= F.col("uf_distributed_date")).otherwise(F.col("first") < _deadline())
+        table.write_batch(rows.withColumn("called", F.coalesce(in_time, F.lit(False))), batch_id)
+
+    writer = per_day.writeStream.outputMode("update").foreachBatch(upsert)
+    return _start(writer, checkpoint, trigger)
+
+
+def read_overdue_leads(spark: SparkSession, table_path: str) -> DataFrame:
+    """The work list: distributed leads whose deadline has passed without a call."""
+    rows = ChangelogTable(table_path, LEAD_DAY_SCHEMA, keys=["lead_id", "day"]).read_current(spark)
+    now = rows.where("clock IS NOT NULL").agg(F.max("clock").alias("now")).first().now
+    per_lead = rows.where("lead_id IS NOT NULL").groupBy("lead_id").agg(
+        F.max("uf_crm_distributor").alias("uf_crm_distributor"),
+        F.max("uf_distributed_date").alias("uf_distributed_date"),
+        F.bool_or("called").alias("called"),
+    )
+    listed = per_lead.where(~F.col("called")).withColumn("deadline", _deadline()).drop("called")
+    return listed.where(F.col("deadline") <= F.lit(now).cast("timestamp_ntz"))

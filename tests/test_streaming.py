@@ -186,3 +186,26 @@ def test_latest_deal_stage_streams_follow_each_change(spark, tmp_path):
     add("deals", [(13, 11, 100, D(2024, 2, 1))], deal_schema, 3)
     add("moves", [(5, 13, D(2024, 2, 2), "S40")], move_schema, 3)
     assert run() == {"0911": "L2 need", "0922": "L2 need"}
+
+
+def test_overdue_leads_stream_any_order_and_restart(spark, odd, tmp_path):
+    """Calls before their leads, repeated files, and a stop in between give the list of the whole tables."""
+    t, table, ckpt = CrmTables(spark, odd), str(tmp_path / "table"), str(tmp_path / "ckpt")
+    folders = {name: str(tmp_path / name) for name in ("leads", "calls")}
+    leads = split_table(odd, "leads", folders["leads"], 4, reverse=True)
+    calls = split_table(odd, "calls", folders["calls"], 5, reverse=True)
+    calls.append((os.path.join(folders["calls"], "part-999.parquet"), calls[0][1]))
+
+    def run():
+        streams = [table_stream(spark, folders[n], t.table(n).schema, max_files_per_trigger=2) for n in ("leads", "calls")]
+        stream_jobs.overdue_leads_stream(*streams, table, ckpt).awaitTermination()
+        return stream_jobs.read_overdue_leads(spark, table)
+
+    write_files(calls[:4] + leads[:1])
+    first = {r.lead_id for r in run().collect()}
+    write_files(leads[1:])
+    run()
+    write_files(calls[4:])
+    last = run()
+    assert_same(last, duck(odd), reference_sql("stream_overdue_leads"))
+    assert first - {r.lead_id for r in last.collect()}  # late calls took leads off the list

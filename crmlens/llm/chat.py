@@ -37,7 +37,7 @@ def unescape(text: Column) -> Column:
 def text_part(text: Column) -> Column:
     """Content that is one text."""
     empty = [F.lit(None).cast(kind).alias(name) for name, kind in (
-        ("ref", "string"), ("width", "int"), ("height", "int"), ("seconds", "double"), ("pages", "int"))]  # fmt: off
+        ("ref", "string"), ("width", "int"), ("height", "int"), ("seconds", "double"), ("pages", "int"))]
     return F.array(F.struct(F.lit("text").alias("kind"), text.alias("text"), *empty))
 
 

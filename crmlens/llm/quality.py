@@ -25,7 +25,7 @@ REPEAT_WINDOW = 8
 MEASUREMENTS = (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_letters", "n_capitals",
     "n_beyond_ascii",
-)  # fmt: off
+)
 
 #: Rule name -> SQL condition under which a document fails.  The position is the
 #: rule's bit, so new rules go to the end.  Letters are A-Z and a-z, so capitals

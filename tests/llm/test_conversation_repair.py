@@ -54,7 +54,7 @@ def test_conversations_with_odd_rows(spark):
         (4, 1, "", ""),
         (5, 2, "assistant", "Yes!"),
         (6, 0, "user", "Yes"), (6, 0, "user", "Yes"), (6, 1, "assistant", "No."),
-    ]  # fmt: off
+    ]
     turns = spark.createDataFrame([(*r, "m") for r in rows], "conv_id bigint, turn bigint, role string, text string, mark string")
     found = {r.conv_id: r for r in repair_conversations(turns.repartition(4)).collect()}
     assert tuple(found[1][1:8]) == (0, 0, 0, 0, 0, 0, "KKK")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmlens.functions.rules import stage_class
-from crmlens.plans import assignment, cohort, customers, funnel, identity, leads, purchases, report, shipments, stock
+from crmlens.plans import assignment, cohort, customers, funnel, identity, journeys, leads, purchases, reach, report, shipments, stock
 from crmlens.session import work_dir
 from crmlens.sources.tables import CrmTables
 from crmlens.sources.workbooks import write_workbooks
@@ -485,3 +485,32 @@ def funnel_daily_stock(spark: SparkSession, folder: str) -> DataFrame:
     """Deals in each funnel stage at the end of every day."""
     t = _t(spark, folder)
     return stock.funnel_daily_stock(t.crm_stages, t.deals, t.stage_history, t.deal_last_moves)
+
+
+def funnel_level_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Per campaign group and level: how many deals reach it and how soon, open deals included."""
+    t = _t(spark, folder)
+    return funnel.funnel_level_times(t.crm_stages, t.deals, t.stage_history, t.campaigns)
+
+
+def open_deal_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and value to expect from today's open deals, per campaign group and stage."""
+    t = _t(spark, folder)
+    return funnel.open_deal_forecast(t.crm_stages, t.deals, t.stage_history, t.campaigns)
+
+
+def customer_value_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per customer over the months after the first order."""
+    return customers.customer_value_cohorts(_t(spark, folder).purchases)
+
+
+def campaign_reach_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct phones per campaign in the 1, 3 and 12 months up to each month, from stored daily summaries."""
+    stored = f"{work_dir(spark, 'daily_reach')}/summaries"
+    reach.daily_reach(_t(spark, folder).handouts).write.parquet(stored)
+    return reach.campaign_reach_periods(spark.read.parquet(stored))
+
+
+def campaign_order_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Won orders that would be lost without each campaign."""
+    return journeys.campaign_order_shares(*_sheets(spark, folder))

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from crmlens.functions.numbers import percent_or_null
 from crmlens.plans.cohort import next_order_after_handout
@@ -118,3 +119,35 @@ def buyer_type_conversion(
         F.count(F.lit(1)).alias("handouts"), F.count_if(converted).alias("converted")
     )
     return counts.withColumn("rate", percent_or_null("converted", "handouts"))
+
+
+PLACEHOLDER_PHONE = "0900000000"
+
+
+def customer_value_cohorts(purchases: DataFrame, placeholder: str = PLACEHOLDER_PHONE) -> DataFrame:
+    """What customers spend over the months after their first order, per month of that order.
+
+    A customer is one phone as typed, but not the placeholder.  Orders are first
+    summed up per phone and month, so a phone has as many rows as the calendar has months.
+    """
+    month = F.trunc("order_date", "month").alias("month")
+    orders = purchases.where((F.col("price") > 0) & F.col("order_date").isNotNull() & ~F.col("phone").isin("", placeholder))
+    monthly = orders.groupBy("phone", month).agg(F.sum("price").alias("revenue"))
+    first = F.min("month").over(Window.partitionBy("phone")).alias("first_month")
+    counts = monthly.select(first, "month", "revenue").groupBy("first_month", "month").agg(
+        F.count(F.lit(1)).alias("buyers"), F.sum("revenue").alias("revenue")
+    )
+    # From here on there is one row per two months of the calendar.
+    latest = F.max("month").over(Window.partitionBy())
+    starts = counts.withColumn("latest", latest).where("month = first_month")
+    months = F.explode(F.sequence("first_month", "latest", F.make_ym_interval(months=F.lit(1))))
+    spine = starts.select("first_month", F.col("buyers").alias("customers"), months.alias("month"))
+    filled = spine.join(counts, ["first_month", "month"], "left").select(
+        "first_month",
+        F.months_between("month", "first_month").cast("bigint").alias("months_after"),
+        "customers",
+        F.coalesce("buyers", F.lit(0)).cast("bigint").alias("buyers"),
+        F.coalesce("revenue", F.lit(0)).cast("decimal(28,2)").alias("revenue"),
+    )
+    spent = F.sum("revenue").over(Window.partitionBy("first_month").orderBy("months_after")).cast("double")
+    return filled.withColumn("value_per_customer", spent / F.col("customers"))

@@ -19,6 +19,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from crmlens.functions.dates import day_of, week_start
 from crmlens.functions.numbers import percent_or_null
@@ -350,3 +351,66 @@ def deal_stage_durations(
             F.avg("hours").alias("mean_hours"),
         )
     )
+
+
+def _closed_before(limit: int) -> Column:
+    """Percentage of deals that reached the level within ``limit`` days, from the share still open after each day."""
+    return (F.lit(1.0) - F.coalesce(F.min(F.when(F.col("days") <= limit, F.col("open"))), F.lit(1.0))) * F.lit(100.0)
+
+
+def funnel_level_times(crm_stages: DataFrame, deals: DataFrame, stage_history: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Days from a deal's creation to each level, counting deals that haven't got there yet.
+
+    Kaplan-Meier estimate per campaign group and level.  A deal that hasn't reached the
+    level is known to be open up to the latest move in the history; after that it no
+    longer counts among those that could have.  Of the deals open for d days or more,
+    a share reaches the level on day d; the product of what is left over the days is
+    the share still open.  The estimate runs over counts per day, as many as the calendar has.
+    """
+    seen_until = stage_history.agg(F.max("created_time")).first()[0]
+    carry = [F.col("uf_crm_campaign_code").alias("campaign_id"), "date_create"]
+    milestones = deal_milestones(crm_stages, deals, stage_history, carry).join(campaign_groups(campaigns), "campaign_id", "left")
+    levels = F.explode(F.array(*[F.struct(F.lit(k).cast("bigint").alias("level"), F.col(f"l{k}").alias("time")) for k in LEVELS]))
+    times = milestones.select("camp_level2", "date_create", levels.alias("at")).select("camp_level2", "date_create", "at.*")
+    days = F.greatest(F.timestamp_diff("DAY", "date_create", F.coalesce("time", F.lit(seen_until).cast("timestamp_ntz"))), F.lit(0))
+    per_day = times.groupBy("camp_level2", "level", days.alias("days")).agg(F.count("time").alias("reached"), F.count(F.lit(1)).alias("deals"))
+
+    own = Window.partitionBy("camp_level2", "level")
+    still = F.sum("deals").over(own.orderBy(F.desc("days")))
+    left = F.sum(F.log(F.nullif(F.lit(1.0) - F.col("reached") / F.col("still"), F.lit(0.0)))).over(own.orderBy("days"))
+    curve = per_day.withColumn("still", still).withColumn(
+        "open", F.when(F.col("reached") == F.col("still"), 0.0).otherwise(F.exp(F.coalesce(left, F.lit(0.0))))
+    )
+    return curve.groupBy("camp_level2", "level").agg(
+        F.sum("deals").alias("deals"),
+        F.sum("reached").alias("reached"),
+        _closed_before(7).alias("reached_7"),
+        _closed_before(30).alias("reached_30"),
+        F.min(F.when(F.col("open") <= 0.5 + 1e-9, F.col("days"))).alias("median_days"),
+    )
+
+
+def open_deal_forecast(crm_stages: DataFrame, deals: DataFrame, stage_history: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Open deals per campaign group and stage, with what won and lost deals that were in the stage lead to expect.
+
+    A deal is open below the last stage sort, won at it and lost beyond.  Every closed
+    deal counts once for each stage it was ever moved into, over all campaigns.
+    """
+    stages = stage_dimension(crm_stages).groupBy(F.col("status_id").alias("stage_id")).agg(F.max("sort").alias("sort"))
+    funnel = deals.where(F.col("category_id") == FUNNEL_CATEGORY).join(stages, "stage_id")
+    closed = funnel.where(F.col("sort") >= SORT_HIGH).select(F.col("id").alias("owner_id"), (F.col("sort") == SORT_HIGH).alias("won"))
+    visits = stage_history.join(stages, "stage_id", "left_semi").select("owner_id", "stage_id").distinct()
+    rates = visits.join(closed, "owner_id").groupBy("stage_id").agg(
+        percent_or_null(F.count_if("won"), F.count(F.lit(1))).alias("win_rate")
+    )
+    groups = campaign_groups(campaigns).withColumnRenamed("campaign_id", "uf_crm_campaign_code")
+    counts = (
+        funnel.where(F.col("sort") < SORT_HIGH)
+        .join(groups, "uf_crm_campaign_code", "left")
+        .groupBy("camp_level2", "stage_id", "sort")
+        .agg(F.count(F.lit(1)).alias("deals"), F.sum(F.coalesce("opportunity", F.lit(0.0))).alias("value"))
+    )
+    expected = lambda name: F.col(name) * F.col("win_rate") / F.lit(100.0)
+    return counts.join(rates, "stage_id", "left").select(
+        "camp_level2", "stage_id", "sort", "deals", "value", "win_rate", expected("deals").alias("expected_orders"), expected("value").alias("expected_value")
+    )

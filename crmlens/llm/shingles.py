@@ -31,8 +31,9 @@ from crmlens.operators.components import connected_components
 
 #: Shingles in one tile of a cluster, counting each set as this many more.
 TILE_SIZE, SET_COST = 500_000, 250
-#: Size of the filters that tell which documents or keys are looked at again.
-FILTER_BITS = 1 << 23
+#: Size of the filters that tell which documents or keys are looked at again.  A filter that is too small for
+#: a corpus lets more pass; what follows is exact in any case.
+FILTER_BITS = 1 << 25
 
 
 class Threshold(NamedTuple):
@@ -87,8 +88,8 @@ def bit_filter(values: DataFrame, column: str) -> np.ndarray:
     """FILTER_BITS bits, of which those of the values in a bigint column are set."""
     word, bit = f"shiftright(pmod({column}, {FILTER_BITS}), 6)", f"cast(pmod({column}, {FILTER_BITS}) % 64 AS int)"
     found = np.zeros(FILTER_BITS // 64, np.int64)
-    for at, bits in values.groupBy(F.expr(word)).agg(F.bit_or(F.expr(f"shiftleft(1L, {bit})"))).collect():
-        found[at] = bits
+    words = values.groupBy(F.expr(word).alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1L, {bit})")).alias("bits")).toArrow()
+    found[words["at"].to_numpy()] = words["bits"].to_numpy()
     return found
 
 
@@ -185,12 +186,11 @@ def connecting_links(docs: DataFrame, members: DataFrame, n: int, lower: bool, t
 
     ``members``: (doc_id, set_id, n, cluster), one document per set.
     """
-    compared = _sets_of(docs, members, n, lower)
     weight, spread = F.col("n") + SET_COST, F.xxhash64("doc_id")
     place = ["cluster", "low", "high"]
 
     def linked(dealt: DataFrame) -> DataFrame:
-        rows = dealt.select("doc_id", "set_id", "tile", "lead", *place).join(compared, ["doc_id", "set_id"])
+        rows = dealt.select("doc_id", "set_id", "tile", "lead", *place).join(_sets_of(docs, dealt, n, lower), ["doc_id", "set_id"])
         return rows.groupBy(*place).applyInArrow(_link_tiles(t, quick), "a bigint, b bigint").checkpoint()
 
     sizes = members.groupBy("cluster").agg(F.ceil(F.sum(weight) / TILE_SIZE).alias("n_tiles"), F.min("doc_id").alias("lead"))

@@ -8,8 +8,8 @@ category is active and whose name does not contain the lower-case substring
 last) of the latest order's product group among all product groups the phone
 bought.  It is not a purchase count: buying A then B gives 2, B then A gives 1.
 
-Scale notes.  The package catalogue is a fixed-size dimension, broadcast
-after a size check.  Per-phone choices use hash aggregates with map-side
+Scale notes.  The package catalogue is a fixed-size dimension, which Spark
+broadcasts by its size.  Per-phone choices use hash aggregates with map-side
 combining, so the placeholder phone shared by many orders does not skew them.
 The set of product groups a phone bought is bounded by the catalogue's
 distinct groups, which is what makes ``collect_set`` safe here.
@@ -46,7 +46,7 @@ def package_eligibility(packages: DataFrame, excluded: str = EXCLUDED_PACKAGE_TE
 
 
 def eligible_packages(packages: DataFrame, excluded: str = EXCLUDED_PACKAGE_TEXT) -> DataFrame:
-    """Eligible packages with their product category, broadcast after a size check."""
+    """Eligible packages with their product category."""
     return packages.where(_eligible(excluded)).select(
         F.col("id").alias("package_id"),
         F.col("name").alias("pack"),

@@ -98,7 +98,7 @@ def lead_conversion_by_source(
     link one deal).
 
     The deal milestones come from the funnel plan (history pre-aggregated per
-    deal and stage), so the skewed history never meets the lead table.
+    deal), so the skewed history never meets the lead table.
     """
     groups = campaigns.select(F.col("id").alias("uf_campaign_code"), "camp_level2")
     reached = deal_milestones(crm_stages, deals, stage_history).select(

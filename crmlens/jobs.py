@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmlens.functions.rules import stage_class
-from crmlens.plans import assignment, cohort, customers, funnel, identity, journeys, leads, purchases, reach, report, shipments, stock
+from crmlens.plans import assignment, cohort, customers, funnel, identity, journeys, leads, propensity, purchases, reach, report, shipments, stage_paths, stock
 from crmlens.session import work_dir
 from crmlens.sources.tables import CrmTables
 from crmlens.sources.workbooks import write_workbooks
@@ -514,3 +514,15 @@ def campaign_reach_periods(spark: SparkSession, folder: str) -> DataFrame:
 def campaign_order_shares(spark: SparkSession, folder: str) -> DataFrame:
     """Won orders that would be lost without each campaign."""
     return journeys.campaign_order_shares(*_sheets(spark, folder))
+
+
+def funnel_common_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Sequences of stages that at least 5 % of the deals go through, and how often those deals are won."""
+    t = _t(spark, folder)
+    return stage_paths.common_paths(t.crm_stages, t.deals, t.stage_history)
+
+
+def purchase_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per phone: the chance that a hand-out soon after the score time brings an order."""
+    t = _t(spark, folder)
+    return propensity.purchase_propensity(t.phone_list, t.handouts, t.won_orders, t.app_sessions)

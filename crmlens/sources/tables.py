@@ -26,6 +26,7 @@ CRM_TABLES = (
     "won_orders",
     "calls",
     "deal_last_moves",
+    "app_sessions",
 )
 
 
@@ -103,3 +104,7 @@ class CrmTables:
     @cached_property
     def deal_last_moves(self) -> DataFrame:
         return self.table("deal_last_moves")
+
+    @cached_property
+    def app_sessions(self) -> DataFrame:
+        return self.table("app_sessions")

@@ -31,3 +31,8 @@ def odd() -> str:
 @pytest.fixture(scope="session")
 def tiny() -> str:
     return os.path.join(data_root(), "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def large() -> str:
+    return os.path.join(data_root(), "sf0.1")

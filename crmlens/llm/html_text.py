@@ -6,7 +6,8 @@ share of its text that is in links.  The container with the most points, or the
 ``article`` it belongs to, is kept whole.  Text beside it is kept too, however
 short, unless it stands in a part that is mostly links.  Menus, headers,
 footers, sidebars, notices, adverts, forms, scripts, styles and reader comments
-are left out everywhere.
+are left out everywhere.  The header of an ``article`` is the article's own, with
+its title, and stays.  Formulas are read as text of their paragraph.
 
 A null or empty page, and one without any text outside such parts, gives an
 empty text.
@@ -32,12 +33,15 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 
-#: Elements whose content is no markup, or none to be read.
-RAW = frozenset("script style noscript template iframe svg math textarea title object video audio canvas".split())
+#: Elements whose content is no markup, or none to be read; the text around them goes on.
+RAW = frozenset("script style noscript template iframe svg textarea title object video audio canvas annotation annotation-xml".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong "
-    "sub sup time tt u var wbr".split()
+    "sub sup time tt u var wbr "
+    # Formulas
+    "math semantics mrow mi mn mo ms mtext mspace mfrac msqrt mroot mstyle merror mpadded mphantom msub msup msubsup munder mover "
+    "munderover mmultiscripts mprescripts mtable mtr mtd".split()
 )
 LEFT_OUT = frozenset("head nav header footer aside form button select menu dialog fieldset".split())
 #: Names of controls; an element named like one that holds prose is a section about it.
@@ -67,7 +71,8 @@ _WORDS = re.compile(r"[a-z]+")
 
 
 class Part:
-    """An element named like something other than the article, and what it turns out to hold itself."""
+    """An element named like something other than the article, or the page (``around`` is None), and
+    what it turns out to hold itself."""
 
     __slots__ = ("around", "control", "prose", "title", "main")
 
@@ -76,15 +81,23 @@ class Part:
         self.prose = self.title = self.main = False
 
     def left_out(self) -> bool:
-        """Whether this part, or one around it, doesn't hold the article's text."""
-        held = self.main or self.prose and (self.control or self.title)
-        return not held or self.around is not None and self.around.left_out()
+        """Whether this part, or one around it, doesn't hold the article's text.
+
+        A title of its own makes a part the article only if no prose stands around it.
+        """
+        if self.around is None:
+            return False
+        held = self.main or self.prose and (self.control or self.title and not self.beside_prose())
+        return not held or self.around.left_out()
+
+    def beside_prose(self) -> bool:
+        return self.around is not None and (self.around.prose or self.around.beside_prose())
 
 
 class Element:
     __slots__ = ("tag", "parent", "left_out", "part", "points", "chars", "link_chars")
 
-    def __init__(self, tag: str, parent: Element | None, left_out: bool, part: Part | None = None):
+    def __init__(self, tag: str, parent: Element | None, left_out: bool, part: Part):
         self.tag, self.parent, self.left_out, self.part = tag, parent, left_out, part
         self.points, self.chars, self.link_chars = 0.0, 0, 0
 
@@ -104,10 +117,17 @@ def _part_names(value: str) -> set[str]:
     return found
 
 
+def _in_article(element: Element | None) -> bool:
+    while element is not None and element.tag != "article":
+        element = element.parent
+    return element is not None
+
+
 def _open(tag: str, attributes: str, parent: Element) -> Element:
     """A new element inside ``parent``."""
-    left_out, part = parent.left_out or tag in LEFT_OUT, parent.part
-    if tag == "main" and part:
+    left_out = parent.left_out or tag in LEFT_OUT and not (tag == "header" and _in_article(parent))
+    part = parent.part
+    if tag == "main":
         part.main = True
     if attributes and not left_out and tag not in FRAME:
         names = set()
@@ -124,7 +144,7 @@ def _open(tag: str, attributes: str, parent: Element) -> Element:
 
 def read_blocks(page: str) -> list[tuple[Element, str, int]]:
     """The text blocks of a page in order: innermost block element, text, characters in links."""
-    current = Element("html", None, False)
+    current = Element("html", None, False, Part(None, False))
     blocks, pieces, links, link_from = [], [], 0, -1
 
     def end_block() -> None:
@@ -135,9 +155,9 @@ def read_blocks(page: str) -> list[tuple[Element, str, int]]:
             while owner.tag in INLINE:
                 owner = owner.parent
             blocks.append((owner, text, min(links, len(text))))
-            if part := current.part:
-                part.prose = part.prose or _is_prose(text, links)
-                part.title = part.title or owner.tag == "h1"
+            part = current.part
+            part.prose = part.prose or _is_prose(text, links)
+            part.title = part.title or owner.tag == "h1"
         pieces, links = [], 0
 
     def add(text: str) -> None:
@@ -155,6 +175,11 @@ def read_blocks(page: str) -> list[tuple[Element, str, int]]:
         if not tag:
             continue
         tag = tag.lower()
+        if tag in RAW:
+            if not closing:
+                end = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(page, at)
+                at = end.end() if end else len(page)
+            continue
         if tag not in INLINE:
             end_block()
             link_from = -1
@@ -166,9 +191,6 @@ def read_blocks(page: str) -> list[tuple[Element, str, int]]:
                 found = found.parent
             if found is not None and found.parent is not None:
                 current = found.parent
-        elif tag in RAW:
-            end = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(page, at)
-            at = end.end() if end else len(page)
         elif tag == "br":
             pieces.append(" ")
         elif tag not in VOID:
@@ -182,7 +204,7 @@ def read_blocks(page: str) -> list[tuple[Element, str, int]]:
                 current = _open(tag, attributes, current)
     add(page[at:])
     end_block()
-    return [block for block in blocks if not (block[0].part and block[0].part.left_out())]
+    return [block for block in blocks if not block[0].part.left_out()]
 
 
 def _score(element: Element) -> float:

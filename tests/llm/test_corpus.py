@@ -253,6 +253,21 @@ def test_main_text_takes_attributes_for_what_they_are():
     assert html_text.main_text(wrapped) == f"Title\n{prose}"
 
 
+def test_main_text_reads_on_after_what_a_paragraph_embeds():
+    for embedded in ("<script>var a = '<p>';</script>", "<svg><path d=''/><title>x</title></svg>", "<noscript><p>x</p></noscript>"):
+        assert html_text.main_text(f"<article><p>The sum {embedded}of all</p><p>End</p></article>") == "The sum of all\nEnd"
+    formula = "<math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation encoding='application/x-tex'>x=2</annotation></semantics></math>"
+    assert html_text.main_text(f"<article><p>So {formula} holds.</p></article>") == "So x=2 holds."
+
+
+def test_main_text_tells_a_titled_comment_section_from_the_article():
+    prose = "The river rose in spring, and the people of the valley moved their boats up to the old mill before the flood."
+    comments = f"<section class='comments'><h1>Comments</h1><p>{prose}</p></section>"
+    header = "<header><h1>Title</h1><nav>Home</nav></header>"
+    for page in (f"<article>{header}<p>{prose}</p></article>{comments}", f"<div class='overlay'><article>{header}<p>{prose}</p>{comments}</article></div>"):
+        assert html_text.main_text(f"<body><header><h1>Site</h1></header>{page}") == f"Title\n{prose}"
+
+
 @pytest.mark.parametrize("length", [1, 20, 200])
 def test_main_text_keeps_what_stands_beside_a_long_part(length):
     prose = "<p>The river rose in spring, and the people of the valley moved their boats up to the old mill before the flood.</p>"

@@ -6,10 +6,14 @@ words built like known ones are understood.  A gated recurrent unit reads each
 window of words in both directions, attention weighs the words, and a logistic
 output scores the window.  A window starts at every 16th word of a text, half a
 window apart, so that any passage of up to 17 words is seen whole; the text's
-score is the highest.
+score is the highest.  Runs without white space of more than 48 bytes are read
+as several words, so texts in scripts without spaces have windows too.
 
 Labels exist for documents, not windows.  Training therefore takes, for each
-document, the window that the network finds most toxic so far.
+document, the window that the network finds most toxic so far.  Long documents
+have too many windows to gather.  A first network, learned from windows spread
+over each text, scores them all where the texts are, and the final one learns
+from the most toxic of each document.
 """
 
 from __future__ import annotations
@@ -22,12 +26,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crmlens.llm.text_buffers import TextSlice, mix, text_slices
+from crmlens.session import checkpoint_root
 
 WINDOW, STRIDE = 32, 16
+#: Bytes of a word at most; with WINDOW this bounds the size of a window.
+WORD_BYTES = 48
 BUCKETS, WIDTH, HIDDEN = 1 << 13, 12, 8
 #: Labelled documents of either class that the network learns from, at most,
-#: and windows of each, spread over the whole text.
-TRAINING_DOCS, TRAINING_WINDOWS = 2000, 24
+#: and windows of each that are gathered: spread over the text, then the most toxic.
+TRAINING_DOCS, SPREAD_WINDOWS, TOXIC_WINDOWS = 2000, 24, 16
+TRAINING_TASKS = 32
 BATCH, STEPS, RATE, SEED = 96, 500, 0.01, 7
 
 
@@ -35,11 +43,20 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return np.tanh(x * 0.5) * 0.5 + 0.5
 
 
+def _words(texts: TextSlice) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the words; long ones are cut into several."""
+    starts, ends = texts.words()
+    each = -(-(ends - starts) // WORD_BYTES)
+    nth = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each)
+    starts = np.repeat(starts, each) + nth * WORD_BYTES
+    return starts, np.minimum(starts + WORD_BYTES, np.repeat(ends, each))
+
+
 class Vocabulary:
     """The distinct words of a slice: hash buckets of each word and of its character trigrams."""
 
     def __init__(self, texts: TextSlice):
-        starts, ends = texts.words()
+        starts, ends = _words(texts)
         self.bounds = texts.bounds(starts)
         hashes = texts.span_hashes(starts, ends)
         _, first, self.word_at = np.unique(hashes, return_index=True, return_inverse=True)
@@ -188,7 +205,7 @@ class Network:
         return found
 
 
-def train(texts: list[str], labels: np.ndarray, owners: np.ndarray, steps: int = STEPS) -> Network | None:
+def train(texts: list[bytes], labels: np.ndarray, owners: np.ndarray, steps: int = STEPS) -> Network | None:
     """Learn from windows of documents: text, the document's label and its number.
 
     None without documents of both classes.
@@ -196,7 +213,7 @@ def train(texts: list[str], labels: np.ndarray, owners: np.ndarray, steps: int =
     if len(set(labels.tolist())) < 2:
         return None
     # One slice, so that all windows share one vocabulary.
-    joined = pa.array(texts, pa.large_string())
+    joined = pa.array(texts, pa.large_binary())
     data = np.frombuffer(joined.buffers()[2], np.uint8)
     vocabulary = Vocabulary(TextSlice(data, np.frombuffer(joined.buffers()[1], np.int64)[: len(texts) + 1], 0, lower=True))
     words, text_of = vocabulary.windows()
@@ -205,7 +222,7 @@ def train(texts: list[str], labels: np.ndarray, owners: np.ndarray, steps: int =
     first, second = ({k: np.zeros_like(v) for k, v in network.p.items()} for _ in range(2))
     classes = [np.flatnonzero(labels == label) for label in (0, 1)]
     for step in range(steps):
-        if step >= steps // 5 and step % (steps // 10) == 0:
+        if step and step % (steps // 5) == 0:
             # From now on a document stands for its most toxic window.
             order = np.lexsort((-network.logits(vocabulary, words), owners))
             top = order[np.concatenate([[True], owners[order][1:] != owners[order][:-1]])]
@@ -224,17 +241,39 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
 
 
-def _window_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = []
-        for doc_id, text, toxic in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            words = (text or "").split()
-            starts = range(0, max(1, len(words)), WINDOW)
-            each = -(-len(starts) // TRAINING_WINDOWS)
-            found += [(doc_id, " ".join(words[at : at + WINDOW]), toxic) for at in starts[::each]]
-        columns = list(zip(*found, strict=True)) or [(), (), ()]
-        kinds = (pa.int64(), pa.string(), pa.int32())
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["doc_id", "text", "toxic"])
+def _gather(rows: DataFrame, network: Network | None = None) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """Some windows of each of ``rows`` (doc_id, text, toxic), with label and document.
+
+    They are the most toxic ones by ``network``, or without it spread over the text.
+    """
+    most = TOXIC_WINDOWS if network else SPREAD_WINDOWS
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in text_slices(batch.column(1), lower=True):
+                starts, ends = _words(texts)
+                if not len(starts):
+                    continue
+                vocabulary = Vocabulary(texts)
+                words, owner = vocabulary.windows()
+                first = np.searchsorted(owner, np.arange(len(texts)))
+                nth = np.arange(len(owner)) - first[owner]
+                if network:
+                    order = np.lexsort((-network.logits(vocabulary, words), owner))
+                else:
+                    each = -(-np.bincount(owner, minlength=len(texts)) // most)
+                    order = np.lexsort((nth % each[owner] > 0, owner))
+                chosen = np.sort(order[nth < most])
+                begin = vocabulary.bounds[owner[chosen]] + nth[chosen] * STRIDE
+                end = np.minimum(begin + WINDOW, vocabulary.bounds[owner[chosen] + 1])
+                read = [b" ".join(texts.data[starts[i] : ends[i]].tobytes() for i in range(*span)) for span in zip(begin, end, strict=True)]
+                of = pa.array(texts.first + owner[chosen])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(of), pa.array(read, pa.binary()), batch.column(2).take(of)], ["doc_id", "text", "toxic"]
+                )
+
+    found = rows.mapInArrow(windows, "doc_id bigint, text binary, toxic int").toPandas().sort_values(["doc_id", "text"])
+    return [bytes(text) for text in found["text"]], found["toxic"].to_numpy(), found["doc_id"].to_numpy()
 
 
 def train_on(docs: DataFrame, labels: DataFrame) -> Network | None:
@@ -248,9 +287,11 @@ def train_on(docs: DataFrame, labels: DataFrame) -> Network | None:
     by_hash = F.xxhash64("doc_id")
     sample = usable.where("toxic = 0").orderBy(by_hash).limit(TRAINING_DOCS)
     sample = sample.unionByName(usable.where("toxic = 1").orderBy(by_hash).limit(TRAINING_DOCS))
-    rows = docs.select(F.col("doc_id").cast("bigint"), "text").join(F.broadcast(sample), "doc_id")
-    windows = rows.mapInArrow(_window_texts, "doc_id bigint, text string, toxic int").toPandas().sort_values(["doc_id", "text"])
-    return train(windows["text"].tolist(), windows["toxic"].to_numpy(), windows["doc_id"].to_numpy())
+    checkpoint_root(docs.sparkSession)
+    # Read twice, so the few documents are kept apart from the corpus.
+    rows = docs.select(F.col("doc_id").cast("bigint"), "text").join(F.broadcast(sample), "doc_id").repartition(TRAINING_TASKS, "doc_id").checkpoint()
+    first = train(*_gather(rows), steps=STEPS // 2)
+    return first and train(*_gather(rows, first))
 
 
 def toxicity_of(text: Column, network: Network | None) -> Column:

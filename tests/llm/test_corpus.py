@@ -288,6 +288,19 @@ def test_every_short_passage_is_whole_in_a_window():
     assert all(any(w.issuperset(order[at : at + 17]) for w in windows) for at in range(150 - 16))
 
 
+def test_training_windows_are_bounded_and_come_from_whole_texts(spark):
+    # An invented insult near the end of a long text, and a text without spaces.
+    learned = ["grumflert " * 20, prose(1, 40)] * 30
+    network = toxicity.train([x.encode() for x in learned], np.array([1, 0] * 30), np.arange(60), steps=60)
+    texts = [prose(2, 30_000) + " grumflert" * 12 + prose(3, 300), "\u6f22" * 100_000, None, " ", "One word"]
+    rows = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id bigint, text string, toxic int")
+    for judge, most, found in ((None, toxicity.SPREAD_WINDOWS, False), (network, toxicity.TOXIC_WINDOWS, True)):
+        windows, labels, owners = toxicity._gather(rows, judge)
+        assert np.bincount(owners).tolist() == [most] * 2 + [0, 0, 1] and set(labels) == {1}
+        assert max(map(len, windows)) < toxicity.WINDOW * (toxicity.WORD_BYTES + 1) and windows[-1] == b"one word"
+        assert any(b"grumflert grumflert" in w for w in windows) == found
+
+
 def test_network_finds_held_out_toxic_texts(spark):
     # Invented insults: unseen endings must be recognised by their characters.
     rows, draw = [], random.Random(3)

@@ -39,6 +39,18 @@ def _range_of(key: Column, bounds: list[int]) -> Column:
     return position(key)
 
 
+def _rows_before(counts: list[int], each: int, at: Column) -> Column:
+    """Rows in the ranges of the same shard before range ``at``; a shard has ``each`` ranges."""
+    sizes = np.array(counts, np.int64).reshape(-1, each)
+    table = (np.cumsum(sizes, axis=1) - sizes).ravel()
+
+    @F.pandas_udf("bigint")
+    def before(ranges: pd.Series) -> pd.Series:
+        return pd.Series(table[ranges.to_numpy()])
+
+    return before(at)
+
+
 def _count(keys: DataFrame, bounds: list[int]) -> tuple[list[int], list[int]]:
     """Rows and bytes in each range between ``bounds``, with those below the first and from the last on."""
     at = keys.select("_size", _range_of(F.col("_key"), bounds).alias("at")).groupBy("at")
@@ -89,9 +101,7 @@ def shard_by_bytes(rows: DataFrame, size: Column, key: Column, shards: int, tole
     edges = [LOWEST, *cuts, END]
     starts = [a + (b - a) * i // each for a, b in zip(edges, edges[1:], strict=False) for i in range(each)]
     counts = _count(rows.select("_size", "_key"), starts)[0][1:]
-    first = [sum(counts[i - i % each : i]) for i in range(len(counts))] if each > 1 else [0] * len(counts)
-    before = F.array(*map(F.lit, first))
     own = Window.partitionBy("_range").orderBy("_key", *[c for c in rows.columns if c not in ("_key", "_range")])
     ranged = rows.withColumn("_range", _range_of(F.col("_key"), starts) - 1)
-    placed = ranged.withColumn("slot", (F.row_number().over(own) - 1 + F.get(before, F.col("_range"))).cast("bigint"))
+    placed = ranged.withColumn("slot", F.row_number().over(own) - 1 + _rows_before(counts, each, F.col("_range")))
     return placed.withColumn("shard", F.floor(F.col("_range") / each).cast("int")).drop("_size", "_key", "_range")

@@ -197,6 +197,14 @@ def test_shards_are_even_and_gapless(spark):
     assert sharding.shard_by_bytes(rows.limit(0), F.col("n"), F.xxhash64("id"), 7).collect() == []
 
 
+def test_slots_follow_the_key_where_a_shard_has_many_ranges(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "ROWS_IN_RANGE", 40)
+    rows = spark.range(3000).select("id", (F.col("id") % 50 + 1).alias("n"))
+    done = sharding.shard_by_bytes(rows, F.col("n"), F.xxhash64("id"), 5).withColumn("key", F.xxhash64("id")).toPandas().sort_values("key")
+    assert done.shard.is_monotonic_increasing and set(done.shard) == set(range(5))
+    assert (done.groupby("shard").cumcount() == done.slot).all()
+
+
 def test_prefix_hashes_find_common_extensions():
     a, b = fingerprints.PrefixHashes("xxhello world"), fingerprints.PrefixHashes("hello there")
     assert a.common(2, b, 0) == len("hello ") and a.equal(3, b, 1, 4) and not a.equal(2, b, 1, 4)

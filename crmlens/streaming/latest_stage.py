@@ -5,197 +5,46 @@ The answer for a phone is the furthest qualifying stage of its newest deal
 (latest creation day, then highest id).  As deals, moves and phones only
 accumulate, a phone's answer only grows in (day, deal id, furthest sort)
 order, so it can be maintained incrementally by three chained streaming
-queries, each keeping small per-key state in Spark's state store:
-
-1. **Per deal** (``applyInPandasWithState`` keyed by deal id): the deal's
-   contact, category and creation day, and the set of stages it has moved to.
-   Moves are de-duplicated per (deal, stage) first, so a deal that an
-   automation keeps moving costs one row per stage, and its state is bounded
-   by the stage list.  Emits (deal, contact, day, furthest sort) when that
-   changes.
-2. **Per contact** (keyed by contact id): the contact's phones and its best
-   deal so far.  Emits (phone, day, deal, sort) for its phones when the best
-   deal changes or a phone is added.
-3. **Per phone**: a streaming ``max(struct(day, deal, sort))`` with map-side
-   partial aggregation (a placeholder phone shared by many contacts is just
-   one more group), upserted with its stage name into a change-log table.
-
-Stages 1 and 2 hand over through Parquet file sinks, whose commit logs make
-each hand-over exactly-once; each query has its own checkpoint, so any of
-them can stop and resume.  No watermark is set: late rows must count.
+aggregations, each keeping one small row per key in Spark's state store:
+
+1. **Per deal**: its contact and creation day, and the furthest sort of its moves.
+   An automated deal with very many moves is combined before the shuffle.
+2. **Per contact**: its phones and its newest deal so far.
+3. **Per phone**: the newest deal of all contacts with that phone (a placeholder
+   phone shared by many is just one more group), upserted with its stage name
+   into a change-log table.
+
+Each query hands the keys that a micro-batch touched to the next in a change-log
+table.  A batch that is repeated after a failure replaces its own rows; if the
+next query has read them already, it reads them again, which changes no maximum
+and no set.  Each query has its own checkpoint, so any of them can stop and
+resume.  No watermark is set: late rows must count.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import json
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from crmlens.functions.text import blank_as_null
-from crmlens.plans.funnel import SORT_HIGH, SORT_LOW, stage_dimension, stage_names_by_sort
-from crmlens.streaming.changelog import ChangelogTable
+from crmlens.plans.funnel import FUNNEL_CATEGORY, SORT_HIGH, SORT_LOW, stage_dimension, stage_names_by_sort
+from crmlens.streaming.changelog import BATCH_COLUMN, ChangelogTable
 
-EPOCH = dt.date(1970, 1, 1)
-
-DEAL_EVENT_SCHEMA = StructType(
-    [
-        StructField("kind", StringType()),
-        StructField("deal_id", LongType()),
-        StructField("contact_id", LongType()),
-        StructField("category_id", LongType()),
-        StructField("day", DateType()),
-        StructField("stage_id", StringType()),
-    ]
-)
-SUMMARY_SCHEMA = StructType(
-    [
-        StructField("deal_id", LongType()),
-        StructField("contact_id", LongType()),
-        StructField("day", DateType()),
-        StructField("max_sort", LongType()),
-    ]
-)
-DEAL_STATE_SCHEMA = StructType(
-    [
-        StructField("known", LongType()),
-        StructField("contact_id", LongType()),
-        StructField("category_id", LongType()),
-        StructField("day", LongType()),
-        StructField("stages", StringType()),
-        StructField("sent_contact", LongType()),
-        StructField("sent_day", LongType()),
-        StructField("sent_sort", LongType()),
-    ]
-)
-CANDIDATE_SCHEMA = StructType(
-    [
-        StructField("phone", StringType()),
-        StructField("day", DateType()),
-        StructField("deal_id", LongType()),
-        StructField("max_sort", LongType()),
-    ]
-)
-CONTACT_STATE_SCHEMA = StructType(
-    [
-        StructField("phones", StringType()),
-        StructField("has_best", LongType()),
-        StructField("best_day", LongType()),
-        StructField("best_id", LongType()),
-        StructField("best_sort", LongType()),
-    ]
-)
+BEST_DEAL = [StructField("day", DateType()), StructField("deal_id", LongType()), StructField("max_sort", LongType())]
+SUMMARY_SCHEMA = StructType([StructField("contact_id", LongType()), *BEST_DEAL])
+CANDIDATE_SCHEMA = StructType([StructField("phone", StringType()), *BEST_DEAL])
 PHONE_STAGE_SCHEMA = StructType([StructField("phone", StringType()), StructField("stage_name", StringType())])
 
 
-def _days(d) -> int | None:
-    if d is None or d is pd.NaT or (isinstance(d, float) and d != d):
-        return None
-    if isinstance(d, dt.datetime):
-        d = d.date()
-    return (d - EPOCH).days
-
-
-def _date(n: int | None):
-    return None if n is None else EPOCH + dt.timedelta(days=int(n))
-
-
-def _int(v):
-    return None if v is None or v != v else int(v)
-
-
-def qualifying_sorts(crm_stages: DataFrame) -> dict[tuple[str, int], int]:
-    """(status_id, category_id) -> highest sort of the funnel stages with sort 20 ... 100.
-
-    Collected once: the stage list of one pipeline has a few dozen rows.
-    """
-    dim = stage_dimension(crm_stages).where(F.col("sort").between(SORT_LOW, SORT_HIGH))
-    out: dict[tuple[str, int], int] = {}
-    for r in dim.select("status_id", "category_id", "sort").collect():
-        key = (r.status_id, r.category_id)
-        out[key] = max(out.get(key, r.sort), r.sort)
-    return out
+def _null(kind: str) -> Column:
+    return F.lit(None).cast(kind)
 
 
-def _per_deal(sorts: dict[tuple[str, int], int]):
-    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (deal_id,) = key
-        if state.exists:
-            known, contact, category, day, stages, s_contact, s_day, s_sort = state.get
-            seen = set(json.loads(stages))
-        else:
-            known, contact, category, day, s_contact, s_day, s_sort = 0, None, None, None, None, None, None
-            seen = set()
-        for pdf in batches:
-            rows = zip(
-                pdf["kind"].tolist(), pdf["contact_id"].tolist(), pdf["category_id"].tolist(),
-                pdf["day"].tolist(), pdf["stage_id"].tolist(),
-            )
-            for kind, c, cat, d, stage in rows:
-                if kind == "deal":
-                    known, contact, category, day = 1, _int(c), _int(cat), _days(d)
-                elif isinstance(stage, str):
-                    seen.add(stage)
-        best = None
-        if known and category is not None:
-            found = [sorts[(s, category)] for s in seen if (s, category) in sorts]
-            best = max(found) if found else None
-        emit = known and contact is not None and best is not None and (contact, day, best) != (s_contact, s_day, s_sort)
-        if emit:
-            s_contact, s_day, s_sort = contact, day, best
-        state.update((known, contact, category, day, json.dumps(sorted(seen)), s_contact, s_day, s_sort))
-        if emit:
-            yield pd.DataFrame(
-                {"deal_id": [deal_id], "contact_id": [contact], "day": [_date(day)], "max_sort": [best]}
-            )
-
-    return update
-
-
-def _per_contact(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        phones_text, has_best, b_day, b_id, b_sort = state.get
-        phones = set(json.loads(phones_text))
-    else:
-        phones, has_best, b_day, b_id, b_sort = set(), 0, None, None, None
-    before = (b_day, b_id, b_sort) if has_best else None
-    new_phones: set[str] = set()
-    for pdf in batches:
-        rows = zip(
-            pdf["kind"].tolist(), pdf["phone"].tolist(), pdf["day"].tolist(),
-            pdf["deal_id"].tolist(), pdf["max_sort"].tolist(),
-        )
-        for kind, value, d, deal_id, sort in rows:
-            if kind == "phone":
-                if isinstance(value, str) and value != "" and value not in phones:
-                    phones.add(value)
-                    new_phones.add(value)
-                continue
-            cand = (_days(d), int(deal_id), int(sort))
-            cand_key = (cand[0] if cand[0] is not None else -(10**9), cand[1], cand[2])
-            best_key = None if not has_best else (b_day if b_day is not None else -(10**9), b_id, b_sort)
-            if best_key is None or cand_key > best_key:
-                has_best, (b_day, b_id, b_sort) = 1, cand
-    state.update((json.dumps(sorted(phones)), has_best, b_day, b_id, b_sort))
-    if not has_best:
-        return
-    changed = before != (b_day, b_id, b_sort)
-    targets = sorted(phones if changed else new_phones)
-    if targets:
-        yield pd.DataFrame(
-            {
-                "phone": targets,
-                "day": [_date(b_day)] * len(targets),
-                "deal_id": [b_id] * len(targets),
-                "max_sort": [b_sort] * len(targets),
-            }
-        )
+def _handed_over(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Stream of the rows that another query writes to a change-log table, which need not exist yet."""
+    return spark.readStream.schema(schema).option("ignoreMissingFiles", "true").parquet(f"{path}/{BATCH_COLUMN}=*")
 
 
 def latest_deal_stage_streams(
@@ -218,7 +67,6 @@ def latest_deal_stage_streams(
     base, ckpt = work_path.rstrip("/"), checkpoint.rstrip("/")
     trigger = trigger or {"availableNow": True}
     one_shot = "availableNow" in trigger
-    sorts = qualifying_sorts(crm_stages)
     queries: list[StreamingQuery] = []
 
     def launch(writer) -> None:
@@ -227,59 +75,43 @@ def latest_deal_stage_streams(
             query.awaitTermination()
         queries.append(query)
 
-    null = {f.name: F.lit(None).cast(f.dataType) for f in DEAL_EVENT_SCHEMA.fields}
-    deals = deal_stream.select(
-        F.lit("deal").alias("kind"),
-        F.col("id").alias("deal_id"),
-        F.col("contact_id"),
-        F.col("category_id"),
-        F.to_date("date_create").alias("day"),
-        null["stage_id"].alias("stage_id"),
-    )
-    moves = (
-        history_stream.select(F.col("owner_id").alias("deal_id"), "stage_id")
-        .where(F.col("deal_id").isNotNull() & F.col("stage_id").isNotNull())
-        .dropDuplicates(["deal_id", "stage_id"])
-        .select(
-            F.lit("move").alias("kind"), "deal_id", null["contact_id"].alias("contact_id"),
-            null["category_id"].alias("category_id"), null["day"].alias("day"), "stage_id",
+    def hand_over(rows: DataFrame, schema: StructType, name: str, checkpoint_name: str) -> DataFrame:
+        """Write what changes in ``rows`` and return it as a stream."""
+        table = ChangelogTable(f"{base}/{name}", schema)
+        launch(
+            rows.writeStream.outputMode("update").foreachBatch(table.write_batch)
+            .option("checkpointLocation", f"{ckpt}/{checkpoint_name}")
         )
-    )
-    summaries = deals.unionByName(moves).groupBy("deal_id").applyInPandasWithState(
-        _per_deal(sorts), SUMMARY_SCHEMA, DEAL_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    launch(
-        summaries.writeStream.format("parquet").outputMode("append")
-        .option("path", f"{base}/deal_summaries").option("checkpointLocation", f"{ckpt}/deals")
-    )
+        return _handed_over(spark, table.path, schema)
 
-    summary_rows = spark.readStream.schema(SUMMARY_SCHEMA).parquet(f"{base}/deal_summaries").select(
-        F.lit("summary").alias("kind"), "contact_id", F.lit(None).cast("string").alias("phone"),
-        "day", "deal_id", "max_sort",
+    owner = F.struct("contact_id", F.to_date("date_create").alias("day"))
+    deals = deal_stream.where((F.col("category_id") == FUNNEL_CATEGORY) & F.col("contact_id").isNotNull()).select(
+        F.col("id").alias("deal_id"), owner.alias("owner"), _null("bigint").alias("sort")
     )
-    phone_rows = (
-        phone_stream.where((F.col("entity_id") == "CONTACT") & (F.col("type_id") == "PHONE"))
-        .select(F.col("element_id").alias("contact_id"), blank_as_null("value").alias("phone"))
-        .where(F.col("phone").isNotNull() & F.col("contact_id").isNotNull())
-        .dropDuplicates(["contact_id", "phone"])
-        .select(
-            F.lit("phone").alias("kind"), "contact_id", "phone", F.lit(None).cast("date").alias("day"),
-            F.lit(None).cast("bigint").alias("deal_id"), F.lit(None).cast("bigint").alias("max_sort"),
-        )
+    sorts = stage_dimension(crm_stages).where(F.col("sort").between(SORT_LOW, SORT_HIGH))
+    sorts = sorts.groupBy(F.col("status_id").alias("stage_id")).agg(F.max("sort").alias("sort"))
+    moves = history_stream.join(F.broadcast(sorts), "stage_id").select(
+        F.col("owner_id").alias("deal_id"), _null("struct<contact_id: bigint, day: date>").alias("owner"), "sort"
     )
-    candidates = summary_rows.unionByName(phone_rows).groupBy("contact_id").applyInPandasWithState(
-        _per_contact, CANDIDATE_SCHEMA, CONTACT_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    per_deal = deals.unionByName(moves).groupBy("deal_id").agg(F.collect_set("owner").alias("owners"), F.max("sort").alias("max_sort"))
+    summaries = per_deal.where("deal_id IS NOT NULL AND max_sort IS NOT NULL").select("deal_id", "max_sort", F.explode("owners").alias("owner"))
+    summaries = hand_over(summaries.select("owner.*", "deal_id", "max_sort"), SUMMARY_SCHEMA, "deal_summaries", "deals")
+
+    best = F.struct("day", "deal_id", "max_sort")
+    phones = phone_stream.where((F.col("entity_id") == "CONTACT") & (F.col("type_id") == "PHONE")).select(
+        F.col("element_id").alias("contact_id"), blank_as_null("value").alias("phone"),
+        _null("struct<day: date, deal_id: bigint, max_sort: bigint>").alias("deal"),
     )
-    launch(
-        candidates.writeStream.format("parquet").outputMode("append")
-        .option("path", f"{base}/phone_candidates").option("checkpointLocation", f"{ckpt}/contacts")
+    per_contact = (
+        summaries.select("contact_id", _null("string").alias("phone"), best.alias("deal"))
+        .unionByName(phones.where("contact_id IS NOT NULL AND phone IS NOT NULL"))
+        .groupBy("contact_id")
+        .agg(F.collect_set("phone").alias("phones"), F.max("deal").alias("deal"))
     )
+    candidates = per_contact.where("deal IS NOT NULL").select(F.explode("phones").alias("phone"), "deal.*")
+    candidates = hand_over(candidates, CANDIDATE_SCHEMA, "phone_candidates", "contacts")
 
-    best = (
-        spark.readStream.schema(CANDIDATE_SCHEMA).parquet(f"{base}/phone_candidates")
-        .groupBy("phone")
-        .agg(F.max(F.struct("day", "deal_id", "max_sort")).alias("best"))
-    )
+    newest = candidates.groupBy("phone").agg(F.max(best).alias("best"))
     names = stage_names_by_sort(crm_stages).withColumnRenamed("sort", "max_sort")
     table = ChangelogTable(table_path, PHONE_STAGE_SCHEMA, keys=["phone"])
 
@@ -289,7 +121,7 @@ def latest_deal_stage_streams(
         )
         table.write_batch(rows.select("phone", "stage_name"), batch_id)
 
-    launch(best.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", f"{ckpt}/phones"))
+    launch(newest.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", f"{ckpt}/phones"))
     return queries
 
 

@@ -188,6 +188,17 @@ def test_latest_deal_stage_streams_follow_each_change(spark, tmp_path):
     assert run() == {"0911": "L2 need", "0922": "L2 need"}
 
 
+def test_latest_deal_stage_keeps_its_state_in_plain_aggregates(spark, tiny, tmp_path):
+    """Python code that is called once for each deal and contact takes hours on a whole CRM."""
+    t = CrmTables(spark, tiny)
+    streams = []
+    for name in ("deals", "contact_phones", "stage_history"):
+        write_files(split_table(tiny, name, str(tmp_path / name), 1))
+        streams.append(table_stream(spark, str(tmp_path / name), t.table(name).schema))
+    queries = latest_stage.latest_deal_stage_streams(*streams, t.crm_stages, *(str(tmp_path / n) for n in ("table", "work", "ckpt")))
+    assert [[o["operatorName"] for o in q.lastProgress["stateOperators"]] for q in queries] == [["stateStoreSave"]] * 3
+
+
 def test_overdue_leads_stream_any_order_and_restart(spark, odd, tmp_path):
     """Calls before their leads, repeated files, and a stop in between give the list of the whole tables."""
     t, table, ckpt = CrmTables(spark, odd), str(tmp_path / "table"), str(tmp_path / "ckpt")

@@ -4,9 +4,10 @@ A deal's stay in a stage is two changes: one more deal on the day it comes, one
 less on the day it leaves.  Summed up over the days they give the stock, so no
 table has a row per deal and day.
 
-Scale notes.  A deal's moves are first reduced to the last of each day, combined
-before the shuffle, so an automated deal with very many moves has at most one row a
-day.  All that follows is as large as the calendar times the stage list.
+Scale notes.  Moves are dealt out by deal and day and then reduced to the last of each
+day, so an automated deal with very many moves is spread over its days and has at most one
+row a day after that.  Few moves share a deal and a day, so combining them before the
+shuffle would only sort all that a task reads.  All that follows is as large as the calendar times the stage list.
 """
 
 from __future__ import annotations
@@ -43,7 +44,8 @@ def funnel_daily_stock(crm_stages: DataFrame, deals: DataFrame, stage_history: D
     from the first to the last with a move; a day without moves repeats the one before.
     """
     moves = deal_moves(deals, stage_history, deal_last_moves)
-    ends = moves.groupBy("deal_id", day_of("time").alias("day")).agg(F.max(F.struct("time", "last", "id", "stage_id")).alias("end"))
+    moves = moves.withColumn("day", day_of("time")).repartition("deal_id", "day")
+    ends = moves.groupBy("deal_id", "day").agg(F.max(F.struct("time", "last", "id", "stage_id")).alias("end"))
     left = F.lead("day").over(Window.partitionBy("deal_id").orderBy("day"))
     stays = ends.select(F.col("end.stage_id").alias("status_id"), "day", left.alias("left"))
     change = F.explode(F.array(F.struct("day", F.lit(1).alias("n")), F.struct(F.col("left").alias("day"), F.lit(-1).alias("n"))))

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crmlens.llm.text_buffers import TextSlice, mix, text_slices
+from crmlens.llm.text_buffers import SLICE_BYTES, TextSlice, mix, text_slices
 from crmlens.session import checkpoint_root
 
 WINDOW, STRIDE = 32, 16
@@ -52,13 +52,25 @@ def _words(texts: TextSlice) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.minimum(starts + WORD_BYTES, np.repeat(ends, each))
 
 
+def _word_hashes(texts: TextSlice, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the words, found piece by piece, as hashing takes some fifty bytes of memory for each of the text."""
+    found = np.empty(len(starts), np.uint64)
+    pieces = np.searchsorted(starts, np.arange(0, len(texts.data) + SLICE_BYTES, SLICE_BYTES))
+    for first, last in zip(pieces[:-1], pieces[1:], strict=True):
+        if first < last:
+            begin, end = starts[first], ends[last - 1]
+            piece = TextSlice(texts.data[begin:end], np.array([0, end - begin]), 0)
+            found[first:last] = piece.span_hashes(starts[first:last] - begin, ends[first:last] - begin)
+    return found
+
+
 class Vocabulary:
     """The distinct words of a slice: hash buckets of each word and of its character trigrams."""
 
     def __init__(self, texts: TextSlice):
         starts, ends = _words(texts)
         self.bounds = texts.bounds(starts)
-        hashes = texts.span_hashes(starts, ends)
+        hashes = _word_hashes(texts, starts, ends)
         _, first, self.word_at = np.unique(hashes, return_index=True, return_inverse=True)
         self.word = (hashes[first] % np.uint64(BUCKETS)).astype(np.int64)
         # Trigrams start one byte before the word (a separator: 0) and end one after it.
@@ -66,10 +78,10 @@ class Vocabulary:
         self.offsets = np.concatenate([[0], np.cumsum(sizes)])
         inner = np.arange(self.offsets[-1]) - np.repeat(self.offsets[:-1], sizes)
         at = inner + np.repeat(starts[first], sizes)
-        data = np.concatenate([[0], texts.data, [0]]).astype(np.uint64)
-        before = np.where(inner == 0, 0, data[at])
-        after = np.where(inner == np.repeat(sizes, sizes) - 1, 0, data[at + 2])
-        grams = before << np.uint64(16) | data[at + 1] << np.uint64(8) | after
+        data = np.pad(texts.data, 1)
+        before = np.where(inner == 0, 0, data[at].astype(np.uint64))
+        after = np.where(inner == np.repeat(sizes, sizes) - 1, 0, data[at + 2].astype(np.uint64))
+        grams = before << np.uint64(16) | data[at + 1].astype(np.uint64) << np.uint64(8) | after
         self.grams = (mix(grams + np.uint64(1)) % np.uint64(BUCKETS)).astype(np.int64)
 
     def parts(self, words: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -5,6 +5,7 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from crmlens.llm import byte_bpe, chat, fingerprints, html_text, jaccard, packing, quality, sharding, token_counts, toxicity
-from crmlens.llm.text_buffers import text_slices
+from crmlens.llm.text_buffers import TextSlice, text_slices
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ODD_TEXTS = [None, "", " \n\t ", "one", "one two three", "a  b   c \n d", "é ü 日本 𝒳", "x" * 30_000, "ab " * 9_000, "don't. ,. ... <|endoftext|>!"]
@@ -323,3 +324,15 @@ def test_network_finds_held_out_toxic_texts(spark):
     right = [(r.score >= 0.5) == bool(r.toxic) for r in scores.collect()]
     assert len(right) > 80 and np.mean(right) > 0.95
     assert toxicity.train_on(docs, docs.where("toxic = 0").select("doc_id", "toxic")) is None
+
+
+def test_training_texts_take_little_memory():
+    data = np.frombuffer(prose(5, 1_000_000).encode(), np.uint8)
+    texts = TextSlice(data, np.array([0, len(data)]), 0)
+    tracemalloc.start()
+    vocabulary = toxicity.Vocabulary(texts)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 40 * len(data)
+    _, word_at = np.unique(texts.span_hashes(*texts.words()), return_inverse=True)
+    assert (vocabulary.word_at == word_at).all()

@@ -30,7 +30,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from crmlens.llm.shingles import Comparison, Threshold, clusters, linked_groups, passes, set_id, shared_keys, shingle_sets
 from crmlens.llm.text_buffers import mix, text_slices
@@ -50,12 +49,16 @@ def _largest_difference(n: int, t: Threshold) -> int:
     return n * (t.whole - t.part) // t.part
 
 
+def _band_ratio(t: Threshold) -> float:
+    return max(BAND_RATIO, t.whole / t.part)  # so that linked sets are at most one band apart
+
+
 def _bands(n: int, t: Threshold) -> list[tuple[int, int]]:
     """The bands in which a set of n shingles is compared, each with its number of blocks.
 
     A band holds sizes up to ``high``, and those that a set of that size can be linked with.
     """
-    ratio = max(BAND_RATIO, t.whole / t.part)  # so that linked sets are at most one band apart
+    ratio = _band_ratio(t)
     own = int(np.ceil(np.log(n) / np.log(ratio) - 1e-9))
     found = []
     for band in (own, own - 1):
@@ -118,10 +121,9 @@ def _clusters(texts: DataFrame, n: int, lower: bool, t: Threshold) -> DataFrame:
     """(set_id, cluster) of the sets that meet on blocks a linked pair could share."""
     schema = "key bigint, set_id bigint, band smallint, need int"
     shared = shared_keys(lambda wanted: texts.mapInArrow(_block_rows(n, lower, t, wanted), schema))
-    own = Window.partitionBy("set_id", "band")
-    placed = shared.repartition("set_id", "band").distinct()
-    counted = placed.withColumns({"n_shared": F.count(F.lit(1)).over(own), "nth": F.row_number().over(own.orderBy("n", "key"))})
-    return clusters(counted.where("nth <= n_shared - need + 1"))
+    # About one part for each ten blocks of a sketch; a linked set shares a sixth of them or more.
+    parts = F.floor(F.pow(F.lit(_band_ratio(t)), "band") * ((t.whole - t.part) / (8 * t.part)))
+    return clusters(shared, ["set_id", "band"], F.greatest(parts, F.lit(1)))
 
 
 def near_duplicate_groups(

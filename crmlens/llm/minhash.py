@@ -23,7 +23,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from crmlens.llm.shingles import Comparison, Threshold, clusters, linked_groups, passes, set_id, shared_keys, shingle_sets
 from crmlens.llm.text_buffers import mix, text_slices
@@ -31,6 +30,9 @@ from crmlens.session import checkpoint_root
 
 BUCKETS, BAND_SIZE, MANTISSA_BITS = 256, 4, 10
 BANDS = BUCKETS // BAND_SIZE
+#: Parts to which the shared bands of a set are dealt where it must meet others on two; linked sets of a
+#: few hundred shingles or more share at least one band more than that.
+BAND_PARTS = 4
 #: Chance at most that two linked documents share fewer bands than expected.
 MISSED = 1e-9
 #: Standard deviations by which an estimate may miss the true similarity.
@@ -127,10 +129,7 @@ def _band_rows(n: int, lower: bool, t: Threshold, wanted: np.ndarray | None):
 def _clusters(texts: DataFrame, n: int, lower: bool, t: Threshold) -> DataFrame:
     """(set_id, cluster) of the sets that meet on a band which isn't among their most frequent."""
     shared = shared_keys(lambda wanted: texts.mapInArrow(_band_rows(n, lower, t, wanted), "key bigint, set_id bigint, need int"))
-    own = Window.partitionBy("set_id")
-    placed = shared.repartition("set_id").distinct()
-    counted = placed.withColumns({"n_shared": F.count(F.lit(1)).over(own), "nth": F.row_number().over(own.orderBy("n", "key"))})
-    return clusters(counted.where("nth <= n_shared - need + 1"))
+    return clusters(shared, ["set_id"], F.lit(BAND_PARTS))
 
 
 def near_copies(docs: DataFrame, n: int = 5, similarity: tuple[int, int] = (80, 100), lower: bool = True) -> DataFrame:

@@ -53,6 +53,25 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, monkeypatch, tile_size):
         assert {r.doc_id: tuple(r)[1:] for r in jaccard.near_duplicate_groups(docs, 4, (80, 100)).collect()} == want
 
 
+def test_sets_that_must_meet_on_two_keys_are_grouped_alike(spark, monkeypatch):
+    monkeypatch.setattr(shingles, "CLUSTER_SETS", 1)
+    texts = corpus()
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
+    want = groups(texts, 4, 80)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in minhash.near_copies(docs, n=4).collect()} == want
+    assert {r.doc_id: tuple(r)[1:] for r in jaccard.near_duplicate_groups(docs, 4, (80, 100)).collect()} == want
+
+
+def test_common_passages_do_not_chain_a_corpus_to_one_cluster(spark):
+    """Made-up texts, each of two passages out of 40 and words of its own."""
+    draw = random.Random(3)
+    passages = [" ".join(f"p{k}w{i}" for i in range(50)) for k in range(40)]
+    own = lambda: " ".join(f"x{draw.randrange(10**9)}" for _ in range(100))
+    texts = spark.createDataFrame([(f"{own()} {' '.join(draw.sample(passages, 2))}",) for _ in range(1500)], "text string")
+    sizes = [r["count"] for r in minhash._clusters(texts, 4, True, shingles.Threshold(80, 100)).groupBy("cluster").count().collect()]
+    assert max(sizes, default=0) < 300
+
+
 def test_an_empty_table_has_no_groups(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert minhash.near_copies(docs).collect() == []

@@ -117,10 +117,10 @@ def _near(sketches: np.ndarray, sketch: np.ndarray, sizes: np.ndarray, size: int
     return far * (t.part + t.whole) <= (sizes + size) * (t.whole - t.part)
 
 
-def _clusters(texts: DataFrame, n: int, lower: bool, t: Threshold) -> DataFrame:
+def _clusters(texts: DataFrame, n: int, lower: bool, t: Threshold, once: np.ndarray | None = None) -> DataFrame:
     """(set_id, cluster) of the sets that meet on blocks a linked pair could share."""
     schema = "key bigint, set_id bigint, band smallint, need int"
-    shared = shared_keys(lambda wanted: texts.mapInArrow(_block_rows(n, lower, t, wanted), schema))
+    shared = shared_keys(texts, lambda wanted: _block_rows(n, lower, t, wanted), schema, once)
     # About one part for each ten blocks of a sketch; a linked set shares a sixth of them or more.
     parts = F.floor(F.pow(F.lit(_band_ratio(t)), "band") * ((t.whole - t.part) / (8 * t.part)))
     return clusters(shared, ["set_id", "band"], F.greatest(parts, F.lit(1)))
@@ -140,4 +140,4 @@ def near_duplicate_groups(
     """
     checkpoint_root(docs.sparkSession)
     docs, t = docs.select(F.col("doc_id").cast("bigint"), "text"), Threshold(*similarity)
-    return linked_groups(docs, lambda texts: _clusters(texts, n, lower, t), n, lower, t, Comparison(_sketch, _near))
+    return linked_groups(docs, lambda texts, once: _clusters(texts, n, lower, t, once), n, lower, t, Comparison(_sketch, _near))

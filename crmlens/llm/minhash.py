@@ -126,9 +126,9 @@ def _band_rows(n: int, lower: bool, t: Threshold, wanted: np.ndarray | None):
     return rows
 
 
-def _clusters(texts: DataFrame, n: int, lower: bool, t: Threshold) -> DataFrame:
+def _clusters(texts: DataFrame, n: int, lower: bool, t: Threshold, once: np.ndarray | None = None) -> DataFrame:
     """(set_id, cluster) of the sets that meet on a band which isn't among their most frequent."""
-    shared = shared_keys(lambda wanted: texts.mapInArrow(_band_rows(n, lower, t, wanted), "key bigint, set_id bigint, need int"))
+    shared = shared_keys(texts, lambda wanted: _band_rows(n, lower, t, wanted), "key bigint, set_id bigint, need int", once)
     return clusters(shared, ["set_id"], F.lit(BAND_PARTS))
 
 
@@ -147,5 +147,5 @@ def near_copies(docs: DataFrame, n: int = 5, similarity: tuple[int, int] = (80,
         raise ValueError("bands find documents of a similarity of 0.8 or more")
     checkpoint_root(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
-    groups = linked_groups(docs, lambda texts: _clusters(texts, n, lower, t), n, lower, t, Comparison(registers, _near))
+    groups = linked_groups(docs, lambda texts, once: _clusters(texts, n, lower, t, once), n, lower, t, Comparison(registers, _near))
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))

@@ -94,3 +94,13 @@ def test_registers_agree_by_chance_as_often_as_computed():
         agree += int((a == b).sum())
     expected = rounds * minhash.BUCKETS * minhash.chance_agreement(2_000.0, 2_000.0)
     assert abs(agree - expected) < 0.25 * expected
+
+
+def test_keys_are_counted_over_tasks_without_a_row_for_each(spark, monkeypatch):
+    monkeypatch.setattr(shingles, "KEYS_AT_ONCE", 500)
+    draw = np.random.default_rng(5)
+    keys = mix(draw.integers(0, 4_000, 6_000, np.uint64)).view(np.int64)
+    table = spark.createDataFrame([(int(k),) for k in keys], "key bigint").repartition(3)
+    found = shingles.repeated_keys(table, lambda batches: batches)
+    values, counts = np.unique(keys, return_counts=True)
+    assert {r.key: r.n for r in found.collect()} == {int(k): int(n) for k, n in zip(values, counts, strict=True) if n > 1}

@@ -104,3 +104,12 @@ def test_keys_are_counted_over_tasks_without_a_row_for_each(spark, monkeypatch):
     found = shingles.repeated_keys(table, lambda batches: batches)
     values, counts = np.unique(keys, return_counts=True)
     assert {r.key: r.n for r in found.collect()} == {int(k): int(n) for k, n in zip(values, counts, strict=True) if n > 1}
+
+
+def test_shuffle_files_are_removed_on_the_way(spark):
+    files = lambda: spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().size()
+    docs = spark.createDataFrame(list(enumerate(corpus())), "doc_id bigint, text string").repartition(3)
+    before = files()
+    found = jaccard.near_duplicate_groups(docs)
+    assert files() - before < 200
+    assert found.count() == docs.count()

@@ -113,3 +113,15 @@ def test_shuffle_files_are_removed_on_the_way(spark):
     found = jaccard.near_duplicate_groups(docs)
     assert files() - before < 200
     assert found.count() == docs.count()
+
+
+def test_a_large_group_of_near_copies_meets_on_few_keys(spark, monkeypatch):
+    """Made-up near copies: the second meeting has no more rows than a few for each key of a set."""
+    met, meeting = [], shingles._meeting
+    monkeypatch.setattr(shingles, "_meeting", lambda rows: met.append(rows.count()) or meeting(rows))
+    draw = random.Random(9)
+    words = [f"w{i}" for i in range(300)]
+    texts = spark.createDataFrame([(" ".join(edited(draw, words, 1 + i % 3)),) for i in range(700)], "text string")
+    found = minhash._clusters(texts, 4, True, shingles.Threshold(80, 100))
+    assert found.groupBy("cluster").count().collect()[0]["count"] == 700
+    assert len(met) > 1 and max(met[1:]) < 1.5 * met[0]

@@ -108,11 +108,11 @@ def test_keys_are_counted_over_tasks_without_a_row_for_each(spark, monkeypatch):
 
 def test_shuffle_files_are_removed_on_the_way(spark):
     files = lambda: spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().size()
-    docs = spark.createDataFrame(list(enumerate(corpus())), "doc_id bigint, text string").repartition(3)
-    before = files()
+    texts = [(i, " ".join(f"w{j + i % 3}" for j in range(40))) for i in range(30)]
+    docs, before = spark.createDataFrame(texts, "doc_id bigint, text string").repartition(3), files()
     found = jaccard.near_duplicate_groups(docs)
-    assert files() - before < 200
-    assert found.count() == docs.count()
+    assert files() - before < 20
+    assert found.count() == 30
 
 
 def test_a_large_group_of_near_copies_meets_on_few_keys(spark, monkeypatch):

@@ -8,25 +8,49 @@ fails is repeated from its input alone.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmlens.llm import jaccard, jobs, quality, toxicity
-from crmlens.session import work_dir
+from crmlens.session import SMALL_BATCHES, spark_settings, work_dir
 from crmlens.sources.tables import read_table
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def in_small_batches(stage: Stage) -> Stage:
+    """A stage that reads texts in small batches.
+
+    The session keeps these settings, since the stage's result is computed when it is written.
+    """
+
+    @wraps(stage)
+    def started(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        for key, value in SMALL_BATCHES.items():
+            spark.conf.set(key, value)
+        return stage(spark, docs, folder)
+
+    return started
+
+
+@in_small_batches
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the current quality policy."""
     return quality.keep_good(docs, "v1")
 
 
+@in_small_batches
 def not_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the network, learned from the folder's labels, doesn't find toxic."""
     network = toxicity.train_on(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
     return docs.where(toxicity.toxicity_of(F.col("text"), network) < 0.5)
 
 
+@in_small_batches
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group that shares 80 % of its five-word shingles: that of the smallest id.
 
@@ -49,6 +73,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -
     return once.unionByName(repeated).select(docs.columns)
 
 
+@in_small_batches
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The place of every piece in the training sequences."""
     return jobs.pack_documents(docs)
@@ -65,8 +90,9 @@ STAGES = [
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the ``documents`` of a folder."""
     docs = read_table(spark, folder, "documents")
-    for name, stage in STAGES:
-        written = work_dir(spark, name.replace(" ", "-"))
-        stage(spark, docs, folder).write.parquet(written)
-        docs = spark.read.parquet(written)
+    with spark_settings(spark, SMALL_BATCHES):
+        for name, stage in STAGES:
+            written = work_dir(spark, name.replace(" ", "-"))
+            stage(spark, docs, folder).write.parquet(written)
+            docs = spark.read.parquet(written)
     return docs

@@ -30,7 +30,7 @@ from pyspark.sql.window import Window
 
 from crmlens.llm.chunk_memo import text_lists
 from crmlens.llm.tokenizer_files import load
-from crmlens.session import checkpoint_root
+from crmlens.session import SMALL_BATCHES, checkpoint_root, spark_settings
 
 #: Pieces of one length are numbered in this many groups side by side.
 NUMBERING_GROUPS = 1024
@@ -156,7 +156,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """
     checkpoint_root(pieces.sparkSession)
     group = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(NUMBERING_GROUPS)).cast("int")
-    pieces = pieces.withColumn("_group", group).checkpoint()
+    with spark_settings(pieces.sparkSession, SMALL_BATCHES):
+        pieces = pieces.withColumn("_group", group).checkpoint()
     sizes = pieces.groupBy("length", "_group").agg(F.count(F.lit(1)).alias("n"))
     counts = {r.length: r.n for r in sizes.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     table = places(counts, capacity)

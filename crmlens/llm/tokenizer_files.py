@@ -17,7 +17,7 @@ import numpy as np
 
 from crmlens.llm.chunk_memo import Memo
 
-#: Words and chunks remembered, about half of what is kept at most.
+#: Chunks remembered, about half of what is kept at most.
 MEMO_LIMIT = 350_000
 #: Chunks of Latin letters, whose lower case and composed form are the same everywhere, then marks.
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;=?@\[-`{-~]*)").fullmatch
@@ -74,23 +74,23 @@ class TextTokenizer:
             self.folded.pre_tokenizer = pre_tokenizers.Sequence(
                 [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
             )
-            self.words = Memo(self._encode_words, MEMO_LIMIT)
             self.chunks = Memo(self._encode_chunks, MEMO_LIMIT)
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
+    def _encode_words(self, words: list[str]) -> dict[str, bytes]:
         """Ids of plain words, which end where a token ends a word."""
         lines = [" ".join(words[i : i + 500]) for i in range(0, len(words), 500)]
         found = self.folded.encode_batch_fast(lines, add_special_tokens=False)
         ids = np.concatenate([np.array(x.ids, np.int32) for x in found] or [np.zeros(0, np.int32)])
         data, ends = ids.tobytes(), ((np.flatnonzero(self.last[ids]) + 1) * 4).tolist()
-        return [data[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)]
+        return {word: data[a:b] for word, a, b in zip(words, [0, *ends][:-1], ends, strict=True)}
 
     def _encode_chunks(self, chunks: list[str]) -> Iterable[bytes]:
+        """Ids of chunks.  Their words aren't remembered: most are chunks themselves, and would be kept twice."""
         parts = [m.groups() if m else None for m in map(_PLAIN, chunks)]
         words = [p[0].lower() for p in parts if p]
         marks = [p[1] for p in parts if p]
-        known = self.words.ready([words, [m for m in marks if m]])
-        plain = iter([known(w) + known(m) if m else known(w) for w, m in zip(words, marks, strict=True)])
+        known = self._encode_words(list({*words, *marks} - {""}))
+        plain = iter([known[w] + known[m] if m else known[w] for w, m in zip(words, marks, strict=True)])
         other = [chunk for chunk, p in zip(chunks, parts, strict=True) if not p]
         rest = iter([np.array(ids, np.int32).tobytes() for ids in self._encode(other)] if other else [])
         return [next(plain if p else rest) for p in parts]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from crmlens.llm import byte_bpe, chat, fingerprints, html_text, jaccard, packing, quality, sharding, token_counts, toxicity
 from crmlens.llm.text_buffers import TextSlice, text_slices
+from crmlens.session import SMALL_BATCHES, spark_settings
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ODD_TEXTS = [None, "", " \n\t ", "one", "one two three", "a  b   c \n d", "é ü 日本 𝒳", "x" * 30_000, "ab " * 9_000, "don't. ,. ... <|endoftext|>!"]
@@ -83,6 +84,20 @@ def test_packing_is_whole_gapless_and_tight(spark):
     assert packing.sequences(packed).agg(F.sum("n_tokens")).first()[0] == rows.length.sum()
 
 
+def test_packing_reads_texts_in_small_batches(spark):
+    def sized(batches):
+        for batch in batches:
+            n = batch.num_rows
+            columns = [batch.column(0), pa.array([0] * n, pa.int32()), pa.array([1] * n), pa.array([batch.nbytes] * n)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "length", "batch_bytes"])
+
+    docs = spark.range(0, 200, 1, 1).selectExpr("id AS doc_id", "repeat('word ', 20000) AS text")
+    with spark_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "64m"}):
+        pieces = docs.mapInArrow(sized, "doc_id bigint, piece int, length bigint, batch_bytes bigint")
+        packed = packing.pack(pieces, 4)
+        assert packed.count() == 200 and packed.agg(F.max("batch_bytes")).first()[0] < 8 << 20
+
+
 @pytest.mark.parametrize("seed", range(30))
 def test_packing_by_counts_against_all_partitions(seed):
     draw = random.Random(seed)
@@ -153,6 +168,14 @@ def test_short_texts_whose_shingles_fall_together_are_linked(spark):
     assert [r.component_id for r in jaccard.near_duplicate_groups(docs, 4, (85, 100)).collect()] == [1, 1]
 
 
+def test_stages_read_texts_in_small_batches(spark):
+    usual = {"spark.sql.parquet.columnarReaderBatchSize": "4096", "spark.sql.execution.arrow.maxBytesPerBatch": "64m"}
+    with spark_settings(spark, usual):
+        kept = corpus_pipeline.good_quality(spark, documents(spark, [prose(1, 300), "few words"]), "")
+        assert {key: spark.conf.get(key) for key in usual} == SMALL_BATCHES
+        assert [r.doc_id for r in kept.collect()] == [0]
+
+
 def test_near_duplicates_are_removed_by_row(spark):
     one, other, third = prose(1, 50), prose(2, 50), prose(3, 50)
     rows = [(1, one), (2, one + " end"), (2, other), (3, third), (3, third), (4, third)]

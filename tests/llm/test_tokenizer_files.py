@@ -4,6 +4,7 @@ import random
 from tokenizers import Tokenizer
 
 from crmlens.llm import tokenizer_files
+from crmlens.llm.chunk_memo import Memo
 
 
 def test_ids_equal_the_library_for_random_characters():
@@ -14,3 +15,16 @@ def test_ids_equal_the_library_for_random_characters():
     texts += [f"word{sign}{mark} next" for sign in signs for mark in ".,"]
     for text, ids in zip(texts, own.encode(texts), strict=True):
         assert ids.tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
+
+
+def test_every_word_is_remembered_once():
+    own = tokenizer_files.TextTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    words = ["".join(random.Random(i).choices("abcdefgh", k=9)) for i in range(2_000)]
+    own.encode([" ".join(words)])
+    assert sum(len(m.young) + len(m.old) for m in vars(own).values() if isinstance(m, Memo)) == len(set(words))
+
+
+def test_first_texts_may_have_no_plain_word():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    ids = tokenizer_files.TextTokenizer(path).encode(["日本 42"])
+    assert ids[0].tolist() == Tokenizer.from_file(path).encode("日本 42", add_special_tokens=False).ids

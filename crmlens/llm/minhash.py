@@ -65,8 +65,9 @@ def chance_agreement(size: np.ndarray | float, other: np.ndarray | float) -> np.
 
 def estimates(sketches: np.ndarray, sketch: np.ndarray, sizes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Jaccard similarity of each of some sets to another, by their registers, and the buckets it rests on."""
-    filled = ((sketches | sketch) != 0).sum(axis=1)
-    equal = ((sketches == sketch) & (sketch != 0)).sum(axis=1)
+    count = lambda found: np.bitwise_count(np.packbits(found, axis=1).view(np.uint64)).sum(axis=1, dtype=np.int64)
+    filled = count((sketches | sketch) != 0)
+    equal = count((sketches == sketch) & (sketch != 0))
     chance = chance_agreement(sizes.astype(float), float(size))
     return np.clip((equal / filled - chance) / (1 - chance), 0, 1), filled
 

@@ -3,31 +3,33 @@
 Alternating star contraction: every node hands its larger neighbours to the
 smallest node it knows, then its smaller neighbours to the smallest of them.
 Each round roughly halves the distances, so the number of rounds grows with
-the logarithm of the longest chain.  The table never has more rows than the
-links given.  The smallest neighbour of a node is a plain aggregate, so a
-node with very many links is combined map-side before the shuffle.
+the logarithm of the longest chain.  A round is three shuffles, as many small
+tasks cost more than the rows in them once few links are left.  The table never
+has more rows than the links given.  The larger neighbours of a node, which may
+be very many, are never gathered: they look up its smallest one in a join.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from crmlens.session import checkpoint_root
 
 
 def _larger_to_smallest(links: DataFrame) -> DataFrame:
     """Per node, link each larger neighbour to the smallest of the node and its neighbours."""
-    both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    smallest = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
-    return both.where("v > u").join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+    smallest = links.groupBy(F.col("u").alias("v")).agg(F.min("v").alias("m"))
+    return links.join(smallest, "v", "left").select("u", F.coalesce("m", "v").alias("v"))
 
 
 def _smaller_to_smallest(links: DataFrame) -> DataFrame:
     """Per node, link the node and its smaller neighbours to the smallest of them."""
-    smallest = links.groupBy("u").agg(F.min("v").alias("m"))
-    moved = links.join(smallest, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return moved.unionByName(smallest.withColumnRenamed("m", "v")).distinct()
+    ascending = Window.partitionBy("u").orderBy("v")
+    ranked = links.select("u", "v", F.first("v").over(ascending.rowsBetween(Window.unboundedPreceding, 0)).alias("m"), F.lag("v").over(ascending).alias("before"))
+    own = F.col("before").isNull()
+    return ranked.where(own | (F.col("before") < F.col("v"))).select(F.when(own, F.col("u")).otherwise(F.col("v")).alias("u"), F.col("m").alias("v"))
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
@@ -38,7 +40,7 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """
     checkpoint_root(links.sparkSession)
     a, b = F.col(left), F.col(right)
-    current = links.where(a != b).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct()
+    current = links.where(a != b).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct().checkpoint()
     seen = None
     while True:
         current = _smaller_to_smallest(_larger_to_smallest(current)).checkpoint()

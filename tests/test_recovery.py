@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crmlens import jobs
+from crmlens.operators import components
 from crmlens.operators.components import connected_components
 from crmlens.plans import shipments
 from crmlens.plans.assignment import read_phone_sheet
@@ -81,3 +82,12 @@ def test_the_preview_is_the_beginning_of_the_assignment(spark, tiny):
     phones = [r.phone or None for r in spark.read.parquet(f"{tiny}/phone_list.parquet").limit(10).collect()]
     found = sorted(jobs.assignment_preview(spark, tiny).collect(), key=lambda r: r.row_no)
     assert [r.row_no for r in found] == list(range(1, len(phones) + 1)) and [r.phone for r in found] == phones
+
+
+def test_a_round_of_components_is_three_shuffles(spark):
+    links = spark.createDataFrame([(9, k) for k in range(1, 8)] + [(12, 11), (11, 10), (11, 9)], "u int, v int").checkpoint()
+    moved = components._smaller_to_smallest(components._larger_to_smallest(links))
+    assert moved._jdf.queryExecution().executedPlan().toString().count("Exchange") <= 3
+    assert moved.count() <= links.count()
+    found = {r.node: r.component for r in connected_components(links, "u", "v").collect()}
+    assert found == dict.fromkeys([*range(1, 8), *range(9, 13)], 1)
